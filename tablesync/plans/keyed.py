@@ -54,6 +54,7 @@ class SyncPlan:
     alignment: Alignment | None = None
     counts: dict = field(default_factory=dict)
     quarantine: DataFrame | None = None
+    inserted: DataFrame | None = None
 
     @property
     def has_changes(self) -> bool:

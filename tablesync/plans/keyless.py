@@ -106,13 +106,13 @@ def plan_keyless(src: DataFrame, dst: DataFrame, id_col: str | list[str] | None,
 
     note = M.repeat_note(dst_rep) if dst_rep else ""
     report = SyncReport.success(ins, 0, dele, note)
-    new_table = None
+    new_table = numbered = None
     if ins + dele > 0:
         survivors = delete_by_id(dst, changes.where(F.col("op") == DELETE), id_col)
         numbered = number_inserts(changes.where(F.col("op") == INSERT).select(*[F.col(quote(c)) for c in payload]),
                                   survivors, id_col, payload, workspace, rows=ins)
         new_table = append_rows(survivors, numbered, defaults)
-    return SyncPlan(report, dst, changes, new_table, alignment, counts)
+    return SyncPlan(report, dst, changes, new_table, alignment, counts, inserted=numbered)
 
 
 def number_inserts(inserts: DataFrame, survivors: DataFrame, id_col: str, payload: list[str],
