@@ -55,18 +55,19 @@ class SyncPlan:
     counts: dict = field(default_factory=dict)
     quarantine: DataFrame | None = None
     inserted: DataFrame | None = None
+    changes_path: str | None = None
 
     @property
     def has_changes(self) -> bool:
         return self.report.ok and (self.report.inserts + self.report.updates + self.report.deletes) > 0
 
-    def publish(self, target: VersionedTable | None) -> "SyncResult":
+    def publish(self, target: VersionedTable | None, *, note: str | None = None) -> "SyncResult":
         """Write the new destination to ``target`` unless there is nothing to write."""
         if not self.report.ok or not self.has_changes or target is None:
             table = self.new_table if (self.new_table is not None and target is None) else self.destination
             return SyncResult(self.report, self.changes, table, False, None)
         try:
-            version = target.publish(self.new_table)
+            version = target.publish(self.new_table, note=note)
         except Exception as exc:
             rep = SyncReport.failure(M.APPLY_FAILED, f"publishing failed, old version kept: {exc}")
             return SyncResult(rep, self.changes, self.destination, False, None)
@@ -127,8 +128,8 @@ def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace
             return _fail(M.BAD_KEY, "the destination repeats a key or has a NULL key part", dst, alignment)
 
     cmp = compare_keyed(src, dst, alignment, scope=scope, text_transform=text_transform)
-    changes = stage_frame(change_set(cmp, alignment, include_skipped=True),
-                          workspace.path("changes"), partition_by=["op"])
+    changes_path = workspace.path("changes")
+    changes = stage_frame(change_set(cmp, alignment, include_skipped=True), changes_path, partition_by=["op"])
     counts = {r["op"]: int(r["count"]) for r in changes.groupBy("op").count().collect()}
     ins, upd, dele, skipped = (counts.get(INSERT, 0), counts.get(UPDATE, 0), counts.get(DELETE, 0),
                                counts.get(SKIP, 0))
@@ -140,7 +141,8 @@ def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace
 
     if on_bad_key == "error" and skipped > 0:
         return SyncPlan(SyncReport.failure(M.BAD_KEY, f"{skipped} source keys are NULL or ambiguous"),
-                        dst, changes, alignment=alignment, counts=counts, quarantine=quarantined)
+                        dst, changes, alignment=alignment, counts=counts, quarantine=quarantined,
+                        changes_path=changes_path)
 
     dst_rows = None
     if max_delete_share is not None:
@@ -149,13 +151,14 @@ def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace
     if not guard.ok:
         limit = max_deletes if max_deletes is not None else f"{max_delete_share:.0%} of {dst_rows} rows"
         return SyncPlan(SyncReport.failure(M.TOO_MANY_DELETES, f"{dele} deletes planned, limit {limit}"),
-                        dst, changes, alignment=alignment, counts=counts, quarantine=quarantined)
+                        dst, changes, alignment=alignment, counts=counts, quarantine=quarantined,
+                        changes_path=changes_path)
 
     report = SyncReport.success(ins, upd, dele)
     new_table = None
     if ins + upd + dele > 0:
         new_table = apply_keyed(dst, changes, keys, alignment.payload, defaults=defaults)
-    return SyncPlan(report, dst, changes, new_table, alignment, counts, quarantined)
+    return SyncPlan(report, dst, changes, new_table, alignment, counts, quarantined, changes_path=changes_path)
 
 
 def bad_key_rows(src: DataFrame, bad_keys: DataFrame, keys: list[str]) -> DataFrame:

@@ -33,6 +33,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("group_id", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("note", T.StringType()),
     T.StructField("version", T.LongType()),
 ])
 
@@ -45,6 +46,7 @@ class Version:
     path: str
     rows: int | None = None
     kind: str = "initial"
+    note: str | None = None
 
 
 @dataclass
@@ -73,10 +75,10 @@ class VersionedTable:
         """Committed versions, oldest first (a handful of small records)."""
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
-            rows = log.select("version", "path", "rows", "kind").orderBy("version").collect()
+            rows = log.select("version", "path", "rows", "kind", "note").orderBy("version").collect()
         except AnalysisException:
             return []
-        return [Version(int(r["version"]), r["path"], r["rows"], r["kind"]) for r in rows]
+        return [Version(int(r["version"]), r["path"], r["rows"], r["kind"], r["note"]) for r in rows]
 
     def current(self) -> Version | None:
         """The version readers see: the last commit, else the initial path."""
@@ -109,30 +111,35 @@ class VersionedTable:
         rows = self.spark.read.format(self.fmt).load(path).count()
         return StagedVersion(path, rows, base)
 
-    def commit(self, staged: StagedVersion, *, group_id: str | None = None, kind: str = "publish") -> Version:
+    def commit(self, staged: StagedVersion, *, group_id: str | None = None, kind: str = "publish",
+               note: str | None = None) -> Version:
         """Make a staged folder the current version.
 
-        Fails if another writer committed since ``staged`` was taken.
+        ``note`` is kept in the commit record (for example, which step of a
+        replay this is), so the record itself says what was published. Fails if
+        another writer committed since ``staged`` was taken.
         """
         cur = self.current() or Version(0, "")
         if cur.number != staged.base.number:
             raise RuntimeError(f"table {self.root} moved from version {staged.base.number} to {cur.number}")
-        return self._record(cur.number + 1, staged.path, staged.rows, kind, group_id)
+        return self._record(cur.number + 1, staged.path, staged.rows, kind, group_id, note)
 
     def revert(self, to: Version, *, group_id: str | None = None) -> Version:
         """Commit a record that points back at an earlier version's folder."""
         cur = self.current() or Version(0, "")
-        return self._record(cur.number + 1, to.path, to.rows, "revert", group_id)
+        return self._record(cur.number + 1, to.path, to.rows, "revert", group_id, None)
 
-    def _record(self, number: int, path: str, rows: int | None, kind: str, group_id: str | None) -> Version:
+    def _record(self, number: int, path: str, rows: int | None, kind: str, group_id: str | None,
+                note: str | None) -> Version:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rec = self.spark.createDataFrame([(path, rows, kind, group_id, now)], T.StructType(_COMMIT_SCHEMA.fields[:-1]))
+        rec = self.spark.createDataFrame([(path, rows, kind, group_id, now, note)],
+                                         T.StructType(_COMMIT_SCHEMA.fields[:-1]))
         rec.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/version={number}")
-        return Version(number, path, rows, kind)
+        return Version(number, path, rows, kind, note)
 
-    def publish(self, df: DataFrame) -> Version:
+    def publish(self, df: DataFrame, *, note: str | None = None) -> Version:
         """Stage and commit in one call."""
-        return self.commit(self.stage(df))
+        return self.commit(self.stage(df), note=note)
 
 
 def publish_group(items: list[tuple[VersionedTable, DataFrame]], *, group_id: str | None = None) -> bool:
