@@ -13,6 +13,19 @@ from tablesync.operators.checks import key_violations
 
 LINEITEM_CLAIMED_KEY = ["l_orderkey", "l_linenumber"]
 
+# Reference SQL (DuckDB) for the check, over all eleven line-item columns.
+_LINEITEM = ("l_orderkey, l_partkey, l_suppkey, l_linenumber, l_quantity, l_extendedprice, l_discount, l_tax, "
+             "l_returnflag, l_linestatus, l_shipdate")
+
+LINEITEM_CLAIMED_KEY_DUPLICATES_SQL = f"""
+SELECT l_orderkey, l_linenumber, CAST(sum(c) AS BIGINT) AS row_count, count(*) AS distinct_rows,
+       CASE WHEN l_orderkey IS NULL OR l_linenumber IS NULL THEN 'null_key'
+            WHEN count(*) > 1 THEN 'conflict' ELSE 'repeat' END AS reason
+FROM (SELECT {_LINEITEM}, count(*) AS c FROM lineitem GROUP BY {_LINEITEM}) t
+GROUP BY l_orderkey, l_linenumber
+HAVING l_orderkey IS NULL OR l_linenumber IS NULL OR sum(c) > 1
+"""
+
 
 def lineitem_claimed_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """(l_orderkey, l_linenumber) groups that have a NULL part or more than one row."""

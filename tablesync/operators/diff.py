@@ -142,9 +142,11 @@ def compare_keyed(src: DataFrame, dst: DataFrame, alignment: Alignment, *,
     in_src = F.col(N_ROWS).isNotNull()
     in_dst = F.col(IN_DST).isNotNull()
     changed = (~F.col(NEW).eqNullSafe(F.col(OLD))) if payload else F.lit(False)
+    # A destination key with a NULL part matches nothing and cannot be deleted by key: skip it too.
     op = (F.when(in_src & F.col(BAD).isNotNull(), F.lit(SKIP))
            .when(in_src & ~in_dst, F.lit(INSERT))
            .when(in_src & in_dst & changed, F.lit(UPDATE))
+           .when(~in_src & in_dst & null_key, F.lit(SKIP))
            .when(~in_src & in_dst, F.lit(DELETE)))
     cols = [_c(k) for k in keys] + [op.alias(OP), F.col(BAD), F.col(N_ROWS)]
     if payload:
