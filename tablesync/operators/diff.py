@@ -64,10 +64,16 @@ def _payload_struct(df: DataFrame, payload: list[str], transform=None) -> Column
 def rows_not_in(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct rows of ``left`` over ``cols`` with no equal row in ``right``.
 
-    NULL-safe ``EXCEPT DISTINCT``: Spark plans it as a distinct aggregation and
-    an anti join, so ``left`` shuffles once and ``right`` once.
+    A NULL-safe ``EXCEPT DISTINCT``, planned as one tagged union grouped by all
+    columns rather than an anti join: partial aggregation collapses repeated
+    rows on both sides before the shuffle, so a row repeated across a large
+    share of either table never lands whole in one task.
     """
-    return left.select(*[_c(c) for c in cols]).subtract(right.select(*[_c(c) for c in cols]))
+    marked_left = left.select(*[_c(c) for c in cols], F.lit(1).alias(PFX + "l"), F.lit(0).alias(PFX + "r"))
+    marked_right = right.select(*[_c(c) for c in cols], F.lit(0).alias(PFX + "l"), F.lit(1).alias(PFX + "r"))
+    g = marked_left.unionByName(marked_right).groupBy(*[_c(c) for c in cols]).agg(
+        F.max(PFX + "l").alias(PFX + "l"), F.max(PFX + "r").alias(PFX + "r"))
+    return g.where((F.col(PFX + "l") == 1) & (F.col(PFX + "r") == 0)).select(*[_c(c) for c in cols])
 
 
 def tagged_diff(src: DataFrame, dst: DataFrame, cols: list[str], side_col: str = "side") -> DataFrame:
