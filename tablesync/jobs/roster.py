@@ -25,7 +25,7 @@ from tablesync.operators.checks import guard_deletes, guard_nonempty, key_violat
 from tablesync.operators.diff import (DELETE, INSERT, NEW, OLD, OP, UPDATE, changed_columns, classify_changes,
                                       compare_keyed, rows_not_in, tagged_diff)
 from tablesync.operators.schema import align, alignment_report
-from tablesync.plans.keyed import plan_keyed
+from tablesync.plans.keyed import keys_verified, plan_keyed
 from tablesync.sinks.reports import write_report
 from tablesync.sinks.tables import VersionedTable
 from tablesync.sinks.workspace import Workspace
@@ -92,7 +92,8 @@ def roster_resync_noop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report of a second sync from the same extract into the synced copy: nothing changes or is written."""
     ws, target, _, _ = _run(spark, data_dir, on_bad_key="skip")
     src = load(spark, data_dir, "roster_src")
-    again = plan_keyed(src, target.read(), ROSTER_KEY, ws, on_bad_key="skip").publish(target)
+    again = plan_keyed(src, target.read(), ROSTER_KEY, ws, on_bad_key="skip",
+                       check_destination_keys=not keys_verified(target, ROSTER_KEY)).publish(target)
     return again.report.to_df(spark)
 
 

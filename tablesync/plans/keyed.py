@@ -20,6 +20,7 @@ A run that finds no change writes nothing.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -61,13 +62,20 @@ class SyncPlan:
     def has_changes(self) -> bool:
         return self.report.ok and (self.report.inserts + self.report.updates + self.report.deletes) > 0
 
-    def publish(self, target: VersionedTable | None, *, note: str | None = None) -> "SyncResult":
-        """Write the new destination to ``target`` unless there is nothing to write."""
+    def publish(self, target: VersionedTable | None, *, note: dict | None = None) -> "SyncResult":
+        """Write the new destination to ``target`` unless there is nothing to write.
+
+        The commit record notes the key the sync kept unique, so the next sync
+        into this version can skip re-checking the destination's key.
+        """
         if not self.report.ok or not self.has_changes or target is None:
             table = self.new_table if (self.new_table is not None and target is None) else self.destination
             return SyncResult(self.report, self.changes, table, False, None)
+        record = dict(note or {})
+        if self.alignment is not None and self.alignment.keys:
+            record.setdefault("keys", list(self.alignment.keys))
         try:
-            version = target.publish(self.new_table, note=note)
+            version = target.publish(self.new_table, note=json.dumps(record))
         except Exception as exc:
             rep = SyncReport.failure(M.APPLY_FAILED, f"publishing failed, old version kept: {exc}")
             return SyncResult(rep, self.changes, self.destination, False, None)
@@ -85,6 +93,17 @@ class SyncResult:
     version: int | None
 
 
+def keys_verified(target, keys: list[str]) -> bool:
+    """True when the table's current version was published by a keyed sync on ``keys``."""
+    cur = target.current() if target is not None else None
+    if cur is None or not cur.note:
+        return False
+    try:
+        return json.loads(cur.note).get("keys") == list(keys)
+    except (ValueError, AttributeError):
+        return False
+
+
 def _fail(code, msg, dst, alignment=None) -> SyncPlan:
     return SyncPlan(SyncReport.failure(code, msg), dst, alignment=alignment)
 
@@ -183,5 +202,22 @@ def sync_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace
     return plan_keyed(src, dst, keys, workspace, **options).publish(target)
 
 
-__all__ = ["SyncPlan", "SyncResult", "plan_keyed", "sync_keyed", "bad_key_rows",
+
+
+def sync_table(src: DataFrame, table_name: str, workspace: Workspace, keys: list[str] | None = None,
+               **options) -> SyncResult:
+    """Keyed sync into a catalog table, switching its location on publish.
+
+    ``keys`` default to the table property ``sync.keys``; with neither, the run
+    is refused with ``no_key``.
+    """
+    from tablesync.sinks.catalog import CatalogTable, table_keys
+
+    spark = src.sparkSession
+    keys = keys or table_keys(spark, table_name)
+    target = CatalogTable(spark, table_name, f"{workspace.root}/catalog")
+    return plan_keyed(src, target.read(), keys, workspace, **options).publish(target)
+
+
+__all__ = ["SyncPlan", "SyncResult", "bad_key_rows", "plan_keyed", "sync_keyed", "sync_table",
            "BAD", "N_ROWS", "OP"]

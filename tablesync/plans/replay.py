@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.plans.keyed import plan_keyed
+from tablesync.plans.keyed import keys_verified, plan_keyed
 from tablesync.sinks.tables import VersionedTable
 from tablesync.sinks.workspace import Workspace
 
@@ -55,6 +55,9 @@ class StepReport:
         return (self.step, self.rc, self.reason, self.inserts, self.updates, self.deletes, self.rows_after)
 
 
+_STEP_FIELDS = set(StepReport.__dataclass_fields__)
+
+
 def published_steps(target: VersionedTable) -> dict[int, StepReport]:
     """Steps already published to ``target``, read from its commit records."""
     done: dict[int, StepReport] = {}
@@ -63,7 +66,7 @@ def published_steps(target: VersionedTable) -> dict[int, StepReport]:
             continue
         info = json.loads(v.note)
         if "step" in info:
-            done[int(info["step"])] = StepReport(**info)
+            done[int(info["step"])] = StepReport(**{k: info[k] for k in _STEP_FIELDS if k in info})
     return done
 
 
@@ -78,7 +81,8 @@ def replay_step(snapshot: DataFrame, step: int, keys: list[str], target: Version
                 max_delete_share: float | None = 0.2, on_bad_key: str = "skip") -> StepReport:
     """Sync ``target`` from one complete snapshot and publish the step if it is accepted."""
     dst = target.read()
-    plan = plan_keyed(snapshot, dst, keys, workspace, on_bad_key=on_bad_key, max_delete_share=max_delete_share)
+    plan = plan_keyed(snapshot, dst, keys, workspace, on_bad_key=on_bad_key, max_delete_share=max_delete_share,
+                      check_destination_keys=not keys_verified(target, keys))
     rep = plan.report
     if not rep.ok:
         return StepReport(step, rep.rc, rep.reason, 0, 0, 0, _row_count(target))
@@ -86,7 +90,7 @@ def replay_step(snapshot: DataFrame, step: int, keys: list[str], target: Version
     if plan.has_changes:
         staged = target.stage(plan.new_table)
         info.rows_after = staged.rows
-        target.commit(staged, note=json.dumps(asdict(info)))
+        target.commit(staged, note=json.dumps({**asdict(info), "keys": list(keys)}))
     else:
         info.rows_after = _row_count(target)
     return info

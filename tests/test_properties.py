@@ -106,12 +106,10 @@ def test_keyless_ids_stay_unique_and_survivors_keep_theirs(spark, tmp_path_facto
     ids = [i for i, _ in out]
     assert len(ids) == len(set(ids))
     assert {v for _, v in out} >= set(src)
-    kept = {i: v for i, v in d_rows}
-    for i, v in out:
-        if i in kept:
-            assert kept[i] == v
-    new = sorted(i for i in ids if i not in kept)
-    if new:
-        survivors = [i for i in ids if i in kept]
-        top = max(survivors) if survivors else 0
-        assert new == list(range(top + 1, top + 1 + len(new)))
+    # A destination row survives, with its id, when its payload is in the source or repeated there.
+    repeated = {v for v, n in Counter(dst).items() if n > 1}
+    survivors = {(i, v) for i, v in d_rows if v in set(src) or v in repeated}
+    assert survivors <= set(out)
+    top = max((i for i, _ in survivors), default=0)
+    new = sorted(i for i, v in out if (i, v) not in survivors)
+    assert new == list(range(top + 1, top + 1 + len(new)))

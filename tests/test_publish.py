@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from tablesync import Workspace, plan_keyed
 from tablesync.plans.batch import SyncSpec, sync_many
+from tablesync.plans.keyed import sync_table
 from tablesync.sinks.tables import VersionedTable, publish_group
 
 KV = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
@@ -88,3 +89,20 @@ def test_second_writer_on_same_version_fails(spark, tmp_path):
     with pytest.raises(RuntimeError):
         t.commit(s2)
     assert rows(t.read()) == [(1, "a")]
+
+
+def test_catalog_table_switches_location_and_reads_stored_keys(spark, tmp_path):
+    first = str(tmp_path / "first")
+    spark.createDataFrame([(1, "a"), (2, "b")], KV).write.parquet(first)
+    spark.sql(f"CREATE TABLE sync_people (k INT, v STRING) USING parquet LOCATION '{first}' "
+              "TBLPROPERTIES ('sync.keys' = 'k')")
+    try:
+        ws = Workspace(spark, str(tmp_path / "ws"))
+        result = sync_table(spark.createDataFrame([(1, "a"), (3, "c")], KV), "sync_people", ws)
+        assert (result.report.inserts, result.report.deletes, result.published) == (1, 1, True)
+        assert rows(spark.table("sync_people")) == [(1, "a"), (3, "c")]
+        assert rows(spark.read.parquet(first)) == [(1, "a"), (2, "b")]
+        again = sync_table(spark.createDataFrame([(1, "a"), (3, "c")], KV), "sync_people", ws)
+        assert not again.published
+    finally:
+        spark.sql("DROP TABLE IF EXISTS sync_people")
