@@ -54,3 +54,16 @@ def memberships_changes_by_group(spark: SparkSession, data_dir: str) -> DataFram
         F.count_if(F.col(OP) == INSERT).alias("inserts"),
         F.count_if(F.col(OP) == DELETE).alias("deletes"),
     )
+
+
+def memberships_orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source links whose person_no is on no staff extract row, with their number of copies.
+
+    A link sync would publish these pairs into the link table although nobody
+    in the staff extract carries that person_no. Both sides collapse repeats
+    before the anti join, so a repeated pair or person costs one row per task.
+    """
+    links = load(spark, data_dir, "memberships_src").where(F.col("person_no").isNotNull())
+    people = load(spark, data_dir, "roster_src").where(F.col("person_no").isNotNull()).select("person_no").distinct()
+    pairs = links.groupBy("person_no", "group_code").agg(F.count(F.lit(1)).alias("copies"))
+    return pairs.join(people, on="person_no", how="left_anti")

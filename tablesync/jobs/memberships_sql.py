@@ -42,3 +42,11 @@ FROM memberships_src
 GROUP BY person_no, group_code
 HAVING person_no IS NULL OR group_code IS NULL OR count(*) > 1
 """
+
+MEMBERSHIPS_ORPHAN_LINKS_SQL = """
+SELECT person_no, group_code, count(*) AS copies
+FROM memberships_src m
+WHERE person_no IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM roster_src r WHERE r.person_no = m.person_no)
+GROUP BY person_no, group_code
+"""

@@ -300,6 +300,18 @@ def roster_late_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         *ROSTER_KEY, s_ts.alias("source_updated_at"), d_ts.alias("destination_updated_at"))
 
 
+def roster_manager_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons of the synced staff copy whose manager_no names no person_no in that copy.
+
+    Run after the roster sync, so a manager deleted by the sync shows up here
+    before reports that walk the reporting line break.
+    """
+    synced = roster_sync(spark, data_dir)
+    people = synced.select(F.col("person_no").alias("manager_no")).distinct()
+    return (synced.where(F.col("manager_no").isNotNull()).select(*ROSTER_KEY, "manager_no")
+                  .join(people, on="manager_no", how="left_anti").select(*ROSTER_KEY, "manager_no"))
+
+
 # Estimates and samples -----------------------------------------------------------
 
 def roster_approx_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

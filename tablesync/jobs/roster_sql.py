@@ -243,3 +243,9 @@ ROSTER_COLLATED_SYNC_COUNTS_SQL = PLAN_CTE.replace(
 ).replace("roster_dst d", "dst_f d").replace("roster_src x", "src_f x") + """
 SELECT inserts, updates, deletes FROM counts
 """
+
+ROSTER_MANAGER_ORPHANS_SQL = f"""
+WITH synced AS ({ROSTER_SYNC_SQL})
+SELECT org_code, person_no, manager_no FROM synced x
+WHERE manager_no IS NOT NULL AND NOT EXISTS (SELECT 1 FROM synced y WHERE y.person_no = x.manager_no)
+"""

@@ -180,19 +180,25 @@ def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace
     return SyncPlan(report, dst, changes, new_table, alignment, counts, quarantined, changes_path=changes_path)
 
 
-def bad_key_rows(src: DataFrame, bad_keys: DataFrame, keys: list[str]) -> DataFrame:
+def bad_key_rows(src: DataFrame, bad_keys: DataFrame, keys: list[str], *, salt_buckets: int = 32) -> DataFrame:
     """Every stored source row of a bad key, with ``reason`` ``null_key`` or ``conflict``.
 
-    Rows with a NULL key part are found by a filter; the other bad keys are few
-    and are matched with a semi join.
+    Rows with a NULL key part are found by a filter. The other bad keys are
+    matched with a semi join salted into ``salt_buckets`` buckets: each source
+    row takes a random bucket and each bad key is repeated once per bucket, so
+    one ambiguous key holding a large share of the extract is spread over many
+    tasks instead of one. The repeated side stays small (bad keys times buckets).
     """
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(quote(k)).isNull()
     nulls = src.where(null_key).withColumn("reason", F.lit("null_key"))
-    conflict_keys = bad_keys.where(~null_key).select(*[F.col(quote(k)) for k in keys])
-    conflicts = src.where(~null_key).join(conflict_keys, on=keys, how="left_semi").withColumn(
-        "reason", F.lit("conflict"))
+    salt = "__ts_salt"
+    conflict_keys = (bad_keys.where(~null_key).select(*[F.col(quote(k)) for k in keys])
+                     .withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
+    salted = src.where(~null_key).withColumn(salt, (F.rand() * salt_buckets).cast("int"))
+    conflicts = (salted.join(conflict_keys, on=keys + [salt], how="left_semi").drop(salt)
+                 .withColumn("reason", F.lit("conflict")))
     return nulls.unionByName(conflicts)
 
 

@@ -38,6 +38,7 @@ CASES = {
     "roster_sync": (roster.roster_sync, roster_sql.ROSTER_SYNC_SQL),
     "roster_sync_with_defaults": (roster.roster_sync_with_defaults, roster_sql.ROSTER_SYNC_WITH_DEFAULTS_SQL),
     "roster_collated_sync_counts": (roster.roster_collated_sync_counts, roster_sql.ROSTER_COLLATED_SYNC_COUNTS_SQL),
+    "roster_manager_orphans": (roster.roster_manager_orphans, roster_sql.ROSTER_MANAGER_ORPHANS_SQL),
     "ledger_sync": (ledger.ledger_sync, ledger_sql.LEDGER_SYNC_SQL),
     "ledger_sync_report": (ledger.ledger_sync_report, ledger_sql.LEDGER_SYNC_REPORT_SQL),
     "ledger_sync_strict": (ledger.ledger_sync_strict, ledger_sql.LEDGER_SYNC_STRICT_SQL),
@@ -61,6 +62,7 @@ CASES = {
                                      memberships_sql.MEMBERSHIPS_CHANGES_BY_GROUP_SQL),
     "memberships_key_violations": (memberships.memberships_key_violations,
                                    memberships_sql.MEMBERSHIPS_KEY_VIOLATIONS_SQL),
+    "memberships_orphan_links": (memberships.memberships_orphan_links, memberships_sql.MEMBERSHIPS_ORPHAN_LINKS_SQL),
     "snapshot_completeness_check": (snapshots.snapshot_completeness_check,
                                     snapshots_sql.SNAPSHOT_COMPLETENESS_CHECK_SQL),
     "lineitem_claimed_key_duplicates": (lineitem.lineitem_claimed_key_duplicates,
