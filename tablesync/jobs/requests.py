@@ -41,9 +41,11 @@ def sync_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every requested sync as one batch; one report row per request."""
     ws = Workspace(spark)
     outcomes = sync_many(request_specs(spark, data_dir, ws), ws)
-    report = outcomes_df(spark, outcomes)
-    return report.select(F.col("name").cast("long").alias("request_id"), "group_name", "rc", "reason",
-                         "inserts", "updates", "deletes", "published")
+    report = outcomes_df(spark, outcomes).select(
+        F.col("name").cast("long").alias("request_id"), "group_name", "rc", "reason",
+        "inserts", "updates", "deletes", "published")
+    report.coalesce(1).write.mode("append").parquet(f"{ws.root}/batch-reports")
+    return report
 
 
 def publish_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:

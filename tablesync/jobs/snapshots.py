@@ -38,7 +38,7 @@ def _replay(spark: SparkSession, data_dir: str):
     snapshots = load(spark, data_dir, "roster_snapshots")
     target = replay_target(spark, ws)
     reports = replay_snapshots(snapshots, STEP, SNAPSHOT_KEY, SNAPSHOT_COLUMNS, target, ws,
-                               max_delete_share=MAX_DELETE_SHARE)
+                               max_delete_share=MAX_DELETE_SHARE, reports_path=f"{ws.root}/step-reports")
     return snapshots, target, reports
 
 

@@ -98,11 +98,12 @@ def replay_step(snapshot: DataFrame, step: int, keys: list[str], target: Version
 
 def replay_snapshots(snapshots: DataFrame, step_col: str, keys: list[str], columns: list[str],
                      target: VersionedTable, workspace: Workspace, *, max_delete_share: float | None = 0.2,
-                     on_bad_key: str = "skip") -> list[StepReport]:
+                     on_bad_key: str = "skip", reports_path: str | None = None) -> list[StepReport]:
     """Apply every snapshot of ``snapshots`` in ``step_col`` order; one report per step.
 
     Only the step numbers come to the driver; each step's rows are selected
-    with a filter that Spark pushes into the scan.
+    with a filter that Spark pushes into the scan. With ``reports_path`` each
+    evaluated step appends its report row there.
     """
     steps = [int(r[0]) for r in snapshots.select(step_col).where(F.col(step_col).isNotNull())
              .distinct().orderBy(step_col).collect()]
@@ -113,8 +114,11 @@ def replay_snapshots(snapshots: DataFrame, step_col: str, keys: list[str], colum
             reports.append(done[k])
             continue
         snap = snapshots.where(F.col(step_col) == k).select(*keys, *columns)
-        reports.append(replay_step(snap, k, keys, target, workspace,
-                                   max_delete_share=max_delete_share, on_bad_key=on_bad_key))
+        report = replay_step(snap, k, keys, target, workspace, max_delete_share=max_delete_share,
+                             on_bad_key=on_bad_key)
+        if reports_path is not None:
+            step_reports_df(snapshots.sparkSession, [report], step_col).write.mode("append").parquet(reports_path)
+        reports.append(report)
     return reports
 
 
