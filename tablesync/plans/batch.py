@@ -10,6 +10,7 @@ and new tables of one group while it switches.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,27 +65,44 @@ def plan_spec(spec: SyncSpec, workspace: Workspace) -> SyncPlan:
     return SyncPlan(SyncReport.failure(M.COMPARE_FAILED, f"unknown sync mode {spec.mode!r}"), dst)
 
 
-def sync_many(specs: list[SyncSpec], workspace: Workspace) -> list[SyncOutcome]:
-    """Plan every sync, then publish each group all or nothing; one outcome per spec, in order."""
-    outcomes = []
-    for spec in specs:
-        try:
-            plan = plan_spec(spec, workspace)
-        except Exception as exc:
-            plan = SyncPlan(SyncReport.failure(M.COMPARE_FAILED, f"planning failed: {exc}"), spec.source)
-        outcomes.append(SyncOutcome(spec, plan))
+def _plan_or_fail(spec: SyncSpec, workspace: Workspace) -> SyncOutcome:
+    try:
+        plan = plan_spec(spec, workspace)
+    except Exception as exc:
+        plan = SyncPlan(SyncReport.failure(M.COMPARE_FAILED, f"planning failed: {exc}"), spec.source)
+    return SyncOutcome(spec, plan)
+
+
+def _publish(gid: str, members: list[SyncOutcome]) -> None:
+    if not all(o.report.ok for o in members):
+        return
+    items = [(o.spec.target, o.plan.new_table) for o in members if o.plan.has_changes]
+    ok = publish_group(items, group_id=gid) if items else True
+    for o in members:
+        o.published = ok
+        if not ok:
+            o.plan.report = SyncReport.failure(M.APPLY_FAILED, "publishing the group failed; no table changed")
+
+
+def sync_many(specs: list[SyncSpec], workspace: Workspace, *, parallel: int = 4) -> list[SyncOutcome]:
+    """Plan every sync, then publish each group all or nothing; one outcome per spec, in order.
+
+    Independent syncs are planned, and independent groups published, from up to
+    ``parallel`` driver threads, so their Spark jobs share the cluster instead
+    of queueing one batch after another. Every plan finishes before any group
+    publishes. Two requests must not target the same table.
+    """
+    targets = [getattr(s.target, "name", None) or getattr(s.target, "root", id(s.target)) for s in specs]
+    if len(set(targets)) != len(targets):
+        raise ValueError("two syncs of one batch target the same table")
+    workers = max(1, min(parallel, len(specs)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        outcomes = list(pool.map(lambda spec: _plan_or_fail(spec, workspace), specs))
     groups: dict[str, list[SyncOutcome]] = {}
     for o in outcomes:
         groups.setdefault(o.spec.group, []).append(o)
-    for gid, members in groups.items():
-        if not all(o.report.ok for o in members):
-            continue
-        items = [(o.spec.target, o.plan.new_table) for o in members if o.plan.has_changes]
-        ok = publish_group(items, group_id=gid) if items else True
-        for o in members:
-            o.published = ok
-            if not ok:
-                o.plan.report = SyncReport.failure(M.APPLY_FAILED, "publishing the group failed; no table changed")
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(groups)))) as pool:
+        list(pool.map(lambda item: _publish(*item), groups.items()))
     return outcomes
 
 
