@@ -93,9 +93,9 @@ class SyncResult:
     version: int | None
 
 
-def keys_verified(target, keys: list[str]) -> bool:
-    """True when the table's current version was published by a keyed sync on ``keys``."""
-    cur = target.current() if target is not None else None
+def keys_verified(target, keys: list[str], version=None) -> bool:
+    """True when the table's current version (or ``version``) was published by a keyed sync on ``keys``."""
+    cur = version if version is not None else (target.current() if target is not None else None)
     if cur is None or not cur.note:
         return False
     try:
@@ -118,13 +118,16 @@ def _is_streaming(df: DataFrame) -> bool:
 def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace: Workspace, *,
                max_deletes: int | None = None, max_delete_share: float | None = None,
                on_bad_key: str = "error", defaults: dict | None = None, scope: Column | None = None,
-               text_transform=None, quarantine: bool = False, check_destination_keys: bool = True) -> SyncPlan:
+               text_transform=None, quarantine: bool = False, check_destination_keys: bool = True,
+               destination_rows: int | None = None) -> SyncPlan:
     """Check, compare and stage a keyed sync without touching the destination.
 
     ``scope`` limits the sync to destination rows and source rows that satisfy
     it; rows outside stay as they are. ``max_delete_share`` refuses a run that
-    deletes more than that share of the destination's rows. ``quarantine``
-    stages the source rows of bad keys, with a ``reason`` column.
+    deletes more than that share of the destination's rows (``destination_rows``
+    if the caller knows it, else counted). ``quarantine`` stages the source rows
+    of bad keys, with a ``reason`` column. ``check_destination_keys=False`` skips
+    the destination key check for a destination known to hold its key.
     """
     if on_bad_key not in ("error", "skip"):
         raise ValueError("on_bad_key must be 'error' or 'skip'")
@@ -165,7 +168,9 @@ def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace
 
     dst_rows = None
     if max_delete_share is not None:
-        dst_rows = (dst.where(scope) if scope is not None else dst).count()
+        dst_rows = destination_rows
+        if dst_rows is None or scope is not None:
+            dst_rows = (dst.where(scope) if scope is not None else dst).count()
     guard = guard_deletes(dele, max_deletes, destination_rows=dst_rows, max_delete_share=max_delete_share)
     if not guard.ok:
         limit = max_deletes if max_deletes is not None else f"{max_delete_share:.0%} of {dst_rows} rows"

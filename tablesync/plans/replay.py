@@ -70,29 +70,29 @@ def published_steps(target: VersionedTable) -> dict[int, StepReport]:
     return done
 
 
-def _row_count(target: VersionedTable) -> int:
-    cur = target.current()
-    if cur is not None and cur.rows is not None:
-        return int(cur.rows)
-    return target.read().count()
-
-
 def replay_step(snapshot: DataFrame, step: int, keys: list[str], target: VersionedTable, workspace: Workspace, *,
                 max_delete_share: float | None = 0.2, on_bad_key: str = "skip") -> StepReport:
-    """Sync ``target`` from one complete snapshot and publish the step if it is accepted."""
-    dst = target.read()
+    """Sync ``target`` from one complete snapshot and publish the step if it is accepted.
+
+    The current version is looked up once: its commit record gives the row
+    count for the delete guard and says whether its key is already verified.
+    """
+    cur = target.current()
+    dst = target.read(cur)
+    rows_before = cur.rows if cur is not None and cur.rows is not None else None
+    if rows_before is None:
+        rows_before = dst.count()
     plan = plan_keyed(snapshot, dst, keys, workspace, on_bad_key=on_bad_key, max_delete_share=max_delete_share,
-                      check_destination_keys=not keys_verified(target, keys))
+                      check_destination_keys=not keys_verified(target, keys, cur), destination_rows=rows_before)
     rep = plan.report
     if not rep.ok:
-        return StepReport(step, rep.rc, rep.reason, 0, 0, 0, _row_count(target))
-    info = StepReport(step, rep.rc, rep.reason, rep.inserts, rep.updates, rep.deletes, 0, plan.changes_path)
+        return StepReport(step, rep.rc, rep.reason, 0, 0, 0, int(rows_before))
+    info = StepReport(step, rep.rc, rep.reason, rep.inserts, rep.updates, rep.deletes, int(rows_before),
+                      plan.changes_path)
     if plan.has_changes:
-        staged = target.stage(plan.new_table)
+        staged = target.stage(plan.new_table, base=cur)
         info.rows_after = staged.rows
         target.commit(staged, note=json.dumps({**asdict(info), "keys": list(keys)}))
-    else:
-        info.rows_after = _row_count(target)
     return info
 
 

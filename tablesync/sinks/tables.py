@@ -89,9 +89,9 @@ class VersionedTable:
             return Version(0, self.initial)
         return None
 
-    def read(self) -> DataFrame:
-        """The current rows, with the declared schema when there is one."""
-        cur = self.current()
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of ``version`` (default: the current one), with the declared schema if any."""
+        cur = version if version is not None else self.current()
         if cur is None:
             if self.schema is None:
                 raise FileNotFoundError(f"table {self.root} has no version and no schema")
@@ -103,9 +103,13 @@ class VersionedTable:
 
     # Writing ---------------------------------------------------------------
 
-    def stage(self, df: DataFrame) -> StagedVersion:
-        """Write ``df`` to a new data folder without making it visible."""
-        base = self.current() or Version(0, "")
+    def stage(self, df: DataFrame, base: Version | None = None) -> StagedVersion:
+        """Write ``df`` to a new data folder without making it visible.
+
+        ``base`` is the version ``df`` was derived from (default: the current one);
+        committing fails if the table has moved past it meanwhile.
+        """
+        base = base or self.current() or Version(0, "")
         path = f"{self.root}/data/v{base.number + 1:09d}-{uuid.uuid4().hex[:12]}"
         df.write.format(self.fmt).mode("errorifexists").save(path)
         rows = self.spark.read.format(self.fmt).load(path).count()
