@@ -57,17 +57,6 @@ def comparable(col: Column, dtype: T.DataType, name: str = "") -> Column:
     return col
 
 
-def needs_rewrite(dtype: T.DataType) -> bool:
-    """True when :func:`comparable` changes the column."""
-    return isinstance(dtype, T.MapType)
-
-
-def row_struct(df: DataFrame, cols: list[str]) -> Column:
-    """One struct of ``cols``, in order, each in its comparable form."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return F.struct(*[comparable(F.col(quote(c)), types[c], c).alias(c) for c in cols])
-
-
 def quote(name: str) -> str:
     """Back-quote a column name so dots, spaces and back-quotes are literal."""
     return "`" + name.replace("`", "``") + "`"

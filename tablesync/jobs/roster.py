@@ -14,14 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablesync.functions.compare import fold_case_rtrim
-from tablesync.functions.text import cosmetic_equal
 from tablesync.jobs.tables import ROSTER_KEY, SCHEMAS, destination, load
 from tablesync.operators.apply import apply_keyed
 from tablesync.operators.approx import approx_change_counts, approx_distinct_by, sample_rows
 from tablesync.operators.checks import guard_deletes, guard_nonempty, key_violations
+from tablesync.operators.cosmetic import cosmetic_updates
 from tablesync.operators.diff import (DELETE, INSERT, NEW, OLD, OP, UPDATE, changed_columns, classify_changes,
                                       compare_keyed, rows_not_in, tagged_diff)
 from tablesync.operators.schema import align, alignment_report
@@ -259,18 +258,7 @@ def roster_column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def roster_cosmetic_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates whose every difference is case, surrounding white space or Unicode form."""
     cmp, a = _comparison(spark, data_dir)
-    types = a.destination_types
-    upd = cmp.where(F.col(OP) == UPDATE)
-    names = sorted(a.payload)
-    ok = F.lit(True)
-    for c in names:
-        new, old = F.col(NEW).getField(c), F.col(OLD).getField(c)
-        differs = ~new.eqNullSafe(old)
-        if isinstance(types[c], T.StringType):
-            ok = ok & (~differs | F.coalesce(cosmetic_equal(new, old), F.lit(False)))
-        else:
-            ok = ok & ~differs
-    return upd.where(ok).select(*ROSTER_KEY, changed_columns(cmp, a).alias("changed_columns"))
+    return cosmetic_updates(cmp, a)
 
 
 def roster_collated_sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:

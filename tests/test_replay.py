@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablesync import Workspace
@@ -88,3 +89,54 @@ def test_stream_applies_each_arriving_snapshot_once(spark, sf0001, tmp_path):
     assert rows(target.read()) == rows(expected_target.read())
     got = sorted(tuple(r) for r in stream_step_reports(spark, ws).collect())
     assert got == sorted(r.as_tuple() for r in expected)
+
+
+def brute_force_replay(rows, share=0.2):
+    """The replay in plain Python over collected snapshot rows (small test tables only)."""
+    key_cols, value_cols = SNAPSHOT_KEY, SNAPSHOT_COLUMNS
+    steps = sorted({r["snap_no"] for r in rows if r["snap_no"] is not None})
+    times = {r["snap_no"]: r["snap_ts"] for r in rows}
+    dest, reports, log, versions, open_version = {}, [], [], [], {}
+    for n in steps:
+        snap = [r for r in rows if r["snap_no"] == n]
+        seen = {}
+        for r in snap:
+            seen.setdefault(tuple(r[c] for c in key_cols), set()).add(tuple(r[c] for c in value_cols))
+        good = {k: next(iter(v)) for k, v in seen.items() if None not in k and len(v) == 1}
+        inserts = {k for k in good if k not in dest}
+        updates = {k for k in good if k in dest and dest[k] != good[k]}
+        deletes = {k for k in dest if k not in seen}
+        if len(deletes) > share * len(dest):
+            reports.append((n, -2, "too_many_deletes", 0, 0, 0, len(dest)))
+            continue
+        for k in deletes:
+            del dest[k]
+            log.append((n, "delete", *k, *([None] * len(value_cols))))
+            versions[open_version.pop(k)][-1] = times[n]
+        for k in inserts | updates:
+            dest[k] = good[k]
+            log.append((n, "insert" if k in inserts else "update", *k, *good[k]))
+            if k in open_version:
+                versions[open_version[k]][-1] = times[n]
+            open_version[k] = len(versions)
+            versions.append([*k, *good[k], times[n], None])
+        reports.append((n, 0, "ok", len(inserts), len(updates), len(deletes), len(dest)))
+    final = sorted(((*k, *v) for k, v in dest.items()), key=repr)
+    return reports, final, sorted(log, key=repr), sorted((tuple(v) for v in versions), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_replay_matches_brute_force(spark, request, folder):
+    from tablesync.jobs import snapshots as jobs
+
+    data = request.getfixturevalue(folder)
+    rows = [r.asDict() for r in load(spark, data, "roster_snapshots").collect()]
+    reports, final, log, versions = brute_force_replay(rows)
+    assert sorted(tuple(r) for r in jobs.snapshot_series_sync(spark, data).collect()) == reports
+    assert rows_of(jobs.snapshot_series_final(spark, data)) == final
+    assert sorted((tuple(r) for r in jobs.snapshot_change_log(spark, data).collect()), key=repr) == log
+    assert sorted((tuple(r) for r in jobs.snapshot_validity_history(spark, data).collect()), key=repr) == versions
+
+
+def rows_of(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
