@@ -249,3 +249,21 @@ WITH synced AS ({ROSTER_SYNC_SQL})
 SELECT org_code, person_no, manager_no FROM synced x
 WHERE manager_no IS NOT NULL AND NOT EXISTS (SELECT 1 FROM synced y WHERE y.person_no = x.manager_no)
 """
+
+# The head-office slice synced alone; rows of other organisations stay as they are.
+_HQ = "'ORG-HQ'"
+_SCOPED = ROSTER_SYNC_SQL.replace(
+    "WITH s AS",
+    "WITH s AS", 1,
+).replace("FROM roster_src", "FROM hq_src").replace("FROM roster_dst", "FROM hq_dst").replace(
+    "JOIN roster_dst", "JOIN hq_dst").replace(
+    "WITH s AS",
+    f"WITH hq_src AS (SELECT * FROM roster_src WHERE org_code = {_HQ}),\n"
+    f"hq_dst AS (SELECT * FROM roster_dst WHERE org_code = {_HQ}),\ns AS", 1)
+
+ROSTER_SCOPED_SYNC_SQL = f"""
+WITH synced AS ({_SCOPED})
+SELECT * FROM synced
+UNION ALL
+SELECT * FROM roster_dst WHERE org_code <> {_HQ}
+"""
