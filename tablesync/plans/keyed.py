@@ -118,7 +118,7 @@ def _is_streaming(df: DataFrame) -> bool:
 def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace: Workspace, *,
                max_deletes: int | None = None, max_delete_share: float | None = None,
                on_bad_key: str = "error", defaults: dict | None = None, scope: Column | None = None,
-               text_transform=None, quarantine: bool = False, check_destination_keys: bool = True,
+               quarantine: bool = False, check_destination_keys: bool = True,
                destination_rows: int | None = None) -> SyncPlan:
     """Check, compare and stage a keyed sync without touching the destination.
 
@@ -149,7 +149,7 @@ def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace
         if not bad_dst.isEmpty():
             return _fail(M.BAD_KEY, "the destination repeats a key or has a NULL key part", dst, alignment)
 
-    cmp = compare_keyed(src, dst, alignment, scope=scope, text_transform=text_transform)
+    cmp = compare_keyed(src, dst, alignment, scope=scope)
     changes_path = workspace.path("changes")
     changes = stage_frame(change_set(cmp, alignment, include_skipped=True), changes_path, partition_by=["op"])
     counts = {r["op"]: int(r["count"]) for r in changes.groupBy("op").count().collect()}
