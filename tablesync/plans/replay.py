@@ -101,7 +101,7 @@ def replay_snapshots(snapshots: DataFrame, step_col: str, keys: list[str], colum
                      on_bad_key: str = "skip", reports_path: str | None = None) -> list[StepReport]:
     """Apply every snapshot of ``snapshots`` in ``step_col`` order; one report per step.
 
-    Only the step numbers come to the driver; each step's rows are selected
+    Only the step numbers reach the Spark driver; each step's rows are selected
     with a filter that Spark pushes into the scan. With ``reports_path`` each
     evaluated step appends its report row there.
     """
