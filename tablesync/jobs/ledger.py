@@ -115,7 +115,8 @@ def ledger_insert_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     plan.report.raise_for_status()
     if plan.inserted is None:
         src, dst = _inputs(spark, data_dir)
-        return dst.select(LEDGER_ID, *_payload(src, dst)).limit(0)
+        empty = dst.select(LEDGER_ID, *_payload(src, dst)).schema
+        return spark.createDataFrame([], empty)
     return plan.inserted
 
 
