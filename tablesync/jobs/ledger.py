@@ -23,7 +23,7 @@ from tablesync.operators.diff import (DELETE, DST_COPIES, INSERT, SRC_COPIES, co
                                       content_op)
 from tablesync.operators.ids import max_id
 from tablesync.operators.schema import align
-from tablesync.plans.keyless import plan_keyless
+from tablesync.plans.keyless import ids_verified, plan_keyless
 from tablesync.sinks.reports import write_report
 from tablesync.sinks.tables import VersionedTable
 from tablesync.sinks.workspace import Workspace
@@ -78,7 +78,8 @@ def ledger_resync_noop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report of a second sync from the same extract into the synced copy."""
     ws, target, _, _ = _run(spark, data_dir, on_duplicates="distinct")
     src = load(spark, data_dir, "ledger_src")
-    again = plan_keyless(src, target.read(), LEDGER_ID, ws, on_duplicates="distinct").publish(target)
+    again = plan_keyless(src, target.read(), LEDGER_ID, ws, on_duplicates="distinct",
+                         check_destination_ids=not ids_verified(target, LEDGER_ID)).publish(target)
     return again.report.to_df(spark)
 
 

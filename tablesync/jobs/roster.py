@@ -32,6 +32,7 @@ from tablesync.sinks.workspace import Workspace
 HEAD_OFFICE = "ORG-HQ"
 DEFAULT_COST_CENTER = "UNASSIGNED"
 GUARD_MAX_DELETES = 1000
+REVIEW_SAMPLE_SEED = 17
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -316,8 +317,11 @@ def roster_approx_persons_by_org(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def roster_change_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 1% Bernoulli sample of the staged change set, for review before approval."""
+    """A 1% Bernoulli sample of the staged change set, for review before approval.
+
+    The seed is fixed so that a reviewer who reruns the job sees the same rows.
+    """
     changes = roster_change_set(spark, data_dir)
-    return sample_rows(changes, 0.01)
+    return sample_rows(changes, 0.01, seed=REVIEW_SAMPLE_SEED)
 
 

@@ -33,6 +33,7 @@ from tablesync.operators.checks import guard_deletes, key_violations
 from tablesync.operators.diff import (BAD, DELETE, INSERT, N_ROWS, OP, SKIP, UPDATE, change_set,
                                       compare_keyed)
 from tablesync.operators.schema import Alignment, align
+from tablesync.plans.describe import described
 from tablesync.plans.report import SyncReport
 from tablesync.sinks.tables import VersionedTable, stage_frame
 from tablesync.sinks.workspace import Workspace
@@ -57,6 +58,7 @@ class SyncPlan:
     quarantine: DataFrame | None = None
     inserted: DataFrame | None = None
     changes_path: str | None = None
+    note: dict = field(default_factory=dict)
 
     @property
     def has_changes(self) -> bool:
@@ -71,11 +73,12 @@ class SyncPlan:
         if not self.report.ok or not self.has_changes or target is None:
             table = self.new_table if (self.new_table is not None and target is None) else self.destination
             return SyncResult(self.report, self.changes, table, False, None)
-        record = dict(note or {})
+        record = {**self.note, **(note or {})}
         if self.alignment is not None and self.alignment.keys:
             record.setdefault("keys", list(self.alignment.keys))
         try:
-            version = target.publish(self.new_table, note=json.dumps(record))
+            with described(self.new_table.sparkSession, "write and commit the new destination version"):
+                version = target.publish(self.new_table, note=json.dumps(record))
         except Exception as exc:
             rep = SyncReport.failure(M.APPLY_FAILED, f"publishing failed, old version kept: {exc}")
             return SyncResult(rep, self.changes, self.destination, False, None)
@@ -134,8 +137,11 @@ def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace
     if _is_streaming(src) or _is_streaming(dst):
         raise ValueError("a sync needs complete snapshots; use the streaming replay for streams")
 
+    spark = src.sparkSession
     scoped_src = src.where(scope) if scope is not None else src
-    if scoped_src.isEmpty():
+    with described(spark, "check the source is not empty"):
+        empty = scoped_src.isEmpty()
+    if empty:
         return _fail(M.EMPTY_SOURCE, "the source has no rows; nothing was changed", dst)
     if not keys:
         return _fail(M.NO_KEY, "no key columns were given for the destination", dst)
@@ -146,20 +152,25 @@ def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace
 
     if check_destination_keys:
         bad_dst = key_violations(dst.select(*[F.col(quote(k)) for k in keys]), keys)
-        if not bad_dst.isEmpty():
+        with described(spark, "check the destination key"):
+            dst_bad = not bad_dst.isEmpty()
+        if dst_bad:
             return _fail(M.BAD_KEY, "the destination repeats a key or has a NULL key part", dst, alignment)
 
     cmp = compare_keyed(src, dst, alignment, scope=scope)
     changes_path = workspace.path("changes")
-    changes = stage_frame(change_set(cmp, alignment, include_skipped=True), changes_path, partition_by=["op"])
-    counts = {r["op"]: int(r["count"]) for r in changes.groupBy("op").count().collect()}
+    with described(spark, "compare and stage the change set"):
+        changes = stage_frame(change_set(cmp, alignment, include_skipped=True), changes_path, partition_by=["op"])
+    with described(spark, "count the staged changes"):
+        counts = {r["op"]: int(r["count"]) for r in changes.groupBy("op").count().collect()}
     ins, upd, dele, skipped = (counts.get(INSERT, 0), counts.get(UPDATE, 0), counts.get(DELETE, 0),
                                counts.get(SKIP, 0))
 
     quarantined = None
     if quarantine:
-        quarantined = stage_frame(bad_key_rows(scoped_src, changes.where(F.col("op") == SKIP), keys),
-                                  workspace.path("quarantine"))
+        with described(spark, "set aside rows of bad source keys"):
+            quarantined = stage_frame(bad_key_rows(scoped_src, changes.where(F.col("op") == SKIP), keys),
+                                      workspace.path("quarantine"))
 
     if on_bad_key == "error" and skipped > 0:
         return SyncPlan(SyncReport.failure(M.BAD_KEY, f"{skipped} source keys are NULL or ambiguous"),
@@ -170,7 +181,8 @@ def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace
     if max_delete_share is not None:
         dst_rows = destination_rows
         if dst_rows is None or scope is not None:
-            dst_rows = (dst.where(scope) if scope is not None else dst).count()
+            with described(spark, "count destination rows for the delete guard"):
+                dst_rows = (dst.where(scope) if scope is not None else dst).count()
     guard = guard_deletes(dele, max_deletes, destination_rows=dst_rows, max_delete_share=max_delete_share)
     if not guard.ok:
         limit = max_deletes if max_deletes is not None else f"{max_delete_share:.0%} of {dst_rows} rows"

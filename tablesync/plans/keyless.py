@@ -18,6 +18,8 @@ after the deletes, so freed top ids are reused, in ascending payload order.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,7 @@ from tablesync.operators.checks import guard_deletes, key_violations
 from tablesync.operators.diff import DELETE, DST_COPIES, INSERT, SRC_COPIES, content_groups, content_op
 from tablesync.operators.ids import assign_ids, max_id_value
 from tablesync.operators.schema import align
+from tablesync.plans.describe import described
 from tablesync.plans.keyed import SyncPlan, SyncResult
 from tablesync.plans.report import SyncReport
 from tablesync.sinks.tables import VersionedTable, stage_frame
@@ -51,8 +54,11 @@ def plan_keyless(src: DataFrame, dst: DataFrame, id_col: str | list[str] | None,
     """
     if on_duplicates not in ("error", "distinct"):
         raise ValueError("on_duplicates must be 'error' or 'distinct'")
+    spark = src.sparkSession
     scoped_src = src.where(scope) if scope is not None else src
-    if scoped_src.isEmpty():
+    with described(spark, "check the source is not empty"):
+        empty = scoped_src.isEmpty()
+    if empty:
         return _fail(M.EMPTY_SOURCE, "the source has no rows; nothing was changed", dst)
     if isinstance(id_col, (list, tuple)):
         if len(id_col) == 0:
@@ -76,21 +82,26 @@ def plan_keyless(src: DataFrame, dst: DataFrame, id_col: str | list[str] | None,
 
     if check_destination_ids:
         bad = key_violations(dst.select(F.col(quote(id_col))), [id_col])
-        if not bad.isEmpty():
+        with described(spark, "check the destination ids"):
+            dst_bad = not bad.isEmpty()
+        if dst_bad:
             return _fail(M.BAD_KEY, f"the destination repeats an id or has a NULL id in {id_col!r}", dst)
 
     groups = content_groups(src, dst, payload, id_col, id_type, scope=scope)
     op = F.coalesce(content_op(collapse_source=True), F.lit(NONE_OP))
     kept = groups.withColumn("op", op).where(
         (F.col("op") != NONE_OP) | (F.col(SRC_COPIES) > 1) | (F.col(DST_COPIES) > 1))
-    staged = stage_frame(kept.select("op", id_col, *[F.col(quote(c)) for c in payload], SRC_COPIES, DST_COPIES),
-                         workspace.path("changes"), partition_by=["op"])
+    with described(spark, "compare by content and stage the change set"):
+        staged = stage_frame(kept.select("op", id_col, *[F.col(quote(c)) for c in payload], SRC_COPIES,
+                                         DST_COPIES), workspace.path("changes"), partition_by=["op"])
     summary = staged.agg(
         F.count_if(F.col("op") == INSERT).alias("ins"),
         F.count_if(F.col("op") == DELETE).alias("del"),
         F.count_if(F.col(SRC_COPIES) > 1).alias("src_rep"),
         F.count_if(F.col(DST_COPIES) > 1).alias("dst_rep"),
-    ).first()
+    )
+    with described(spark, "count the staged changes"):
+        summary = summary.first()
     ins, dele, src_rep, dst_rep = (int(summary["ins"]), int(summary["del"]),
                                    int(summary["src_rep"]), int(summary["dst_rep"]))
     counts = {INSERT: ins, DELETE: dele, "source_repeats": src_rep, "destination_repeats": dst_rep}
@@ -109,10 +120,24 @@ def plan_keyless(src: DataFrame, dst: DataFrame, id_col: str | list[str] | None,
     new_table = numbered = None
     if ins + dele > 0:
         survivors = delete_by_id(dst, changes.where(F.col("op") == DELETE), id_col)
-        numbered = number_inserts(changes.where(F.col("op") == INSERT).select(*[F.col(quote(c)) for c in payload]),
-                                  survivors, id_col, payload, workspace, rows=ins)
+        with described(spark, "number the new rows"):
+            numbered = number_inserts(changes.where(F.col("op") == INSERT).select(
+                *[F.col(quote(c)) for c in payload]), survivors, id_col, payload, workspace, rows=ins)
         new_table = append_rows(survivors, numbered, defaults)
-    return SyncPlan(report, dst, changes, new_table, alignment, counts, inserted=numbered)
+    plan = SyncPlan(report, dst, changes, new_table, alignment, counts, inserted=numbered)
+    plan.note = {"id": id_col}
+    return plan
+
+
+def ids_verified(target, id_col: str) -> bool:
+    """True when the table's current version was published by a keyless sync on ``id_col``."""
+    cur = target.current() if target is not None else None
+    if cur is None or not cur.note:
+        return False
+    try:
+        return json.loads(cur.note).get("id") == id_col
+    except (ValueError, AttributeError):
+        return False
 
 
 def number_inserts(inserts: DataFrame, survivors: DataFrame, id_col: str, payload: list[str],
