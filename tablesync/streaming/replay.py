@@ -26,15 +26,20 @@ from tablesync.sinks.workspace import Workspace
 
 def stream_replay(spark: SparkSession, source: str, schema: T.StructType, step_col: str, keys: list[str],
                   columns: list[str], target: VersionedTable, workspace: Workspace, checkpoint: str, *,
-                  max_delete_share: float | None = 0.2, files_per_batch: int = 1,
+                  max_delete_share: float | None = 0.2, files_per_batch: int | None = None,
                   available_now: bool = True, timeout_s: float | None = None):
     """Run the streaming replay; with ``available_now`` it stops once the landed files are processed.
 
+    By default a micro-batch takes every file that has landed, so a snapshot
+    written as several files is applied whole; ``files_per_batch`` caps that
+    only for producers that write one file per snapshot.
+
     Returns the streaming query (already finished when ``available_now``).
     """
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source)
     reports_path = f"{workspace.root}/step-reports"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
