@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.compare import fold_case_rtrim
 from tablesync.jobs.tables import ROSTER_KEY, SCHEMAS, destination, load
-from tablesync.operators.apply import apply_keyed
+from tablesync.operators.apply import apply_deletes, apply_inserts, apply_updates
 from tablesync.operators.approx import approx_change_counts, approx_distinct_by, sample_rows
 from tablesync.operators.checks import guard_deletes, guard_nonempty, key_violations
 from tablesync.operators.cosmetic import cosmetic_updates
@@ -120,27 +120,30 @@ def roster_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.changes.where(F.col("op") != "skip")
 
 
-def _apply_stage(spark, data_dir, ops):
+def _apply_stage(spark, data_dir):
     ws = Workspace(spark)
     src, dst = _inputs(spark, data_dir)
     plan = plan_keyed(src, dst, ROSTER_KEY, ws, on_bad_key="skip")
     plan.report.raise_for_status()
-    return apply_keyed(dst, plan.changes, ROSTER_KEY, plan.alignment.payload, ops=ops)
+    return dst, plan
 
 
 def roster_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """roster_dst without the rows whose key left the source."""
-    return _apply_stage(spark, data_dir, (DELETE,))
+    dst, plan = _apply_stage(spark, data_dir)
+    return apply_deletes(dst, plan.changes, ROSTER_KEY)
 
 
 def roster_apply_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """roster_dst plus one row per new good source key."""
-    return _apply_stage(spark, data_dir, (INSERT,))
+    dst, plan = _apply_stage(spark, data_dir)
+    return apply_inserts(dst, plan.changes, ROSTER_KEY, plan.alignment.payload)
 
 
 def roster_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """roster_dst with changed rows overwritten from the source."""
-    return _apply_stage(spark, data_dir, (UPDATE,))
+    dst, plan = _apply_stage(spark, data_dir)
+    return apply_updates(dst, plan.changes, ROSTER_KEY, plan.alignment.payload)
 
 
 def roster_bad_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

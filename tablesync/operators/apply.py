@@ -84,3 +84,20 @@ def append_rows(dst: DataFrame, rows: DataFrame, defaults: dict | None = None) -
     aligned = rows.select(*[(_c(n).cast(types[n]).alias(n) if n in present else _default(n, types[n], defaults))
                             for n in dst.columns])
     return dst.unionByName(aligned)
+
+
+def apply_deletes(dst: DataFrame, changes: DataFrame, keys: list[str], op_col: str = "op") -> DataFrame:
+    """The destination without rows whose key the change set deletes."""
+    return apply_keyed(dst, changes, keys, [], ops=(DELETE,), op_col=op_col)
+
+
+def apply_inserts(dst: DataFrame, changes: DataFrame, keys: list[str], payload: list[str], *,
+                  defaults: dict | None = None, op_col: str = "op") -> DataFrame:
+    """The destination plus the change set's inserted rows (destination-only columns defaulted)."""
+    return apply_keyed(dst, changes, keys, payload, ops=(INSERT,), defaults=defaults, op_col=op_col)
+
+
+def apply_updates(dst: DataFrame, changes: DataFrame, keys: list[str], payload: list[str],
+                  op_col: str = "op") -> DataFrame:
+    """The destination with updated keys taking the change set's payload values, NULLs included."""
+    return apply_keyed(dst, changes, keys, payload, ops=(UPDATE,), op_col=op_col)

@@ -242,5 +242,10 @@ def sync_table(src: DataFrame, table_name: str, workspace: Workspace, keys: list
     return plan_keyed(src, target.read(), keys, workspace, **options).publish(target)
 
 
-__all__ = ["SyncPlan", "SyncResult", "bad_key_rows", "plan_keyed", "sync_keyed", "sync_table",
-           "BAD", "N_ROWS", "OP"]
+def publish(plan: SyncPlan, target) -> SyncResult:
+    """Publish a checked plan to ``target`` all or nothing (see :meth:`SyncPlan.publish`)."""
+    return plan.publish(target)
+
+
+__all__ = ["SyncPlan", "SyncResult", "bad_key_rows", "keys_verified", "plan_keyed", "publish", "sync_keyed",
+           "sync_table", "BAD", "N_ROWS", "OP"]

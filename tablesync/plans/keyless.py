@@ -152,3 +152,14 @@ def sync_keyless(src: DataFrame, dst: DataFrame, id_col, workspace: Workspace, *
                  target: VersionedTable | None = None, **options) -> SyncResult:
     """Plan a keyless sync and publish it to ``target`` (see :func:`plan_keyless`)."""
     return plan_keyless(src, dst, id_col, workspace, **options).publish(target)
+
+
+def insert_with_ids(kept: DataFrame, inserts: DataFrame, id_col: str, payload: list[str], workspace: Workspace, *,
+                    defaults: dict | None = None) -> DataFrame:
+    """``kept`` (the destination after its deletes) plus ``inserts`` numbered after its highest id.
+
+    Ids are taken after the deletes, so freed top ids are reused; new rows are
+    numbered in ascending payload order and destination-only columns defaulted.
+    """
+    numbered = number_inserts(inserts.select(*[F.col(quote(c)) for c in payload]), kept, id_col, payload, workspace)
+    return append_rows(kept, numbered, defaults)

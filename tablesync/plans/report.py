@@ -62,3 +62,10 @@ class SyncReport:
 def reports_df(spark: SparkSession, reports: list[SyncReport]) -> DataFrame:
     """Several reports as one DataFrame, in the given order."""
     return spark.createDataFrame([r.as_tuple() for r in reports], REPORT_SCHEMA)
+
+
+def sync_report(result, spark: SparkSession | None = None) -> DataFrame:
+    """The one-row report of a sync plan or result: rc, reason, msg and the three counts."""
+    report = result.report if hasattr(result, "report") else result
+    session = spark or SparkSession.getActiveSession()
+    return report.to_df(session)

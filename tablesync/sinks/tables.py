@@ -182,3 +182,8 @@ def stage_frame(df: DataFrame, path: str, *, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
+
+
+def write_changes(changes: DataFrame, path: str, op_col: str = "op") -> DataFrame:
+    """Save a change set once, split by ``op``, and read it back: a dry run that later steps reuse."""
+    return stage_frame(changes, path, partition_by=[op_col])

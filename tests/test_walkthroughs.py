@@ -71,3 +71,26 @@ def test_keyless_sync_reuses_ids_in_payload_order(spark, tmp_path):
     got = sorted(tuple(r) for r in target.read().collect())
     assert got == [(4, "Michael", "Scott", "Corporate"), (5, "Oscar", "Martinez", "Accounting"),
                    (6, "Phyllis", "Vance", "Sales"), (7, "Stanley", "Hudson", "Sales")]
+
+
+def test_stages_one_by_one_equal_the_whole_sync(spark, tmp_path):
+    from tablesync import (apply_deletes, apply_inserts, apply_updates, change_set, compare_keyed, delete_by_id,
+                           insert_with_ids, sync_report, write_changes)
+
+    src = spark.createDataFrame(KEYED_SOURCE, PEOPLE)
+    dst = spark.createDataFrame(KEYED_DEST, PEOPLE)
+    a = align(src, dst, KEY)
+    changes = write_changes(change_set(compare_keyed(src, dst, a), a), str(tmp_path / "changes"))
+    step = apply_deletes(dst, changes, KEY)
+    step = apply_updates(step, changes, KEY, a.payload)
+    step = apply_inserts(step, changes, KEY, a.payload)
+    assert {tuple(r) for r in step.collect()} == set(KEYED_SOURCE)
+
+    ws = Workspace(spark, str(tmp_path / "ws"))
+    s2 = spark.createDataFrame(KEYLESS_SOURCE, PEOPLE_ID)
+    d2 = spark.createDataFrame(KEYLESS_DEST, PEOPLE_ID)
+    plan = plan_keyless(s2, d2, "ID", ws)
+    kept = delete_by_id(d2, plan.changes.where("op = 'delete'"), "ID")
+    result = insert_with_ids(kept, plan.changes.where("op = 'insert'"), "ID", PEOPLE.names, ws)
+    assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in plan.new_table.collect())
+    assert sync_report(plan, spark).collect()[0].deletes == 3
