@@ -82,7 +82,7 @@ class SyncPlan:
         except Exception as exc:
             rep = SyncReport.failure(M.APPLY_FAILED, f"publishing failed, old version kept: {exc}")
             return SyncResult(rep, self.changes, self.destination, False, None)
-        return SyncResult(self.report, self.changes, target.read(), True, version.number)
+        return SyncResult(self.report, self.changes, target.read(version), True, version.number)
 
 
 @dataclass

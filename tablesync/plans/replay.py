@@ -90,7 +90,9 @@ def replay_step(snapshot: DataFrame, step: int, keys: list[str], target: Version
     info = StepReport(step, rep.rc, rep.reason, rep.inserts, rep.updates, rep.deletes, int(rows_before),
                       plan.changes_path)
     if plan.has_changes:
-        staged = target.stage(plan.new_table, base=cur)
+        # Each insert adds one row and each delete removes one, so the new count is known.
+        rows_after = int(rows_before) + rep.inserts - rep.deletes
+        staged = target.stage(plan.new_table, base=cur, rows=rows_after)
         info.rows_after = staged.rows
         target.commit(staged, note=json.dumps({**asdict(info), "keys": list(keys)}))
     return info

@@ -56,14 +56,16 @@ class CatalogTable:
     def history(self) -> list[Version]:
         return []
 
-    def read(self) -> DataFrame:
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The table's rows. The catalog always points at the latest commit, so ``version`` is not needed."""
         return self.spark.table(self.name)
 
-    def stage(self, df: DataFrame) -> StagedVersion:
-        base = self.current()
+    def stage(self, df: DataFrame, base: Version | None = None, rows: int | None = None) -> StagedVersion:
+        base = base or self.current()
         path = f"{self.root}/{self.name.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
         df.write.format(self.fmt).mode("errorifexists").save(path)
-        rows = self.spark.read.format(self.fmt).load(path).count()
+        if rows is None:
+            rows = self.spark.read.format(self.fmt).load(path).count()
         return StagedVersion(path, rows, base)
 
     def _point_to(self, path: str) -> None:

@@ -103,16 +103,19 @@ class VersionedTable:
 
     # Writing ---------------------------------------------------------------
 
-    def stage(self, df: DataFrame, base: Version | None = None) -> StagedVersion:
+    def stage(self, df: DataFrame, base: Version | None = None, rows: int | None = None) -> StagedVersion:
         """Write ``df`` to a new data folder without making it visible.
 
         ``base`` is the version ``df`` was derived from (default: the current one);
-        committing fails if the table has moved past it meanwhile.
+        committing fails if the table has moved past it meanwhile. ``rows`` is
+        the row count when the caller knows it; otherwise the written files are
+        counted.
         """
         base = base or self.current() or Version(0, "")
         path = f"{self.root}/data/v{base.number + 1:09d}-{uuid.uuid4().hex[:12]}"
         df.write.format(self.fmt).mode("errorifexists").save(path)
-        rows = self.spark.read.format(self.fmt).load(path).count()
+        if rows is None:
+            rows = self.spark.read.format(self.fmt).load(path).count()
         return StagedVersion(path, rows, base)
 
     def commit(self, staged: StagedVersion, *, group_id: str | None = None, kind: str = "publish",
