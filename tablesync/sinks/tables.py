@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,15 +153,17 @@ class VersionedTable:
 def publish_group(items: list[tuple[VersionedTable, DataFrame]], *, group_id: str | None = None) -> bool:
     """Publish several tables so that all switch or none stays switched.
 
-    Every new version is written first; a failure there commits nothing. Then
-    the tables are switched one by one, and a failure while switching reverts the
+    Every new version is written first, several at a time; a failure there
+    commits nothing. Then the tables are switched one by one, and a failure while switching reverts the
     ones already switched. Readers may briefly see a mix during the switch.
     """
     gid = group_id or uuid.uuid4().hex
     try:
-        staged = [(t, t.stage(df)) for t, df in items]
+        with ThreadPoolExecutor(max_workers=max(1, min(4, len(items)))) as pool:
+            versions = list(pool.map(lambda item: item[0].stage(item[1]), items))
     except Exception:
         return False
+    staged = [(t, v) for (t, _), v in zip(items, versions)]
     switched: list[tuple[VersionedTable, Version]] = []
     try:
         for t, s in staged:
