@@ -27,6 +27,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.driver.memory", "4g"))
     session = builder.getOrCreate()
