@@ -21,7 +21,7 @@ from tablesync.operators.approx import approx_distinct_rows
 from tablesync.operators.checks import distinct_rows, duplicate_rows
 from tablesync.operators.diff import (DELETE, DST_COPIES, INSERT, SRC_COPIES, content_diff, content_groups,
                                       content_op)
-from tablesync.operators.ids import max_id
+from tablesync.operators.ids import id_gaps, max_id
 from tablesync.operators.schema import align
 from tablesync.plans.keyless import ids_verified, plan_keyless
 from tablesync.sinks.reports import write_report
@@ -191,3 +191,13 @@ def ledger_approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataF
     """Estimated number of distinct postings in the extract (HyperLogLog++)."""
     src, dst = _inputs(spark, data_dir)
     return approx_distinct_rows(src, _payload(src, dst), rsd=0.005)
+
+
+def ledger_id_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of entry_id below the highest id that the synced copy leaves unused.
+
+    New ids reuse only freed top ids, so deletes lower down leave holes; this
+    lists them, for teams that must explain missing ledger numbers.
+    """
+    ws, _, _, result = _run(spark, data_dir, on_duplicates="distinct")
+    return id_gaps(result.table, LEDGER_ID, ws)

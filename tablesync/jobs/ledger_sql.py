@@ -141,3 +141,10 @@ SELECT account_code, currency,
        CAST(COALESCE(sum(sa), 0) - COALESCE(sum(da), 0) AS DECIMAL(28, 2)) AS difference
 FROM u GROUP BY account_code, currency
 """
+
+LEDGER_ID_GAP_REPORT_SQL = f"""
+WITH synced AS ({LEDGER_SYNC_SQL}),
+ids AS (SELECT DISTINCT entry_id AS i FROM synced WHERE entry_id >= 1),
+steps AS (SELECT i, lead(i) OVER (ORDER BY i) AS nxt FROM (SELECT 0 AS i UNION ALL SELECT i FROM ids) t)
+SELECT i + 1 AS gap_start, nxt - 1 AS gap_end, nxt - i - 1 AS missing FROM steps WHERE nxt - i > 1
+"""

@@ -77,3 +77,29 @@ def assign_ids(df: DataFrame, id_col: str, after: int, order_by: list[str], work
     numbered = staged.join(F.broadcast(offsets), on=_PID, how="inner")
     ident = (F.lit(after).cast("long") + F.col(_OFF) + F.col(_POS) + F.lit(1)).cast(id_type).alias(id_col)
     return numbered.select(ident, *[F.col(quote(c)) for c in df.columns])
+
+
+def id_gaps(df: DataFrame, id_col: str, workspace: Workspace) -> DataFrame:
+    """Ranges of ids from 1 up to the highest id that no row uses: ``gap_start``, ``gap_end``, ``missing``.
+
+    A gap starts one above a used id whose successor is unused, and ends one
+    below a used id whose predecessor is unused; anti joins on ``id + 1`` and
+    ``id - 1`` find both without a global window. The k-th start belongs to the
+    k-th end, so both lists are numbered in ascending order (gaplessly, as new
+    ids are) and joined on that number.
+    """
+    ids = df.select(F.col(quote(id_col)).cast("long").alias("i")).where(F.col("i") >= 1).distinct()
+    top = ids.agg(F.max("i").alias("top")).first()["top"]
+    empty = df.sparkSession.createDataFrame([], "gap_start bigint, gap_end bigint, missing bigint")
+    if top is None:
+        return empty
+    starts = (ids.select((F.col("i") + 1).alias("i")).join(ids, on="i", how="left_anti")
+                 .where(F.col("i") <= F.lit(top)))
+    first_free = ids.where(F.col("i") == 1).isEmpty()
+    if first_free:
+        starts = starts.unionByName(df.sparkSession.range(1, 2).select(F.col("id").alias("i")))
+    ends = ids.select((F.col("i") - 1).alias("i")).join(ids, on="i", how="left_anti").where(F.col("i") >= 1)
+    ranked_starts = assign_ids(starts, "rank", 0, ["i"], workspace).withColumnRenamed("i", "gap_start")
+    ranked_ends = assign_ids(ends, "rank", 0, ["i"], workspace).withColumnRenamed("i", "gap_end")
+    gaps = ranked_starts.join(ranked_ends, on="rank", how="inner")
+    return gaps.select("gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("missing"))

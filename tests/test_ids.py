@@ -28,3 +28,21 @@ def test_ids_match_global_order(spark, tmp_path_factory, rows, after, per_part):
     got = {(r.a, r.b): r.id for r in assign_ids(df, "id", after, ["a", "b"], ws,
                                                  rows_per_partition=per_part).collect()}
     assert got == brute_force(rows, after)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ids=st.sets(st.integers(1, 40), max_size=25))
+def test_id_gaps_match_brute_force(spark, tmp_path_factory, ids):
+    from tablesync.operators.ids import id_gaps
+
+    ws = Workspace(spark, str(tmp_path_factory.mktemp("gaps")))
+    df = spark.createDataFrame([(i,) for i in sorted(ids)], "id bigint")
+    got = sorted(tuple(r) for r in id_gaps(df, "id", ws).collect())
+    want, start = [], None
+    for i in range(1, (max(ids) if ids else 0) + 1):
+        if i not in ids and start is None:
+            start = i
+        if i in ids and start is not None:
+            want.append((start, i - 1, i - start))
+            start = None
+    assert got == want

@@ -57,6 +57,7 @@ CASES = {
     "ledger_max_id": (ledger.ledger_max_id, ledger_sql.LEDGER_MAX_ID_SQL),
     "ledger_balance_reconciliation": (ledger.ledger_balance_reconciliation,
                                       ledger_sql.LEDGER_BALANCE_RECONCILIATION_SQL),
+    "ledger_id_gap_report": (ledger.ledger_id_gap_report, ledger_sql.LEDGER_ID_GAP_REPORT_SQL),
     "memberships_sync": (memberships.memberships_sync, memberships_sql.MEMBERSHIPS_SYNC_SQL),
     "memberships_sync_report": (memberships.memberships_sync_report, memberships_sql.MEMBERSHIPS_SYNC_REPORT_SQL),
     "memberships_changes_by_group": (memberships.memberships_changes_by_group,
