@@ -21,8 +21,8 @@ from tablesync.operators.apply import apply_deletes, apply_inserts, apply_update
 from tablesync.operators.approx import approx_change_counts, approx_distinct_by, sample_rows
 from tablesync.operators.checks import guard_deletes, guard_nonempty, key_violations
 from tablesync.operators.cosmetic import cosmetic_updates
-from tablesync.operators.diff import (DELETE, INSERT, NEW, OLD, OP, UPDATE, changed_columns, classify_changes,
-                                      compare_keyed, rows_not_in, tagged_diff)
+from tablesync.operators.diff import (BAD, DELETE, INSERT, N_ROWS, NEW, OLD, OP, UPDATE, changed_columns,
+                                      classify_changes, compare_keyed, rows_not_in, tagged_diff)
 from tablesync.operators.schema import align, alignment_report
 from tablesync.plans.keyed import keys_verified, plan_keyed
 from tablesync.sinks.reports import write_report
@@ -328,3 +328,28 @@ def roster_change_review_sample(spark: SparkSession, data_dir: str) -> DataFrame
     return sample_rows(changes, 0.01, seed=REVIEW_SAMPLE_SEED)
 
 
+
+
+def roster_stale_copy_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per org_code, how far the copy's loaded_at lags the source's updated_at.
+
+    Covers persons on both sides with a clean source key, unchanged or
+    updated. A person is stale when the source changed after the copy was
+    loaded; the lag is that difference in whole seconds. The counts help decide
+    how often each organisation's copy must be synced.
+    """
+    cmp, _ = _comparison(spark, data_dir)
+    matched = cmp.where(F.col(BAD).isNull() & F.col(N_ROWS).isNotNull()
+                        & (F.col(OP).isNull() | (F.col(OP) == UPDATE)))
+    loads = load(spark, data_dir, "roster_dst").select(*ROSTER_KEY, "loaded_at")
+    j = matched.select(*ROSTER_KEY, F.col(OP), F.col(NEW).getField("updated_at").alias("u")).join(
+        loads, on=ROSTER_KEY, how="inner")
+    lag = F.when(F.col("u") > F.col("loaded_at"),
+                 F.floor((F.unix_micros("u") - F.unix_micros("loaded_at")) / F.lit(1_000_000)))
+    return (j.select("org_code", F.col(OP), lag.alias("lag"))
+             .groupBy("org_code").agg(
+                 F.count(F.lit(1)).alias("matched_persons"),
+                 F.count_if(F.col(OP) == UPDATE).alias("updated_persons"),
+                 F.count("lag").alias("stale_persons"),
+                 F.max("lag").cast("long").alias("max_lag_seconds"),
+                 F.sum("lag").cast("long").alias("total_lag_seconds")))

@@ -267,3 +267,16 @@ SELECT * FROM synced
 UNION ALL
 SELECT * FROM roster_dst WHERE org_code <> {_HQ}
 """
+
+ROSTER_STALE_COPY_AGE_SQL = PLAN_CTE + f"""
+, m AS (
+  SELECT g.org_code, ({_row_differs('g', 'd')}) AS upd,
+         CASE WHEN g.updated_at > d.loaded_at
+              THEN floor((epoch_us(g.updated_at) - epoch_us(d.loaded_at)) / 1000000) END AS lag
+  FROM good g JOIN roster_dst d ON d.org_code = g.org_code AND d.person_no = g.person_no
+)
+SELECT org_code, count(*) AS matched_persons, count(*) FILTER (WHERE upd) AS updated_persons,
+       count(lag) AS stale_persons, CAST(max(lag) AS BIGINT) AS max_lag_seconds,
+       CAST(sum(lag) AS BIGINT) AS total_lag_seconds
+FROM m GROUP BY org_code
+"""

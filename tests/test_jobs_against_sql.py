@@ -39,6 +39,7 @@ CASES = {
     "roster_sync_with_defaults": (roster.roster_sync_with_defaults, roster_sql.ROSTER_SYNC_WITH_DEFAULTS_SQL),
     "roster_collated_sync_counts": (roster.roster_collated_sync_counts, roster_sql.ROSTER_COLLATED_SYNC_COUNTS_SQL),
     "roster_manager_orphans": (roster.roster_manager_orphans, roster_sql.ROSTER_MANAGER_ORPHANS_SQL),
+    "roster_stale_copy_age": (roster.roster_stale_copy_age, roster_sql.ROSTER_STALE_COPY_AGE_SQL),
     "roster_scoped_sync": (roster.roster_scoped_sync, roster_sql.ROSTER_SCOPED_SYNC_SQL),
     "ledger_sync": (ledger.ledger_sync, ledger_sql.LEDGER_SYNC_SQL),
     "ledger_sync_report": (ledger.ledger_sync_report, ledger_sql.LEDGER_SYNC_REPORT_SQL),
