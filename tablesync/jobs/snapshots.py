@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.jobs.tables import SCHEMAS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, load
-from tablesync.plans.replay import change_log, replay_snapshots, step_reports_df
+from tablesync.plans.replay import change_log, published_steps, replay_snapshots, step_reports_df
 from tablesync.sinks.tables import VersionedTable
 from tablesync.sinks.workspace import Workspace
 from tablesync.streaming.replay import stream_replay
@@ -120,3 +120,33 @@ def snapshot_stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
                   SNAPSHOT_KEY, SNAPSHOT_COLUMNS, target, ws, f"{ws.root}/stream-checkpoint",
                   max_delete_share=MAX_DELETE_SHARE)
     return target.read()
+
+
+def snapshot_replay_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replay stopped after its middle step, then resumed on the same destination.
+
+    Columns: ``run`` (1 for the stopped run, 2 for the resumed one), the step
+    report columns, and ``from_history``: true where the resumed run took the
+    step's report from the destination's commit records instead of applying it
+    again. Run 2 must equal an uninterrupted replay, so no step is applied twice
+    or skipped.
+    """
+    ws = Workspace(spark)
+    snapshots = load(spark, data_dir, "roster_snapshots")
+    steps = [int(r[0]) for r in snapshots.select(STEP).where(F.col(STEP).isNotNull()).distinct()
+             .orderBy(STEP).collect()]
+    if not steps:
+        return step_reports_df(spark, [], STEP).select(
+            F.lit(1).alias("run"), "*", F.lit(False).alias("from_history")).where(F.lit(False))
+    stop = steps[(len(steps) + 1) // 2 - 1]
+    target = replay_target(spark, ws)
+    options = dict(max_delete_share=MAX_DELETE_SHARE)
+    first = replay_snapshots(snapshots.where(F.col(STEP) <= stop), STEP, SNAPSHOT_KEY, SNAPSHOT_COLUMNS, target, ws,
+                             **options)
+    history = set(published_steps(target))
+    second = replay_snapshots(snapshots, STEP, SNAPSHOT_KEY, SNAPSHOT_COLUMNS, target, ws, **options)
+    runs = [step_reports_df(spark, first, STEP).select(F.lit(1).alias("run"), "*", F.lit(False).alias("from_history"))]
+    resumed = step_reports_df(spark, second, STEP)
+    runs.append(resumed.select(F.lit(2).alias("run"), "*",
+                               F.col(STEP).isin(sorted(history)).alias("from_history")))
+    return runs[0].unionByName(runs[1])

@@ -140,3 +140,20 @@ def test_replay_matches_brute_force(spark, request, folder):
 
 def rows_of(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_stopped_and_resumed_replay_matches_brute_force(spark, request, folder):
+    from tablesync.jobs import snapshots as jobs
+
+    data = request.getfixturevalue(folder)
+    rows = [r.asDict() for r in load(spark, data, "roster_snapshots").collect()]
+    reports, _, _, _ = brute_force_replay(rows)
+    got = jobs.snapshot_replay_restart(spark, data).collect()
+    first = sorted(tuple(r)[1:-1] for r in got if r.run == 1)
+    second = sorted(tuple(r)[1:-1] for r in got if r.run == 2)
+    assert second == reports
+    stop = reports[(len(reports) + 1) // 2 - 1][0]
+    assert first == [r for r in reports if r[0] <= stop]
+    published = {r[0] for r in reports if r[0] <= stop and r[1] == 0 and sum(r[3:6]) > 0}
+    assert {r.snap_no for r in got if r.run == 2 and r.from_history} == published
