@@ -34,6 +34,8 @@ LEAST_SURPRISE = 30
 #: Tasks that share the work on the labelled sample.
 TASKS = 16
 FOLDS = 3
+#: A document has a category that is at least this likely. Few labelled documents are toxic, so half would miss some.
+THRESHOLD = 0.3
 STEMS = range(4, 9)
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Words whose features a task remembers.
@@ -90,7 +92,7 @@ def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int =
     """Logistic regression by accelerated gradient steps; the last weight is the bias. One class only: that class."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     w = ahead = np.zeros(x.shape[1], x.dtype)
-    if y.min(initial=1) == y.max(initial=0):
+    if not len(y) or y.min() == y.max():
         w[-1] = 8 if len(y) and y[0] else -8
         return w
     rate = 4 * len(x) / np.linalg.norm(x.T @ x, 2)
@@ -178,7 +180,7 @@ def scored(text: Column, model: ChainModel) -> Column:
     return F.pandas_udf(score, "array<double>")(text)
 
 
-def score_documents(documents: DataFrame, model: ChainModel, threshold: float = 0.5) -> DataFrame:
+def score_documents(documents: DataFrame, model: ChainModel, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, a probability for each category (``p_<name>``) and the categories it has, as ``flags``."""
     rows = documents.select("doc_id", scored(F.col("text"), model).alias("p"))
     flags = F.array_compact(F.array(*(F.when(F.col("p")[i] >= threshold, F.lit(n))
@@ -187,6 +189,6 @@ def score_documents(documents: DataFrame, model: ChainModel, threshold: float =
                        flags.alias("flags"))
 
 
-def drop_toxic(documents: DataFrame, model: ChainModel, category: str = "toxic", threshold: float = 0.5) -> DataFrame:
+def drop_toxic(documents: DataFrame, model: ChainModel, category: str = "toxic", threshold: float = THRESHOLD) -> DataFrame:
     """``documents`` without those whose ``category`` is at least ``threshold`` likely."""
     return documents.where(scored(F.col("text"), model)[model.categories.index(category)] < threshold)
