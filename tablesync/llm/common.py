@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablesync.sinks.workspace import Workspace
 
 #: A table of at most this many narrow rows may be broadcast; a larger one is joined by shuffling.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 200_000
 
 
 def staged(df: DataFrame, workspace: Workspace, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.common import fresh_name, slices_by_size, small_or_shuffled, staged
@@ -103,14 +103,16 @@ def line_fingerprints(documents: DataFrame) -> DataFrame:
         select, "hash long, doc_id long, at int")
 
 
-def matched_runs(marks: DataFrame) -> DataFrame:
+def matched_runs(marks: DataFrame, workspace: Workspace) -> DataFrame:
     """``doc_id``, ``other``, ``shift`` and the words ``low`` to ``high`` whose lines occur ``shift`` words back in ``other``.
 
     ``other`` has the earliest place of a line, by doc_id and then by word. A
     very common line costs each task one row when its places are counted.
     """
     first = marks.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = marks.join(first.where("n > 1").drop("n"), "hash").where("struct(doc_id, at) > first")
+    # Stored, so that Spark can split the rows of a very common line when it joins them.
+    first = staged(first.where("n > 1").drop("n"), workspace, "first")
+    later = marks.join(small_or_shuffled(first), "hash").where("struct(doc_id, at) > first")
     return later.groupBy("doc_id", F.col("first.doc_id").alias("other"), (F.col("at") - F.col("first.at")).alias(
         "shift")).agg(F.min("at").alias("low"), (F.max("at") + LINE).alias("high"))
 
@@ -143,7 +145,7 @@ def repeated_spans(documents: DataFrame, workspace: Workspace, min_words: int =
     if min_words < MIN_WORDS:
         raise ValueError(f"runs under {MIN_WORDS} words can't be found for certain")
     marks = staged(line_fingerprints(documents), workspace, "fingerprints")
-    runs = staged(matched_runs(marks), workspace, "runs")
+    runs = staged(matched_runs(marks, workspace), workspace, "runs")
     wanted = staged(runs.select("doc_id").union(runs.select("other")).distinct(), workspace, "wanted")
     words = staged(_word_table(documents, wanted), workspace, "words")
     # Whatever lies further out than a window would have had a fingerprint of its own.
@@ -161,8 +163,14 @@ def repeated_spans(documents: DataFrame, workspace: Workspace, min_words: int =
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*found) if found else [[]] * 3, (pa.int64(), pa.int32(), pa.int32()))], names=["doc_id", "a", "b"])
 
-    return both.mapInArrow(compare, "doc_id long, a int, b int").groupBy("doc_id").agg(
-        F.collect_set(F.struct("a", "b")).alias("spans"))
+    # Spans that touch or overlap become one: a text that repeats itself has one for nearly every line.
+    found = both.mapInArrow(compare, "doc_id long, a int, b int").groupBy("doc_id", "a").agg(F.max("b").alias("b"))
+    in_order = Window.partitionBy("doc_id").orderBy("a")
+    reach = F.max("b").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begun = found.withColumn("new", F.when(F.col("a") <= reach, 0).otherwise(1))
+    merged = begun.withColumn("span", F.sum("new").over(in_order)).groupBy("doc_id", "span").agg(
+        F.min("a").alias("a"), F.max("b").alias("b"))
+    return merged.groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
