@@ -88,16 +88,18 @@ def sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 200) -> np.ndarray:
+def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 120) -> np.ndarray:
     """Logistic regression by accelerated gradient steps; the last weight is the bias. One class only: that class."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     w = ahead = np.zeros(x.shape[1], x.dtype)
     if not len(y) or y.min() == y.max():
         w[-1] = 8 if len(y) and y[0] else -8
         return w
-    rate = 4 * len(x) / np.linalg.norm(x.T @ x, 2)
+    rate = float(4 * len(x) / np.linalg.norm(x.T @ x, 2))
+    held = np.full(x.shape[1], penalty, x.dtype)  # no penalty on the bias
+    held[-1] = 0
     for step in range(steps):
-        new = ahead - rate * (x.T @ (sigmoid(x @ ahead) - y) / len(x) + penalty * np.append(ahead[:-1], 0))
+        new = ahead - rate * (x.T @ (sigmoid(x @ ahead) - y) / len(x) + held * ahead)
         w, ahead = new, new + step / (step + 3) * (new - w)
     return w
 
@@ -107,6 +109,8 @@ def fit_chain(x: np.ndarray, labels: np.ndarray, folds: int = FOLDS) -> list[np.
     weights, fold = [], np.arange(len(x)) % folds
     for y in labels.T:
         weights.append(fit_linear(x, y))
+        if len(weights) == labels.shape[1]:
+            break
         held_out = np.zeros(len(x), x.dtype)
         for k in range(folds):
             w = fit_linear(x[fold != k], y[fold != k])
