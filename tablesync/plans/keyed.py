@@ -60,6 +60,12 @@ class SyncPlan:
     changes_path: str | None = None
     note: dict = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        """The new table replaces the version that was compared, not one that another writer has added since."""
+        read = getattr(self.destination, "table_version", None)
+        if self.new_table is not None and read is not None:
+            self.new_table.table_version = read
+
     @property
     def has_changes(self) -> bool:
         return self.report.ok and (self.report.inserts + self.report.updates + self.report.deletes) > 0

@@ -96,23 +96,30 @@ class VersionedTable:
         if cur is None:
             if self.schema is None:
                 raise FileNotFoundError(f"table {self.root} has no version and no schema")
-            return self.spark.createDataFrame([], self.schema)
+            return self._marked(self.spark.createDataFrame([], self.schema), Version(0, ""))
         reader = self.spark.read.format(self.fmt)
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.load(cur.path)
+        return self._marked(reader.load(cur.path), cur)
+
+    def _marked(self, df: DataFrame, version: Version) -> DataFrame:
+        """``df`` remembering which version of which table it shows."""
+        df.table_version = (self.root, version)
+        return df
 
     # Writing ---------------------------------------------------------------
 
     def stage(self, df: DataFrame, base: Version | None = None, rows: int | None = None) -> StagedVersion:
         """Write ``df`` to a new data folder without making it visible.
 
-        ``base`` is the version ``df`` was derived from (default: the current one);
+        ``base`` is the version ``df`` was derived from (default: the one its sync
+        plan read from this table, else the current one);
         committing fails if the table has moved past it meanwhile. ``rows`` is
         the row count when the caller knows it; otherwise the written files are
         counted.
         """
-        base = base or self.current() or Version(0, "")
+        root, seen = getattr(df, "table_version", (None, None))
+        base = base or (seen if root == self.root else None) or self.current() or Version(0, "")
         path = f"{self.root}/data/v{base.number + 1:09d}-{uuid.uuid4().hex[:12]}"
         df.write.format(self.fmt).mode("errorifexists").save(path)
         if rows is None:

@@ -106,3 +106,16 @@ def test_catalog_table_switches_location_and_reads_stored_keys(spark, tmp_path):
         assert not again.published
     finally:
         spark.sql("DROP TABLE IF EXISTS sync_people")
+
+
+def test_plan_does_not_overwrite_a_later_commit(spark, tmp_path):
+    """Another writer commits between planning and publishing: the publish fails and that writer's rows stay."""
+    schema = "k long, v string"
+    root = str(tmp_path / "shared")
+    table, other = VersionedTable(spark, root), VersionedTable(spark, root)
+    table.publish(spark.createDataFrame([(1, "a")], schema))
+    plan = plan_keyed(spark.createDataFrame([(1, "b")], schema), table.read(), ["k"], Workspace(spark, str(tmp_path / "w")))
+    other.publish(spark.createDataFrame([(1, "a"), (2, "theirs")], schema))
+    result = plan.publish(table)
+    assert result.report.reason == "apply_failed" and not result.published
+    assert {tuple(r) for r in table.read().collect()} == {(1, "a"), (2, "theirs")}
