@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def fresh_name(df: DataFrame, stem: str) -> str:
 
 def slices_by_size(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive slices of ``texts`` with their first index, each of about ``max_bytes`` or one longer text."""
-    sizes = pa.compute.binary_length(texts).fill_null(0).to_pylist()
+    sizes = pc.binary_length(texts).fill_null(0).to_pylist()
     start = held = 0
     for i, size in enumerate(sizes):
         if held and held + size > max_bytes:

@@ -12,6 +12,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -206,3 +207,15 @@ def test_turns_of_long_and_unnamed_conversations(spark, workspace, monkeypatch):
     assert [found[2, 0, 0]["role"], found[2, 0, 1]["role"], found[3, 0, 0]["role"]] == ["user", "assistant", "system"]
     assert found[2, 0, 0]["rendered"] == "<|user|>\nhi there?\n<|end|>"
     assert transcripts.canonical_turns(chats.limit(0), workspace).count() == 0
+
+
+def test_word_count_bound_is_never_below_the_common_subsequence():
+    rng = np.random.default_rng(5)
+    texts = [[b"w%d" % n for n in rng.integers(0, 400, size)] for size in (0, 1, 30, 90)]
+    items = [[b"w%d" % n for n in rng.integers(0, 300, size)] for size in (1, 20, 40)]
+    lexicon = contamination.Lexicon(items)
+    for item in items:
+        held = np.bincount(lexicon.ids(item) % contamination.GROUPS, minlength=contamination.GROUPS)
+        ids, edge = lexicon.ids([w for t in texts for w in t]), np.cumsum([0, *map(len, texts)])
+        bound = contamination.shared_at_most(ids, edge[:-1], edge[1:], np.array([held] * len(texts)))
+        assert all(b >= contamination.common_words(item, t) for b, t in zip(bound, texts))
