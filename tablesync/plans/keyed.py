@@ -244,7 +244,7 @@ def sync_table(src: DataFrame, table_name: str, workspace: Workspace, keys: list
 
     spark = src.sparkSession
     keys = keys or table_keys(spark, table_name)
-    target = CatalogTable(spark, table_name, f"{workspace.root}/catalog")
+    target = CatalogTable(spark, table_name)
     return plan_keyed(src, target.read(), keys, workspace, **options).publish(target)
 
 

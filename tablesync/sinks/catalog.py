@@ -2,9 +2,11 @@
 
 A catalog table over Parquet cannot be updated in place, and overwriting it
 while reading it destroys the data. :class:`CatalogTable` writes each new
-version to a fresh folder and then points the table at it with
+version to a fresh folder beside the table's own and then points the table at it with
 ``ALTER TABLE … SET LOCATION``, which switches readers in one catalog update.
-The old folder is kept, so a group publish can switch back.
+The old folder is kept, so a group publish can switch back. A partitioned table
+is refused: its partitions have locations of their own, which the switch leaves
+as they are.
 
 Keys may be stored with the table as the property ``sync.keys`` (a
 comma-separated list), so callers need not repeat them.
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 from tablesync.sinks.tables import StagedVersion, Version
 
 KEYS_PROPERTY = "sync.keys"
+#: Ending of the folder, beside a table's first location, that holds its later versions.
+VERSIONS = "__versions"
 
 
 def _ident(name: str) -> str:
@@ -39,10 +43,9 @@ def table_keys(spark: SparkSession, name: str) -> list[str] | None:
 class CatalogTable:
     """A catalog table that publishes by switching its location."""
 
-    def __init__(self, spark: SparkSession, name: str, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, name: str, fmt: str = "parquet"):
         self.spark = spark
         self.name = name
-        self.root = root.rstrip("/")
         self.fmt = fmt
 
     def location(self) -> str:
@@ -61,8 +64,15 @@ class CatalogTable:
         return self.spark.table(self.name)
 
     def stage(self, df: DataFrame, base: Version | None = None, rows: int | None = None) -> StagedVersion:
+        if any(c.isPartition for c in self.spark.catalog.listColumns(self.name)):
+            raise ValueError(f"table {self.name} is partitioned; switching its location would not change its rows")
         base = base or self.current()
-        path = f"{self.root}/{self.name.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
+        home = base.path.rstrip("/")
+        if not home.rsplit("/", 1)[0].endswith(VERSIONS):
+            home = f"{home}{VERSIONS}/"
+        else:
+            home = home.rsplit("/", 1)[0] + "/"
+        path = f"{home}{uuid.uuid4().hex}"
         df.write.format(self.fmt).mode("errorifexists").save(path)
         if rows is None:
             rows = self.spark.read.format(self.fmt).load(path).count()
@@ -80,7 +90,9 @@ class CatalogTable:
         self._point_to(staged.path)
         return Version(0, staged.path, staged.rows, kind, note)
 
-    def revert(self, to: Version, *, group_id: str | None = None) -> Version:
+    def revert(self, to: Version, *, undo: Version, group_id: str | None = None) -> Version:
+        if self.location().rstrip("/") != undo.path.rstrip("/"):
+            raise RuntimeError(f"table {self.name} moved since {undo.path} was published")
         self._point_to(to.path)
         return Version(0, to.path, to.rows, "revert")
 

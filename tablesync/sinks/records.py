@@ -1,0 +1,65 @@
+"""Small files that are created whole and once, on any storage Spark can reach."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _open(spark: SparkSession, path: str):
+    """The Hadoop path and the file system that holds it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at, at.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the file ``path`` holding ``text``, or return False if it exists.
+
+    Of several writers exactly one succeeds, and no reader sees half a file:
+    the text goes to a hidden file first, which then takes the name. This needs
+    storage whose rename refuses an existing target, as HDFS does; on a local
+    disk a hard link does the same.
+    """
+    target, fs = _open(spark, path)
+    fs.mkdirs(target.getParent())
+    hidden = f".{uuid.uuid4().hex}"
+    if fs.getUri().getScheme() == "file":
+        name = target.toUri().getPath()
+        draft = os.path.join(os.path.dirname(name), hidden)
+        with open(draft, "x", encoding="utf-8") as out:
+            out.write(text)
+        try:
+            os.link(draft, name)
+        except FileExistsError:
+            return False
+        finally:
+            os.unlink(draft)
+        return True
+    draft = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), hidden)
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+    if not fs.exists(target) and fs.rename(draft, target):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in ``folder``; none if it doesn't exist."""
+    at, fs = _open(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(at) if s.isFile()] if fs.exists(at) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    at, fs = _open(spark, path)
+    stream = fs.open(at)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -5,13 +5,14 @@ while reading it destroys the data. A :class:`VersionedTable` therefore keeps
 each version in its own folder and a commit log beside them:
 
 ``<root>/data/<version folder>/``   the rows of one version, never modified;
-``<root>/_commits/version=N/``      one small JSON record naming version N's folder.
+``<root>/_commits/N.json``          one small record naming version N's folder.
 
 A writer first writes the data folder (invisible to readers), then commits by
 writing record N+1. Readers take the highest committed record, so they see the
 whole old table or the whole new one. A stop at any point leaves at most an
 uncommitted folder, which no reader looks at; a rerun writes a fresh folder.
-A second writer racing for the same N fails, because the record path exists.
+Of several writers racing for the same N one succeeds: the record is created
+whole and only if it doesn't exist.
 
 A table may start from an existing path (``initial``): until the first commit
 it reads as that path, which is never written to.
@@ -20,6 +21,7 @@ it reads as that path, which is never written to.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -28,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from tablesync.sinks.records import create_once, file_names, read_text
+
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("rows", T.LongType()),
@@ -75,7 +79,7 @@ class VersionedTable:
     def history(self) -> list[Version]:
         """Committed versions, oldest first (a handful of small records)."""
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
+            log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*.json")
             rows = log.select("version", "path", "rows", "kind", "note").orderBy("version").collect()
         except AnalysisException:
             return []
@@ -83,9 +87,11 @@ class VersionedTable:
 
     def current(self) -> Version | None:
         """The version readers see: the last commit, else the initial path."""
-        hist = self.history()
-        if hist:
-            return hist[-1]
+        numbers = [int(stem) for name in file_names(self.spark, f"{self.root}/_commits")
+                   if (stem := name.removesuffix(".json")) != name and stem.isdecimal()]
+        if numbers:
+            r = json.loads(read_text(self.spark, self._record_path(max(numbers))))
+            return Version(r["version"], r["path"], r["rows"], r["kind"], r["note"])
         if self.initial is not None:
             return Version(0, self.initial)
         return None
@@ -93,10 +99,10 @@ class VersionedTable:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version`` (default: the current one), with the declared schema if any."""
         cur = version if version is not None else self.current()
-        if cur is None:
+        if cur is None or not cur.path:
             if self.schema is None:
-                raise FileNotFoundError(f"table {self.root} has no version and no schema")
-            return self._marked(self.spark.createDataFrame([], self.schema), Version(0, ""))
+                raise FileNotFoundError(f"table {self.root} has no rows yet and no schema")
+            return self._marked(self.spark.createDataFrame([], self.schema), cur or Version(0, ""))
         reader = self.spark.read.format(self.fmt)
         if self.schema is not None:
             reader = reader.schema(self.schema)
@@ -139,17 +145,23 @@ class VersionedTable:
             raise RuntimeError(f"table {self.root} moved from version {staged.base.number} to {cur.number}")
         return self._record(cur.number + 1, staged.path, staged.rows, kind, group_id, note)
 
-    def revert(self, to: Version, *, group_id: str | None = None) -> Version:
-        """Commit a record that points back at an earlier version's folder."""
-        cur = self.current() or Version(0, "")
-        return self._record(cur.number + 1, to.path, to.rows, "revert", group_id, None)
+    def revert(self, to: Version, *, undo: Version, group_id: str | None = None) -> Version:
+        """Take back the commit ``undo`` by one that points at the earlier version ``to``.
+
+        A version without a path stands for a table before its first load.
+        Fails if another writer has committed on top of ``undo``.
+        """
+        return self._record(undo.number + 1, to.path, to.rows, "revert", group_id, to.note)
+
+    def _record_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:09d}.json"
 
     def _record(self, number: int, path: str, rows: int | None, kind: str, group_id: str | None,
                 note: str | None) -> Version:
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rec = self.spark.createDataFrame([(path, rows, kind, group_id, now, note)],
-                                         T.StructType(_COMMIT_SCHEMA.fields[:-1]))
-        rec.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/version={number}")
+        record = {"version": number, "path": path, "rows": rows, "kind": kind, "group_id": group_id,
+                  "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(), "note": note}
+        if not create_once(self.spark, self._record_path(number), json.dumps(record)):
+            raise RuntimeError(f"another writer committed version {number} of table {self.root}")
         return Version(number, path, rows, kind, note)
 
     def publish(self, df: DataFrame, *, note: str | None = None) -> Version:
@@ -171,15 +183,13 @@ def publish_group(items: list[tuple[VersionedTable, DataFrame]], *, group_id: st
     except Exception:
         return False
     staged = [(t, v) for (t, _), v in zip(items, versions)]
-    switched: list[tuple[VersionedTable, Version]] = []
+    switched: list[tuple[VersionedTable, Version, Version]] = []
     try:
         for t, s in staged:
-            t.commit(s, group_id=gid)
-            switched.append((t, s.base))
+            switched.append((t, s.base, t.commit(s, group_id=gid)))
     except Exception:
-        for t, base in reversed(switched):
-            if base.path:
-                t.revert(base, group_id=gid)
+        for t, base, done in reversed(switched):
+            t.revert(base, undo=done, group_id=gid)
         return False
     return True
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import types as T
 
 from tablesync import Workspace, plan_keyed
 from tablesync.plans.batch import SyncSpec, sync_many
 from tablesync.plans.keyed import sync_table
+from tablesync.sinks.catalog import CatalogTable
 from tablesync.sinks.tables import VersionedTable, publish_group
 
 KV = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
@@ -102,6 +106,7 @@ def test_catalog_table_switches_location_and_reads_stored_keys(spark, tmp_path):
         assert (result.report.inserts, result.report.deletes, result.published) == (1, 1, True)
         assert rows(spark.table("sync_people")) == [(1, "a"), (3, "c")]
         assert rows(spark.read.parquet(first)) == [(1, "a"), (2, "b")]
+        assert CatalogTable(spark, "sync_people").location().split(":", 1)[1].startswith(f"{first}__versions/")
         again = sync_table(spark.createDataFrame([(1, "a"), (3, "c")], KV), "sync_people", ws)
         assert not again.published
     finally:
@@ -119,3 +124,55 @@ def test_plan_does_not_overwrite_a_later_commit(spark, tmp_path):
     result = plan.publish(table)
     assert result.report.reason == "apply_failed" and not result.published
     assert {tuple(r) for r in table.read().collect()} == {(1, "a"), (2, "theirs")}
+
+
+def test_of_simultaneous_commits_one_succeeds(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "t"), schema=KV)
+    staged = [t.stage(spark.createDataFrame([(i, "x")], KV)) for i in range(6)]
+    start = threading.Barrier(len(staged))
+
+    def attempt(s):
+        start.wait()
+        try:
+            return t.commit(s).path
+        except RuntimeError:
+            return None
+
+    with ThreadPoolExecutor(len(staged)) as pool:
+        won = [p for p in pool.map(attempt, staged) if p]
+    assert len(won) == 1 and t.current().path == won[0] and len(t.history()) == 1
+
+
+def test_leftovers_of_a_stopped_commit_do_not_block_the_next(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "t"), schema=KV)
+    t.publish(spark.createDataFrame([(1, "a")], KV))
+    (tmp_path / "t" / "_commits" / "000000002").mkdir()
+    (tmp_path / "t" / "_commits" / ".half").write_text('{"version": 2, "pa')
+    assert t.publish(spark.createDataFrame([(2, "b")], KV)).number == 2
+    assert rows(t.read()) == [(2, "b")] and [v.number for v in t.history()] == [1, 2]
+
+
+def test_failed_group_leaves_a_first_load_table_empty(spark, tmp_path, monkeypatch):
+    a = VersionedTable(spark, str(tmp_path / "a"), schema=KV)
+    b = VersionedTable(spark, str(tmp_path / "b"), schema=KV)
+
+    def refuse(*_, **__):
+        raise RuntimeError("storage is full")
+
+    monkeypatch.setattr(b, "commit", refuse)
+    new = spark.createDataFrame([(1, "a")], KV)
+    assert not publish_group([(a, new), (b, new)])
+    assert rows(a.read()) == [] and rows(b.read()) == []
+    a.publish(new)
+    assert rows(a.read()) == [(1, "a")]
+
+
+def test_partitioned_catalog_table_is_refused(spark, tmp_path):
+    spark.sql(f"CREATE TABLE sync_parts (k INT, v STRING) USING parquet PARTITIONED BY (v) LOCATION '{tmp_path}/parts'")
+    try:
+        spark.sql("INSERT INTO sync_parts VALUES (1, 'a')")
+        result = sync_table(spark.createDataFrame([(2, "b")], KV), "sync_parts", Workspace(spark, str(tmp_path / "ws")), ["k"])
+        assert result.report.reason == "apply_failed" and "partitioned" in result.report.msg
+        assert rows(spark.table("sync_parts")) == [(1, "a")]
+    finally:
+        spark.sql("DROP TABLE IF EXISTS sync_parts")
