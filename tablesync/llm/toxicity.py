@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -38,11 +38,10 @@ FOLDS = 3
 THRESHOLD = 0.3
 STEMS = range(4, 9)
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-#: Words whose features a task remembers.
-REMEMBERED = 300_000
+#: Words whose features a task remembers, of those that may have any.
+REMEMBERED = 20_000
 
 
-@lru_cache(maxsize=REMEMBERED)
 def word_features(word: str) -> list[str]:
     core = word.strip(PUNCTUATION)
     found = [core, *(core[:n] + "-" for n in STEMS if n < len(core))] if core else []
@@ -62,10 +61,17 @@ class ChainModel:
     features: dict[str, int]
     weights: list[np.ndarray]
 
+    @cached_property
+    def beginnings(self) -> set[str]:
+        """The first letters of all features. A word that begins otherwise has none but its punctuation."""
+        return {x[:STEMS[0]] for x in self.features}
+
     def counts(self, text: str | None, known: dict[str, list[int]]) -> dict[int, float]:
         """The text's features, each with the root of its count. ``known`` remembers words between texts."""
         total: dict[int, int] = {}
         for word, n in _words(text).items():
+            if word.strip(PUNCTUATION)[:STEMS[0]] not in self.beginnings and word[-2:].strip(PUNCTUATION):
+                continue
             hits = known.get(word)
             if hits is None:
                 if len(known) >= REMEMBERED:
