@@ -76,16 +76,22 @@ def any_null(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, [c.isNull() for c in cols])
 
 
-def null_mask(cols: list[Column]) -> Column:
-    """A bigint with one bit per column that is NULL.
+def null_marks(col: Column, dtype: T.DataType) -> list[Column]:
+    """Columns that say where ``col`` (in :func:`comparable` form) is NULL, inside arrays and structs too.
 
-    Hashing skips NULL fields, so ``(NULL, 'a')`` and ``('a', NULL)`` hash alike.
-    Adding this mask to what is hashed tells them apart.
+    Hashing skips NULLs, so ``(NULL, 'a')`` and ``('a', NULL)`` hash alike.
+    Hashing these marks as well tells them apart.
     """
-    if not cols:
-        return F.lit(0).cast("bigint")
-    bits = [F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint") for i, c in enumerate(cols)]
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+    if isinstance(dtype, T.MapType):
+        entry = T.StructType([T.StructField("key", dtype.keyType), T.StructField("value", dtype.valueType)])
+        dtype = T.ArrayType(entry)
+    marks = [col.isNull()]
+    if isinstance(dtype, T.StructType):
+        for f in dtype.fields:
+            marks += null_marks(col.getField(f.name), f.dataType)
+    elif isinstance(dtype, T.ArrayType):
+        marks.append(F.transform(col, lambda x: F.struct(*null_marks(x, dtype.elementType))))
+    return marks
 
 
 def fold_case_rtrim(col: Column) -> Column:

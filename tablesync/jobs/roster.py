@@ -21,12 +21,12 @@ from tablesync.operators.apply import apply_deletes, apply_inserts, apply_update
 from tablesync.operators.approx import approx_change_counts, approx_distinct_by, sample_rows
 from tablesync.operators.checks import guard_deletes, guard_nonempty, key_violations
 from tablesync.operators.cosmetic import cosmetic_updates
-from tablesync.operators.diff import (BAD, DELETE, INSERT, N_ROWS, NEW, OLD, OP, UPDATE, changed_columns,
-                                      classify_changes, compare_keyed, rows_not_in, tagged_diff)
+from tablesync.operators.diff import (BAD, DELETE, INSERT, N_ROWS, NEW, OLD, OP, UPDATE, change_set, changed_columns,
+                                      classify_changes, compare_keyed, deleted_keys, rows_not_in, tagged_diff)
 from tablesync.operators.schema import align, alignment_report
-from tablesync.plans.keyed import keys_verified, plan_keyed
+from tablesync.plans.keyed import bad_key_rows, keys_verified, plan_keyed
 from tablesync.sinks.reports import write_report
-from tablesync.sinks.tables import VersionedTable
+from tablesync.sinks.tables import VersionedTable, stage_frame, write_changes
 from tablesync.sinks.workspace import Workspace
 
 HEAD_OFFICE = "ORG-HQ"
@@ -116,40 +116,38 @@ def roster_scoped_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged change set (op, key, new values), leaving roster_dst untouched."""
-    _, _, plan, _ = _run(spark, data_dir, publish=False, on_bad_key="skip")
-    return plan.changes.where(F.col("op") != "skip")
+    return _staged_changes(spark, data_dir)[1]
 
 
-def _apply_stage(spark, data_dir):
-    ws = Workspace(spark)
-    src, dst = _inputs(spark, data_dir)
-    plan = plan_keyed(src, dst, ROSTER_KEY, ws, on_bad_key="skip")
-    plan.report.raise_for_status()
-    return dst, plan
+def _staged_changes(spark, data_dir):
+    """roster_dst, the stored change set and the compared columns. An empty extract isn't refused here, as in a sync."""
+    src, dst, a = _compared(spark, data_dir)
+    return dst, write_changes(change_set(compare_keyed(src, dst, a), a), Workspace(spark).path("changes")), a.payload
 
 
 def roster_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """roster_dst without the rows whose key left the source."""
-    dst, plan = _apply_stage(spark, data_dir)
-    return apply_deletes(dst, plan.changes, ROSTER_KEY)
+    src, dst, a = _compared(spark, data_dir)
+    return apply_deletes(dst, deleted_keys(src, dst, a).withColumn("op", F.lit(DELETE)), ROSTER_KEY)
 
 
 def roster_apply_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """roster_dst plus one row per new good source key."""
-    dst, plan = _apply_stage(spark, data_dir)
-    return apply_inserts(dst, plan.changes, ROSTER_KEY, plan.alignment.payload)
+    dst, changes, payload = _staged_changes(spark, data_dir)
+    return apply_inserts(dst, changes, ROSTER_KEY, payload)
 
 
 def roster_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """roster_dst with changed rows overwritten from the source."""
-    dst, plan = _apply_stage(spark, data_dir)
-    return apply_updates(dst, plan.changes, ROSTER_KEY, plan.alignment.payload)
+    dst, changes, payload = _staged_changes(spark, data_dir)
+    return apply_updates(dst, changes, ROSTER_KEY, payload)
 
 
 def roster_bad_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored extract row of a key the sync skips, with reason 'null_key' or 'conflict'."""
-    _, _, plan, _ = _run(spark, data_dir, publish=False, on_bad_key="skip", quarantine=True)
-    return plan.quarantine
+    src, _, a = _compared(spark, data_dir)
+    bad = key_violations(src, ROSTER_KEY, a.payload).where(F.col("reason") != "repeat")
+    return stage_frame(bad_key_rows(src, bad, ROSTER_KEY), Workspace(spark).path("quarantine"))
 
 
 # Checks and guards -------------------------------------------------------------
@@ -185,8 +183,7 @@ def roster_guard_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_guard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delete guard with a limit of 1,000 planned deletes."""
     src, dst = _inputs(spark, data_dir)
-    cmp = compare_keyed(src, dst, _alignment(src, dst))
-    deletes = cmp.where(F.col(OP) == DELETE).count()
+    deletes = deleted_keys(src, dst, _alignment(src, dst)).count()
     return guard_deletes(deletes, GUARD_MAX_DELETES).to_df(spark)
 
 
@@ -299,9 +296,10 @@ def roster_manager_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     before reports that walk the reporting line break.
     """
     synced = roster_sync(spark, data_dir)
-    people = synced.select(F.col("person_no").alias("manager_no")).distinct()
-    return (synced.where(F.col("manager_no").isNotNull()).select(*ROSTER_KEY, "manager_no")
-                  .join(people, on="manager_no", how="left_anti").select(*ROSTER_KEY, "manager_no"))
+    # Missing managers are few, so a manager of very many people costs the last join no shuffle.
+    missing = rows_not_in(synced.select("manager_no"), synced.select(F.col("person_no").alias("manager_no")), ["manager_no"])
+    return synced.select(*ROSTER_KEY, "manager_no").join(
+        missing.where(F.col("manager_no").isNotNull()), on="manager_no", how="left_semi").select(*ROSTER_KEY, "manager_no")
 
 
 # Estimates and samples -----------------------------------------------------------

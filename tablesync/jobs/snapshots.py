@@ -68,7 +68,7 @@ def validity_history(changes: DataFrame, step_times: DataFrame, keys: list[str],
     change (an update or a delete) closes it. Each key has at most one change
     per step, so the window per key stays small.
     """
-    timed = changes.join(step_times, on=step, how="inner")
+    timed = changes.join(F.broadcast(step_times), on=step, how="inner")  # one row per step
     w = Window.partitionBy(*keys).orderBy(step)
     closed = timed.withColumn("valid_to", F.lead(time_col).over(w))
     return closed.where(F.col("op").isin("insert", "update")).select(
@@ -95,7 +95,7 @@ def snapshot_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame
     follows = sizes.select(STEP, F.lead(STEP).over(order).alias("next_snap"),
                            F.col("distinct_keys").alias("prev_keys"))
     keys = snapshots.where(key_ok).select(STEP, "org_code", "person_no").distinct()
-    carried = keys.join(follows.select(STEP, "next_snap"), on=STEP).where(F.col("next_snap").isNotNull())
+    carried = keys.join(F.broadcast(follows.select(STEP, "next_snap")), on=STEP).where(F.col("next_snap").isNotNull())
     missing = (carried.join(keys.withColumnRenamed(STEP, "next_snap"), on=["next_snap", "org_code", "person_no"],
                             how="left_anti")
                .groupBy("next_snap").agg(F.count(F.lit(1)).alias("missing")))
@@ -113,7 +113,7 @@ def snapshot_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def snapshot_stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replay driven by Structured Streaming over the snapshot files; returns the final destination."""
+    """The replay fed by Structured Streaming over the snapshot files; returns the final destination."""
     ws = Workspace(spark)
     target = replay_target(spark, ws)
     stream_replay(spark, f"{data_dir.rstrip('/')}/roster_snapshots*.parquet", SCHEMAS["roster_snapshots"], STEP,

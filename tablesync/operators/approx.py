@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.compare import any_null, comparable, null_mask, quote
+from tablesync.functions.compare import any_null, comparable, null_marks, quote
 from tablesync.operators.schema import Alignment, project_source
 
 
@@ -18,7 +18,8 @@ def payload_hash(df: DataFrame, cols: list[str]):
     """A 64-bit hash of ``cols`` that also tells apart where NULLs are."""
     types = {f.name: f.dataType for f in df.schema.fields}
     parts = [comparable(F.col(quote(c)), types[c], c) for c in cols]
-    return F.xxhash64(*parts, null_mask([F.col(quote(c)) for c in cols]))
+    marks = [m for part, c in zip(parts, cols) for m in null_marks(part, types[c])]
+    return F.xxhash64(*parts, *marks)
 
 
 def approx_change_counts(src: DataFrame, dst: DataFrame, alignment: Alignment) -> DataFrame:

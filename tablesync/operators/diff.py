@@ -160,6 +160,13 @@ def compare_keyed(src: DataFrame, dst: DataFrame, alignment: Alignment, *,
     return j.select(*cols)
 
 
+def deleted_keys(src: DataFrame, dst: DataFrame, alignment: Alignment) -> DataFrame:
+    """Destination keys on no source row, found from the key columns alone; keys with a NULL part never count."""
+    keys = alignment.keys
+    gone = rows_not_in(dst, project_source(src, alignment), keys)
+    return gone.where(~any_null([_c(k) for k in keys]))
+
+
 def change_set(cmp: DataFrame, alignment: Alignment, op_col: str = "op",
                include_skipped: bool = False) -> DataFrame:
     """The change set of a keyed comparison: one row per changed key.

@@ -23,7 +23,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions import messages as M
@@ -233,18 +233,25 @@ def sync_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace
 
 
 
-def sync_table(src: DataFrame, table_name: str, workspace: Workspace, keys: list[str] | None = None,
-               **options) -> SyncResult:
-    """Keyed sync into a catalog table, switching its location on publish.
+def sync_table(src: DataFrame | str, table_name: str, workspace: Workspace, keys: list[str] | None = None, *,
+               id_column: str | None = None, spark: SparkSession | None = None, **options) -> SyncResult:
+    """Sync into a catalog table, switching its location on publish; ``src`` may be a table's name as well.
 
-    ``keys`` default to the table property ``sync.keys``; with neither, the run
-    is refused with ``no_key``.
+    With ``keys`` rows match by key, with ``id_column`` by content. Without
+    either the table's own properties ``sync.keys`` and ``sync.id`` say which;
+    if it has neither, the run is refused with ``no_key``.
     """
-    from tablesync.sinks.catalog import CatalogTable, table_keys
+    from tablesync.plans.keyless import plan_keyless
+    from tablesync.sinks.catalog import CatalogTable, table_id, table_keys
 
-    spark = src.sparkSession
-    keys = keys or table_keys(spark, table_name)
+    spark = spark or (SparkSession.active() if isinstance(src, str) else src.sparkSession)
+    src = spark.table(src) if isinstance(src, str) else src
     target = CatalogTable(spark, table_name)
+    if not keys and not id_column:
+        keys = table_keys(spark, table_name)
+        id_column = None if keys else table_id(spark, table_name)
+    if id_column and not keys:
+        return plan_keyless(src, target.read(), id_column, workspace, **options).publish(target)
     return plan_keyed(src, target.read(), keys, workspace, **options).publish(target)
 
 

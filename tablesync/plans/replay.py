@@ -8,15 +8,16 @@ compares against the unchanged destination.
 
 Every accepted step that changes something is published as one new version of
 the destination. Its commit record carries the step number, the counts and the
-staged change set's location, so the table's own history says which steps are
-done. A restart skips those steps and resumes after the last published one;
-steps that were refused or changed nothing are simply evaluated again, which
-gives the same outcome because nothing was written for them.
+staged change set's location, and the reports of the refused or unchanged steps
+since the version before. So the table's own history says how every step up to
+the last published one ended. A restart resumes after that one; later steps are
+evaluated again against the same destination, which gives the same outcome.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.plans.keyed import keys_verified, plan_keyed
+from tablesync.sinks.records import file_names
 from tablesync.sinks.tables import VersionedTable
 from tablesync.sinks.workspace import Workspace
 
@@ -37,6 +39,9 @@ STEP_REPORT_SCHEMA = T.StructType([
     T.StructField("rows_after", T.LongType()),
 ])
 
+#: Code and reason of a step that came too late.
+LATE_STEP = -2, "late_step"
+
 
 @dataclass
 class StepReport:
@@ -59,21 +64,24 @@ _STEP_FIELDS = set(StepReport.__dataclass_fields__)
 
 
 def published_steps(target: VersionedTable) -> dict[int, StepReport]:
-    """Steps already published to ``target``, read from its commit records."""
+    """Steps up to the last one published to ``target``, refused ones included, read from its commit records."""
     done: dict[int, StepReport] = {}
     for v in target.history():
         if not v.note:
             continue
         info = json.loads(v.note)
-        if "step" in info:
-            done[int(info["step"])] = StepReport(**{k: info[k] for k in _STEP_FIELDS if k in info})
+        for step in [*info.get("earlier", []), info] if "step" in info else []:
+            done[int(step["step"])] = StepReport(**{k: step[k] for k in _STEP_FIELDS if k in step})
     return done
 
 
 def replay_step(snapshot: DataFrame, step: int, keys: list[str], target: VersionedTable, workspace: Workspace, *,
-                max_delete_share: float | None = 0.2, on_bad_key: str = "skip") -> StepReport:
+                max_delete_share: float | None = 0.2, on_bad_key: str = "skip",
+                earlier: Sequence[StepReport] = ()) -> StepReport:
     """Sync ``target`` from one complete snapshot and publish the step if it is accepted.
 
+    ``earlier`` steps, which published nothing, are noted in the commit record.
+
     The current version is looked up once: its commit record gives the row
     count for the delete guard and says whether its key is already verified.
     """
@@ -94,7 +102,8 @@ def replay_step(snapshot: DataFrame, step: int, keys: list[str], target: Version
         rows_after = int(rows_before) + rep.inserts - rep.deletes
         staged = target.stage(plan.new_table, base=cur, rows=rows_after)
         info.rows_after = staged.rows
-        target.commit(staged, note=json.dumps({**asdict(info), "keys": list(keys)}))
+        target.commit(staged, note=json.dumps({
+            **asdict(info), "keys": list(keys), "earlier": [asdict(r) for r in earlier]}))
     return info
 
 
@@ -104,23 +113,36 @@ def replay_snapshots(snapshots: DataFrame, step_col: str, keys: list[str], colum
     """Apply every snapshot of ``snapshots`` in ``step_col`` order; one report per step.
 
     Only the step numbers reach the Spark driver; each step's rows are selected
-    with a filter that Spark pushes into the scan. With ``reports_path`` each
-    evaluated step appends its report row there.
+    with a filter that Spark pushes into the scan. With ``reports_path`` the
+    report rows that aren't there yet are appended, so that a restart leaves one
+    row per step. A step that arrives after a later one was published is refused
+    as ``late_step``: it would take the destination back in time.
     """
     steps = [int(r[0]) for r in snapshots.select(step_col).where(F.col(step_col).isNotNull())
              .distinct().orderBy(step_col).collect()]
     done = published_steps(target)
-    reports = []
+    last = max(done, default=None)
+    reports, unpublished = [], []
     for k in steps:
         if k in done:
             reports.append(done[k])
             continue
+        if last is not None and k < last:
+            reports.append(StepReport(k, *LATE_STEP, 0, 0, 0, target.current().rows))
+            continue
         snap = snapshots.where(F.col(step_col) == k).select(*keys, *columns)
         report = replay_step(snap, k, keys, target, workspace, max_delete_share=max_delete_share,
-                             on_bad_key=on_bad_key)
-        if reports_path is not None:
-            step_reports_df(snapshots.sparkSession, [report], step_col).write.mode("append").parquet(reports_path)
+                             on_bad_key=on_bad_key, earlier=unpublished)
+        published = report.rc == 0 and report.inserts + report.updates + report.deletes > 0
+        unpublished = [] if published else [*unpublished, report]
         reports.append(report)
+    if reports_path is not None:
+        spark = snapshots.sparkSession
+        known = {r[0] for r in spark.read.parquet(reports_path).select(step_col).collect()} if file_names(
+            spark, reports_path) else set()
+        new = [r for r in reports if r.step not in known]
+        if new:
+            step_reports_df(spark, new, step_col).coalesce(1).write.mode("append").parquet(reports_path)
     return reports
 
 

@@ -9,7 +9,8 @@ is refused: its partitions have locations of their own, which the switch leaves
 as they are.
 
 Keys may be stored with the table as the property ``sync.keys`` (a
-comma-separated list), so callers need not repeat them.
+comma-separated list), and the id column of a keyless table as ``sync.id``, so
+callers need not repeat them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tablesync.sinks.tables import StagedVersion, Version
 
-KEYS_PROPERTY = "sync.keys"
+KEYS_PROPERTY, ID_PROPERTY = "sync.keys", "sync.id"
 #: Ending of the folder, beside a table's first location, that holds its later versions.
 VERSIONS = "__versions"
 
@@ -30,14 +31,19 @@ def _ident(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
+def _property(spark: SparkSession, name: str, key: str) -> str:
+    found = spark.sql(f"SHOW TBLPROPERTIES {_ident(name)}").where(F.col("key") == key).select("value").collect()
+    return (found[0][0] or "").strip() if found else ""
+
+
 def table_keys(spark: SparkSession, name: str) -> list[str] | None:
     """The key columns stored in the table property ``sync.keys``, if any."""
-    props = spark.sql(f"SHOW TBLPROPERTIES {_ident(name)}")
-    found = props.where(F.col("key") == KEYS_PROPERTY).select("value").collect()
-    if not found or found[0][0] is None or "does not have property" in found[0][0]:
-        return None
-    keys = [k.strip() for k in found[0][0].split(",") if k.strip()]
-    return keys or None
+    return [k.strip() for k in _property(spark, name, KEYS_PROPERTY).split(",") if k.strip()] or None
+
+
+def table_id(spark: SparkSession, name: str) -> str | None:
+    """The id column stored in the table property ``sync.id``, if any."""
+    return _property(spark, name, ID_PROPERTY) or None
 
 
 class CatalogTable:

@@ -1,25 +1,25 @@
-"""Snapshot replay driven by Structured Streaming.
+"""Snapshot replay fed by Structured Streaming.
 
-Snapshot files land in a folder; a file stream picks them up and each
-micro-batch is handed to :func:`foreachBatch`, which applies the snapshots it
-holds in step order, each as one guarded sync (see
-:mod:`tablesync.plans.replay`). A producer must deliver a snapshot whole, as
-one committed file or folder, so a micro-batch never holds part of a snapshot.
+Snapshot files land in a folder, in any grouping: a file may hold several
+snapshots, and a snapshot may be spread over files that land apart. A file
+stream copies new rows to the workspace, split by snapshot and each exactly
+once. Snapshots that are complete are then applied in step order, each as one
+guarded sync (see :mod:`tablesync.plans.replay`).
 
-Restarts are safe twice over: the stream's checkpoint records which files
-were consumed, and the destination's commit records say which steps were
-published. A step at or below the last published step is never applied again,
-and steps are never skipped because each batch applies its snapshots in order.
-A report row per step is appended to ``<workspace>/step-reports``.
+Restarts are safe twice over: the stream's checkpoint records which files were
+copied, and the destination's commit records say which steps were published.
+One report row per step is kept in ``<workspace>/step-reports``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.plans.replay import published_steps, replay_step, step_reports_df
+from tablesync.plans.replay import STEP_REPORT_SCHEMA, StepReport, replay_snapshots
 from tablesync.sinks.tables import VersionedTable
 from tablesync.sinks.workspace import Workspace
 
@@ -27,45 +27,29 @@ from tablesync.sinks.workspace import Workspace
 def stream_replay(spark: SparkSession, source: str, schema: T.StructType, step_col: str, keys: list[str],
                   columns: list[str], target: VersionedTable, workspace: Workspace, checkpoint: str, *,
                   max_delete_share: float | None = 0.2, files_per_batch: int | None = None,
-                  available_now: bool = True, timeout_s: float | None = None):
-    """Run the streaming replay; with ``available_now`` it stops once the landed files are processed.
-
-    By default a micro-batch takes every file that has landed, so a snapshot
-    written as several files is applied whole; ``files_per_batch`` caps that
-    only for producers that write one file per snapshot.
+                  complete: Iterable[int] | None = None) -> list[StepReport]:
+    """Take in all files that have landed, apply the complete snapshots, and return one report per step.
 
-    Returns the streaming query (already finished when ``available_now``).
+    ``complete`` names the steps whose producer says that all rows have landed;
+    the others wait for a later call with the same ``workspace`` and
+    ``checkpoint``. None means that everything has landed.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
-    reports_path = f"{workspace.root}/step-reports"
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        steps = [int(r[0]) for r in batch.select(step_col).where(F.col(step_col).isNotNull())
-                 .distinct().orderBy(step_col).collect()]
-        done = published_steps(target)
-        last = max(done) if done else None
-        for k in steps:
-            if k in done or (last is not None and k <= last):
-                continue
-            snap = batch.where(F.col(step_col) == k).select(*keys, *columns)
-            report = replay_step(snap, k, keys, target, workspace, max_delete_share=max_delete_share)
-            step_reports_df(batch.sparkSession, [report], step_col).write.mode("append").parquet(reports_path)
-
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination(timeout_s)
-    return query
+    arrived = f"{workspace.root}/arrived"
+    taken = reader.parquet(source).where(F.col(step_col).isNotNull()).writeStream.format("parquet").partitionBy(step_col)
+    taken.option("checkpointLocation", checkpoint).option("path", arrived).trigger(availableNow=True).start(
+        ).awaitTermination()
+    snapshots = spark.read.schema(schema).parquet(arrived)
+    if complete is not None:
+        snapshots = snapshots.where(F.col(step_col).isin(list(complete)))
+    return replay_snapshots(snapshots, step_col, keys, columns, target, workspace, max_delete_share=max_delete_share,
+                            reports_path=f"{workspace.root}/step-reports")
 
 
 def stream_step_reports(spark: SparkSession, workspace: Workspace, step_col: str = "snap_no") -> DataFrame:
     """The report rows the streaming replay has written so far."""
-    from tablesync.plans.replay import STEP_REPORT_SCHEMA
-
     schema = T.StructType([T.StructField(step_col if f.name == "step" else f.name, f.dataType)
                            for f in STEP_REPORT_SCHEMA.fields])
     return spark.read.schema(schema).parquet(f"{workspace.root}/step-reports")

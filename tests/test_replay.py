@@ -91,6 +91,31 @@ def test_stream_applies_each_arriving_snapshot_once(spark, sf0001, tmp_path):
     assert got == sorted(r.as_tuple() for r in expected)
 
 
+def test_snapshot_landing_in_parts_is_applied_once_and_whole(spark, sf0001, tmp_path, monkeypatch):
+    snapshots = load(spark, sf0001, "roster_snapshots")
+    expected_target, expected = full_replay(spark, snapshots, str(tmp_path / "batch"))
+    landing, ws = tmp_path / "landing", Workspace(spark, str(tmp_path / "stream"))
+    target = replay_target(spark, ws)
+    late = (F.col("snap_no") == 2) & (F.col("person_no") % 2 == 0)
+
+    def run(**options):
+        return stream_replay(spark, str(landing / "*"), SCHEMAS["roster_snapshots"], "snap_no", SNAPSHOT_KEY,
+                             SNAPSHOT_COLUMNS, target, ws, str(tmp_path / "checkpoint"),
+                             max_delete_share=MAX_DELETE_SHARE, **options)
+
+    # The first file holds all of snapshot 1 and half of snapshot 2. The run stops before it can report.
+    snapshots.where("snap_no <= 2").where(~F.coalesce(late, F.lit(False))).coalesce(1).write.parquet(str(landing / "one"))
+    with monkeypatch.context() as broken:
+        broken.setattr("tablesync.plans.replay.file_names", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run(complete=[1])
+    assert [r.step for r in run(complete=[1])] == [1]
+    snapshots.where(late | (F.col("snap_no") > 2)).coalesce(1).write.parquet(str(landing / "two"))
+    run()
+    assert rows(target.read()) == rows(expected_target.read())
+    assert rows(stream_step_reports(spark, ws)) == sorted(r.as_tuple() for r in expected)
+
+
 def brute_force_replay(rows, share=0.2):
     """The replay in plain Python over collected snapshot rows (small test tables only)."""
     key_cols, value_cols = SNAPSHOT_KEY, SNAPSHOT_COLUMNS
