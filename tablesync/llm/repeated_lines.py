@@ -5,8 +5,10 @@ any ``LINE`` consecutive words, one starting at every word. Of each ``WINDOW``
 consecutive line hashes the smallest is kept as a fingerprint; two texts that
 share ``LINE + WINDOW - 1`` words therefore share one for certain. Joining
 equal fingerprints gives each later place its earliest one. From there the match
-is extended word by word both ways, and later runs of at least ``min_words``
-words are deleted, so that the first occurrence stays.
+is extended word by word both ways. The earliest place may share only the line,
+while a place in between has the whole passage; so the words around later places
+that no match explains are compared with each other as well, by the hashes of all
+runs of ``min_words`` words. Later runs are deleted, and the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -25,7 +27,11 @@ from tablesync.sinks.workspace import Workspace
 LINE = 8
 WINDOW = 43
 MIN_WORDS = LINE + WINDOW - 1
+#: Every run of ``MIN_WORDS`` words around a line also holds this many words before the line, or after it.
+HALF = WINDOW // 2
 SLICE_BYTES = 1 << 20
+#: For the end of a range that reaches to the end of its text.
+NO_END = (1 << 31) - 1
 
 _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\v\f\r")] = True
@@ -63,12 +69,18 @@ def _ahead(values: np.ndarray, by: int, fill: int) -> np.ndarray:
     return np.append(values[by:], np.full(min(by, len(values)), fill, values.dtype))
 
 
-def winnowed(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes of the words that start a selected line, and the lines' hashes."""
-    line, size = words, 1
-    while size < LINE:  # LINE is a power of two
-        line = line + _ahead(line, size, 0) * _FACTORS[size]
+def _joined(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each word on; ``length`` is a power of two."""
+    size = 1
+    while size < length:
+        words = words + _ahead(words, size, 0) * _FACTORS[size % len(_FACTORS)]
         size *= 2
+    return words
+
+
+def winnowed(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the words that start a selected line, and the hashes of all lines."""
+    line = _joined(words, LINE)
     line = line ^ (line >> np.uint64(29))
     line = line * _FACTORS[99]
     line ^= line >> np.uint64(32)
@@ -84,11 +96,20 @@ def winnowed(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarra
         size *= 2
     ranked = np.minimum(ranked, _ahead(ranked, WINDOW - size, top))
     chosen = np.unique(ranked[ranked != top] & low).astype(np.int64)
-    return chosen, line[chosen].view(np.int64)
+    return chosen, line
+
+
+def _stretch(line: np.ndarray, at: np.ndarray) -> pa.Array:
+    """32 bits that stand for the ``HALF + LINE`` words from each place on; arbitrary if the text ends before."""
+    value = sum(line.take(at + k, mode="clip") * _FACTORS[k + 1] for k in (*range(0, HALF, LINE), HALF))
+    return pa.array((value >> np.uint64(32)).astype(np.uint32).view(np.int32))
 
 
 def line_fingerprints(documents: DataFrame) -> DataFrame:
-    """``hash``, ``doc_id`` and ``at`` (the number of its first word) of every selected line."""
+    """``hash``, ``doc_id`` and ``at`` (the number of its first word) of every selected line.
+
+    ``before`` and ``after`` stand for the line with the ``HALF`` words on that side.
+    """
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
@@ -96,23 +117,36 @@ def line_fingerprints(documents: DataFrame) -> DataFrame:
                 words, text, _ = word_hashes(texts)
                 chosen, line = winnowed(words, text)
                 begin = np.searchsorted(text, text[chosen])
-                yield pa.RecordBatch.from_arrays([pa.array(line), pa.array(ids[first + text[chosen]]), pa.array(
-                    (chosen - begin).astype(np.int32))], names=["hash", "doc_id", "at"])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(line[chosen].view(np.int64)), pa.array(ids[first + text[chosen]]),
+                    pa.array((chosen - begin).astype(np.int32)), _stretch(line, chosen - HALF), _stretch(line, chosen)],
+                    names=["hash", "doc_id", "at", "before", "after"])
 
     return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        select, "hash long, doc_id long, at int")
+        select, "hash long, doc_id long, at int, before int, after int")
+
+
+def first_places(marks: DataFrame, keys: list[str], workspace: Workspace, name: str) -> DataFrame:
+    """Of all ``keys`` with several rows: the earliest place ``first``, by doc_id and then by word, and their number ``n``.
+
+    A very common key costs each task one row here. The result is stored, so
+    that Spark can split the rows of such a key when it joins them.
+    """
+    places = marks.groupBy(*keys).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+    return staged(places.where("n > 1"), workspace, name)
+
+
+def later_places(marks: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``marks`` that ``first`` has an earlier place for."""
+    return marks.join(small_or_shuffled(first), keys).where("struct(doc_id, at) > first")
 
 
-def matched_runs(marks: DataFrame, workspace: Workspace) -> DataFrame:
+def matched_runs(marks: DataFrame, first: DataFrame) -> DataFrame:
     """``doc_id``, ``other``, ``shift`` and the words ``low`` to ``high`` whose lines occur ``shift`` words back in ``other``.
 
-    ``other`` has the earliest place of a line, by doc_id and then by word. A
-    very common line costs each task one row when its places are counted.
+    ``other`` has the earliest place of a line.
     """
-    first = marks.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-    # Stored, so that Spark can split the rows of a very common line when it joins them.
-    first = staged(first.where("n > 1").drop("n"), workspace, "first")
-    later = marks.join(small_or_shuffled(first), "hash").where("struct(doc_id, at) > first")
+    later = later_places(marks, first.drop("n"), ["hash"])
     return later.groupBy("doc_id", F.col("first.doc_id").alias("other"), (F.col("at") - F.col("first.at")).alias(
         "shift")).agg(F.min("at").alias("low"), (F.max("at") + LINE).alias("high"))
 
@@ -140,37 +174,105 @@ def equal_stretches(here: bytes, there: bytes, min_words: int) -> list[tuple[int
     return [(int(x), int(y)) for x, y in edge.reshape(-1, 2) if y - x >= min_words]
 
 
-def repeated_spans(documents: DataFrame, workspace: Workspace, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and ``spans`` (pairs of first word and end) of all words in runs that occurred earlier."""
-    if min_words < MIN_WORDS:
-        raise ValueError(f"runs under {MIN_WORDS} words can't be found for certain")
-    marks = staged(line_fingerprints(documents), workspace, "fingerprints")
-    runs = staged(matched_runs(marks, workspace), workspace, "runs")
-    wanted = staged(runs.select("doc_id").union(runs.select("other")).distinct(), workspace, "wanted")
-    words = staged(_word_table(documents, wanted), workspace, "words")
-    # Whatever lies further out than a window would have had a fingerprint of its own.
-    out = WINDOW + LINE
-    part = lambda start: F.expr(f"substring(words, int(4 * ({start}) + 1), int(4 * (high + {out} - begin)))")
-    there = runs.withColumn("begin", F.greatest(F.lit(0), F.col("shift"), F.col("low") - out))
+def merged(found: DataFrame) -> DataFrame:
+    """``doc_id`` and ``spans``, its ranges ``a`` to ``b`` with those that touch or overlap made one."""
+    # A text that repeats itself has one for nearly every line.
+    found = found.groupBy("doc_id", "a").agg(F.max("b").alias("b"))
+    in_order = Window.partitionBy("doc_id").orderBy("a")
+    reach = F.max("b").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begun = found.withColumn("new", F.when(F.col("a") <= reach, 0).otherwise(1))
+    spans = begun.withColumn("span", F.sum("new").over(in_order)).groupBy("doc_id", "span").agg(
+        F.min("a").alias("a"), F.max("b").alias("b"))
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
+
+
+def compared_runs(runs: DataFrame, words: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id`` and the words ``a`` to ``b`` of all runs that equal the place that ``runs`` names for them.
+
+    Runs of ``min_words`` words that start from ``a`` to before ``known`` are thereby known to be repeated.
+    """
+    # Every run of min_words words that holds one of the lines lies within.
+    part = lambda start: F.expr(f"substring(words, int(4 * ({start}) + 1), int(4 * (high + {min_words} - begin)))")
+    there = runs.withColumn("begin", F.greatest(F.lit(0), F.col("shift"), F.col("low") - min_words))
     there = there.join(words.withColumnRenamed("doc_id", "other"), "other").select(
         "doc_id", "begin", "high", part("begin - shift").alias("there"))
-    both = there.join(words, "doc_id").select("doc_id", "begin", part("begin").alias("here"), "there")
+    both = there.join(words, "doc_id").select("doc_id", "begin", part("begin").alias("here"), "there", F.expr(
+        f"if(length(words) <= 4 * (high + {min_words}), int(length(words) / 4), -1)").alias("end"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(doc, begin + x, begin + y) for doc, begin, here, there in zip(*(
-                c.to_pylist() for c in batch.columns)) for x, y in equal_stretches(here, there, min_words)]
+            found = [(doc, begin + x, begin + y, NO_END if begin + y == end else begin + y - min_words + 1)
+                     for doc, begin, here, there, end in zip(*(c.to_pylist() for c in batch.columns))
+                     for x, y in equal_stretches(here, there, min_words)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*found) if found else [[]] * 3, (pa.int64(), pa.int32(), pa.int32()))], names=["doc_id", "a", "b"])
+                zip(*found) if found else [[]] * 4, (pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
+                names=["doc_id", "a", "b", "known"])
 
-    # Spans that touch or overlap become one: a text that repeats itself has one for nearly every line.
-    found = both.mapInArrow(compare, "doc_id long, a int, b int").groupBy("doc_id", "a").agg(F.max("b").alias("b"))
-    in_order = Window.partitionBy("doc_id").orderBy("a")
-    reach = F.max("b").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    begun = found.withColumn("new", F.when(F.col("a") <= reach, 0).otherwise(1))
-    merged = begun.withColumn("span", F.sum("new").over(in_order)).groupBy("doc_id", "span").agg(
-        F.min("a").alias("a"), F.max("b").alias("b"))
-    return merged.groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
+    found = both.mapInArrow(compare, "doc_id long, a int, b int, known int")
+    return found.groupBy("doc_id", "a").agg(F.max("b").alias("b"), F.max("known").alias("known"))
+
+
+def _run_hashes(words: DataFrame, min_words: int) -> DataFrame:
+    """Two hashes, ``head`` and ``tail``, of the run of ``min_words`` words at each place in ``starts`` but not in ``known``."""
+    length = 1 << (min_words.bit_length() - 1)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, own, starts, known in zip(*(batch[c] for c in ("doc_id", "words", "starts", "known"))):
+                own = np.frombuffer(own.as_py(), "<u4").astype(np.uint64)
+                open_ = np.zeros(max(0, len(own) - min_words + 1), bool)
+                for x in starts.as_py():
+                    open_[max(0, x["low"]):x["high"]] = True
+                for x in known.as_py() or ():
+                    open_[x["a"]:x["b"]] = False
+                at = np.flatnonzero(open_)
+                if len(at):
+                    line = _joined(own, length).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(line[at]), pa.array(line[at + min_words - length]),
+                        pa.array(np.full(len(at), doc.as_py())), pa.array(at.astype(np.int32))],
+                        names=["head", "tail", "doc_id", "at"])
+
+    return words.mapInArrow(hashed, "head long, tail long, doc_id long, at int")
+
+
+def remaining_runs(marks: DataFrame, first: DataFrame, found: DataFrame, words: DataFrame, workspace: Workspace,
+                   min_words: int) -> DataFrame:
+    """``doc_id`` and the words ``a`` to ``b`` of repeated runs that the earliest places of their lines don't have.
+
+    Such a run and its first occurrence both lie at later places of one line,
+    and have the words before or after that line in common too.
+    """
+    known = staged(merged(found.select("doc_id", "a", F.col("known").alias("b"))), workspace, "known").withColumnRenamed(
+        "spans", "known")
+    later = later_places(marks, first.where("n > 2").drop("n"), ["hash"])
+    unexplained = later.join(small_or_shuffled(known), "doc_id", "left").where(
+        f"known is null or not exists(known, x -> x.a <= greatest(0, at - {WINDOW - 1}) and x.b > at)")
+    sides = staged(unexplained.select("doc_id", F.expr(f"""inline(array(
+        struct(xxhash64(hash, before, 0) as side, at - {WINDOW - 1} as low, at - {HALF} as high),
+        struct(xxhash64(hash, after, 1) as side, at - {HALF} as low, at + 1 as high)))""")), workspace, "sides")
+    shared = staged(sides.groupBy("side").count().where("count > 1").select("side"), workspace, "shared")
+    starts = sides.join(small_or_shuffled(shared), "side", "left_semi").groupBy("doc_id").agg(
+        F.collect_list(F.struct("low", "high")).alias("starts"))
+    starts = staged(starts.join(known, "doc_id", "left"), workspace, "starts")
+    runs = staged(_run_hashes(words.join(small_or_shuffled(starts), "doc_id"), min_words), workspace, "hashes")
+    keys = ["head", "tail"]
+    later = later_places(runs, first_places(runs, keys, workspace, "first_runs").drop("n"), keys)
+    return later.select("doc_id", F.col("at").alias("a"), (F.col("at") + min_words).alias("b"))
+
+
+def repeated_spans(documents: DataFrame, workspace: Workspace, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id`` and ``spans`` (pairs of first word and end) of all words in runs that occurred earlier."""
+    if min_words < MIN_WORDS:
+        raise ValueError(f"runs under {MIN_WORDS} words can't be found for certain")
+    marks = staged(line_fingerprints(documents), workspace, "fingerprints")
+    first = first_places(marks, ["hash"], workspace, "first")
+    runs = staged(matched_runs(marks, first), workspace, "runs")
+    wanted = staged(runs.select("doc_id").union(runs.select("other")).distinct(), workspace, "wanted")
+    words = staged(_word_table(documents, wanted), workspace, "words")
+    found = staged(compared_runs(runs, words, min_words), workspace, "found")
+    more = remaining_runs(marks, first, found, words, workspace, min_words)
+    return merged(found.select("doc_id", "a", "b").union(more))
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:

@@ -54,6 +54,24 @@ def test_repeated_passages_go_and_first_ones_stay(spark, workspace):
     assert repeated_lines.drop_repeated_lines(docs.limit(0), workspace).count() == 0
 
 
+@pytest.mark.parametrize("size", [50, 70])
+def test_passages_go_though_the_earliest_text_has_only_their_lines(spark, workspace, size):
+    passage, base = words(80), words(400).split()
+    lines = [" ".join(passage.split()[i:i + 8]) + " " + words(2) for i in range(73)]
+    texts = [" ".join(lines), words(30) + " " + passage + " " + words(9), passage, words(5) + " " + passage]
+    texts += [" ".join(w if RNG.random() > 0.02 else words(1) for w in base) for _ in range(12)]  # edited copies
+    seen, want = set(), []
+    for text in texts:
+        split, gone = text.split(), set()
+        for i in range(len(split) - size + 1):
+            run = tuple(split[i:i + size])
+            gone |= set(range(i, i + size)) if run in seen else set()
+            seen.add(run)
+        want.append([w for i, w in enumerate(split) if i not in gone])
+    found = repeated_lines.drop_repeated_lines(table(spark, texts), workspace, size).collect()
+    assert [r["text"].split() for r in sorted(found, key=lambda r: r["doc_id"])] == want
+
+
 def test_fingerprints_and_groups_equal_brute_force(spark, workspace):
     base = words(300)
     texts = [base, base, base.replace(base.split()[5], "zz", 1), words(200), None, "", "One  two", "one\ttwo", "a b c d"]
