@@ -214,6 +214,17 @@ def test_benchmark_leaks(spark, workspace):
     assert contamination.find_leaks(table(spark, texts), benchmark.limit(0), workspace).count() == 0
 
 
+def test_leaks_with_many_words_that_the_benchmark_lacks(spark, workspace):
+    common = words(150, "abcdefghijklm").split()
+    text = lambda n: " ".join(RNG.choice(common) for _ in range(n))
+    items = [text(40), text(40), words(40, "nopqrstuvw")]
+    changed = " ".join(words(1, "xyz") if i % 5 in (1, 3) and i < 36 else w for i, w in enumerate(items[0].split()))
+    texts = [words(60, "xyz") + " " + changed + " " + words(60, "xyz"), *(text(300) for _ in range(60))]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.find_leaks(table(spark, texts), benchmark, workspace).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0)}
+
+
 def test_turns_of_long_and_unnamed_conversations(spark, workspace, monkeypatch):
     monkeypatch.setattr(transcripts, "CHUNK", 7)
     rows = [(1, i, ("user", "assistant")[i % 2] if i % 5 else None, words(3) + "?" if i % 2 == 0 else words(60))
