@@ -12,8 +12,6 @@ sequences at which offset; a join applies it to all pieces.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -21,24 +19,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.llm.byte_level import ByteLevel
 from tablesync.llm.common import staged
 from tablesync.sinks.workspace import Workspace
 
-#: The split pattern of the byte-level BPE whose ranks the vocabulary file holds.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(maxsize=1)
-def encoder(vocabulary: str) -> tiktoken.Encoding:
-    with open(vocabulary, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    end = {"<|endoftext|>": len(ranks)}
-    return tiktoken.Encoding(os.path.basename(vocabulary), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=end)
+def encoder(vocabulary: str) -> ByteLevel:
+    return ByteLevel(vocabulary, special=True)
 
 
 def tokenized_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int) -> DataFrame:
@@ -46,14 +39,14 @@ def tokenized_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_i
 
     Returns one row per piece with the checksum of its little-endian 32-bit
     ids. A NULL or empty text is one piece that holds ``end_id`` alone.
-    ``vocabulary`` is a rank file that every executor can read.
+    ``vocabulary`` is a ``tokenizers`` file that every executor can read.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = encoder(vocabulary)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array([*code.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*code.encode(text.as_py() or ""), end_id], "<u4")
                 at = 0
                 for piece, stop in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
                     rows.append((doc, piece, at, stop - at, zlib.crc32(ids[at:stop])))

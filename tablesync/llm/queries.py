@@ -1,7 +1,8 @@
 """The corpus operators applied to the tables of a data folder, with production settings.
 
 Each function takes the session and the folder that holds ``documents``,
-``labels``, ``pages``, ``conversations`` and ``benchmark`` as Parquet tables.
+``labels``, ``pages``, ``conversations``, ``benchmark`` and ``embeddings`` as
+Parquet tables.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import contamination, credentials, packing, quality, repeated_lines, sharding, simhash, toxicity
-from tablesync.llm import transcripts, url_rules
+from tablesync.llm import contamination, credentials, hash_forest, packing, quality, repeated_lines, sharding, simhash
+from tablesync.llm import token_alignment, toxicity, transcripts, url_rules
 from tablesync.llm.common import staged
 from tablesync.llm.url_rules import UrlRule, host_rule
 from tablesync.sinks.workspace import Workspace
 
 SHARDS = 24
+#: One in so many vectors, by id, is a query of the neighbour search.
+QUERY_STEP = 50
 #: The longest of these that fits decides; other addresses are judged by the patterns below.
 HOST_RULES = [host_rule("org/", "allow"), host_rule("example.org/es/", "block"), host_rule("example.org/en/1", "block"),
               host_rule("com/fr/", "allow"), host_rule("com/de/", "block")]
@@ -32,8 +35,8 @@ PATTERN_RULES = [
 
 
 def vocabulary_path() -> str:
-    """The rank file of the byte-level BPE in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The byte-level BPE in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +100,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return contamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"),
                                     Workspace(spark))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens of a byte-level BPE lined up with those of a piece model."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), vocabulary_path(), pieces, Workspace(spark))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return hash_forest.nearest(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), Workspace(spark))

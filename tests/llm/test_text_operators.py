@@ -121,8 +121,8 @@ def test_binomial_tail_is_exact(spark):
 
 def test_packing_is_a_round_trip(spark, workspace):
     from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(vocabulary_path().replace(".tiktoken", ".json"))
-    texts = [None, "", "Grüße an 12 Leute!", words(900), words(40), words(2500)] + [words(k * 9) for k in range(30)]
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    texts = [None, "", "Grüße an 12 Leute!", " " * 1_100_000 + "x", "a <|endoftext|> b", words(900), words(40), words(2500)] + [words(k * 9) for k in range(30)]
     rows = packing.pack_documents(table(spark, texts), vocabulary_path(), workspace, capacity=256).collect()
     by_doc, by_sequence = {}, {}
     for r in rows:
