@@ -30,7 +30,7 @@ class ByteLevel:
     """Encodes whole texts of any length; ``special`` says whether special tokens inside them are recognised."""
 
     def __init__(self, path: str, *, special: bool = False):
-        self.exact = Tokenizer.from_file(path)
+        self.exact, self.special = Tokenizer.from_file(path), special
         self.exact.encode_special_tokens = not special
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
@@ -47,4 +47,4 @@ class ByteLevel:
     def encode(self, text: str) -> list[int]:
         if len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
             return self.exact.encode(text, add_special_tokens=False).ids
-        return self.fast.encode(text, allowed_special="all", disallowed_special=())
+        return self.fast.encode(text, allowed_special="all") if self.special else self.fast.encode_ordinary(text)
