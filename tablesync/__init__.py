@@ -20,21 +20,22 @@ from tablesync.operators.schema import Alignment, align, alignment_report
 from tablesync.operators.apply import (append_rows, apply_deletes, apply_inserts, apply_keyed, apply_updates,
                                        delete_by_id)
 from tablesync.operators.cosmetic import cosmetic_updates
-from tablesync.plans.batch import SyncSpec, sync_many
-from tablesync.plans.keyed import SyncPlan, SyncResult, plan_keyed, publish, sync_keyed, sync_table
+from tablesync.plans.batch import SyncSpec, publish_plans, sync_many
+from tablesync.plans.database import sync_database, sync_table
+from tablesync.plans.keyed import SyncPlan, SyncResult, plan_keyed, publish, sync_keyed
 from tablesync.plans.keyless import insert_with_ids, plan_keyless, sync_keyless
 from tablesync.plans.report import SyncReport, sync_report
-from tablesync.sinks.catalog import CatalogTable
-from tablesync.sinks.tables import VersionedTable, publish_group, stage_frame, write_changes
+from tablesync.sinks.catalog import CatalogTable, TableMoved, publish_group
+from tablesync.sinks.tables import stage_frame, write_changes
 from tablesync.sinks.workspace import Workspace
 from tablesync.sources.readers import read_table, read_with_schema
 
 __all__ = [
-    "Alignment", "CatalogTable", "GuardResult", "SyncPlan", "SyncReport", "SyncResult", "SyncSpec", "VersionedTable",
+    "Alignment", "CatalogTable", "GuardResult", "SyncPlan", "SyncReport", "SyncResult", "SyncSpec", "TableMoved",
     "Workspace", "align", "alignment_report", "append_rows", "apply_deletes", "apply_inserts", "apply_keyed",
     "apply_updates", "assign_ids", "change_set", "classify_changes", "compare_keyed", "content_diff",
     "content_groups", "cosmetic_updates", "delete_by_id", "distinct_rows", "duplicate_rows", "guard_deletes",
     "guard_nonempty", "insert_with_ids", "key_violations", "max_id", "plan_keyed", "plan_keyless", "publish",
-    "publish_group", "read_table", "read_with_schema", "rows_not_in", "stage_frame", "sync_keyed", "sync_keyless",
+    "publish_group", "publish_plans", "read_table", "read_with_schema", "rows_not_in", "stage_frame", "sync_database", "sync_keyed", "sync_keyless",
     "sync_many", "sync_report", "sync_table", "tagged_diff", "write_changes",
 ]

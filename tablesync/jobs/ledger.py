@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.jobs.tables import LEDGER_ID, SCHEMAS, destination, load
+from tablesync.jobs.tables import LEDGER_ID, SCHEMAS, destination, load, new_table
 from tablesync.operators.apply import delete_by_id
 from tablesync.operators.approx import approx_distinct_rows
 from tablesync.operators.checks import distinct_rows, duplicate_rows
@@ -23,9 +23,8 @@ from tablesync.operators.diff import (DELETE, DST_COPIES, INSERT, SRC_COPIES, co
                                       content_op)
 from tablesync.operators.ids import id_gaps, max_id
 from tablesync.operators.schema import align
-from tablesync.plans.keyless import ids_verified, plan_keyless
+from tablesync.plans.keyless import plan_keyless
 from tablesync.sinks.reports import write_report
-from tablesync.sinks.tables import VersionedTable
 from tablesync.sinks.workspace import Workspace
 
 HOT_ACCOUNT = "1100"
@@ -41,13 +40,13 @@ def _payload(src: DataFrame, dst: DataFrame) -> list[str]:
     return a.payload
 
 
-def _run(spark, data_dir, *, publish=True, **options):
+def _run(spark, data_dir, **options):
     """Plan the ledger sync, publish it to a copy of ledger_dst and record the report."""
     ws = Workspace(spark)
     src, _ = _inputs(spark, data_dir)
     target = destination(spark, data_dir, "ledger_dst", ws)
-    plan = plan_keyless(src, target.read(), LEDGER_ID, ws, **options)
-    result = plan.publish(target if publish else None)
+    plan = plan_keyless(src, target, LEDGER_ID, ws, **options)
+    result = plan.publish()
     write_report(spark, result.report, f"{ws.root}/reports", name="ledger")
     return ws, target, plan, result
 
@@ -78,8 +77,7 @@ def ledger_resync_noop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report of a second sync from the same extract into the synced copy."""
     ws, target, _, _ = _run(spark, data_dir, on_duplicates="distinct")
     src = load(spark, data_dir, "ledger_src")
-    again = plan_keyless(src, target.read(), LEDGER_ID, ws, on_duplicates="distinct",
-                         check_destination_ids=not ids_verified(target, LEDGER_ID)).publish(target)
+    again = plan_keyless(src, target, LEDGER_ID, ws, on_duplicates="distinct").publish()
     return again.report.to_df(spark)
 
 
@@ -92,8 +90,8 @@ def ledger_initial_load_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load into an empty copy: distinct postings numbered 1 to n in payload order."""
     ws = Workspace(spark)
     src = load(spark, data_dir, "ledger_src")
-    target = VersionedTable(spark, f"{ws.root}/tables/ledger_new", schema=SCHEMAS["ledger_dst"])
-    result = plan_keyless(src, target.read(), LEDGER_ID, ws, on_duplicates="distinct").publish(target)
+    target = new_table(ws, "ledger_new", SCHEMAS["ledger_dst"], id_column=LEDGER_ID)
+    result = plan_keyless(src, target, LEDGER_ID, ws, on_duplicates="distinct").publish()
     result.report.raise_for_status()
     return result.table.drop("import_batch")
 
@@ -112,10 +110,10 @@ def ledger_delete_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_insert_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new postings of the sync with their fresh ids."""
-    _, _, plan, _ = _run(spark, data_dir, publish=False, on_duplicates="distinct")
+    src, dst = _inputs(spark, data_dir)
+    plan = plan_keyless(src, dst, LEDGER_ID, Workspace(spark), on_duplicates="distinct")
     plan.report.raise_for_status()
     if plan.inserted is None:
-        src, dst = _inputs(spark, data_dir)
         empty = dst.select(LEDGER_ID, *_payload(src, dst)).schema
         return spark.createDataFrame([], empty)
     return plan.inserted

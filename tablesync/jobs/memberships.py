@@ -24,7 +24,7 @@ def _run(spark, data_dir, **options):
     ws = Workspace(spark)
     src = load(spark, data_dir, "memberships_src")
     target = destination(spark, data_dir, "memberships_dst", ws)
-    result = plan_keyed(src, target.read(), MEMBERSHIP_KEY, ws, **options).publish(target)
+    result = plan_keyed(src, target, MEMBERSHIP_KEY, ws, **options).publish()
     write_report(spark, result.report, f"{ws.root}/reports", name="memberships")
     return result
 

@@ -51,8 +51,8 @@ def sync_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the staff, ledger and membership copies as one group and publish all or none.
 
-    One row per table: the outcome, whether it was published, and the version
-    and row count readers see before and after.
+    One row per table: the outcome, whether it was published, and how many
+    versions syncs had published and how many rows readers saw, before and after.
     """
     ws = Workspace(spark)
     specs = [
@@ -64,13 +64,12 @@ def publish_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
         SyncSpec("memberships_dst", "nightly", load(spark, data_dir, "memberships_src"),
                  destination(spark, data_dir, "memberships_dst", ws), keys=MEMBERSHIP_KEY, on_bad_key="skip"),
     ]
-    before = {s.name: (s.target.current().number, s.target.read().count()) for s in specs}
+    before = {s.name: (len(s.target.notes()), s.target.read().count()) for s in specs}
     outcomes = sync_many(specs, ws)
     rows = []
     for o in outcomes:
-        cur = o.spec.target.current()
         rows.append((o.spec.name, o.report.rc, o.report.reason, o.report.inserts, o.report.updates,
-                     o.report.deletes, o.published, before[o.spec.name][0], cur.number,
+                     o.report.deletes, o.published, before[o.spec.name][0], len(o.spec.target.notes()),
                      before[o.spec.name][1], o.spec.target.read().count()))
     schema = T.StructType([
         T.StructField("table_name", T.StringType()), T.StructField("rc", T.IntegerType()),

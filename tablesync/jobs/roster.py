@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.compare import fold_case_rtrim
-from tablesync.jobs.tables import ROSTER_KEY, SCHEMAS, destination, load
+from tablesync.jobs.tables import ROSTER_KEY, SCHEMAS, destination, load, new_table
 from tablesync.operators.apply import apply_deletes, apply_inserts, apply_updates
 from tablesync.operators.approx import approx_change_counts, approx_distinct_by, sample_rows
 from tablesync.operators.checks import guard_deletes, guard_nonempty, key_violations
@@ -24,9 +24,9 @@ from tablesync.operators.cosmetic import cosmetic_updates
 from tablesync.operators.diff import (BAD, DELETE, INSERT, N_ROWS, NEW, OLD, OP, UPDATE, change_set, changed_columns,
                                       classify_changes, compare_keyed, deleted_keys, rows_not_in, tagged_diff)
 from tablesync.operators.schema import align, alignment_report
-from tablesync.plans.keyed import bad_key_rows, keys_verified, plan_keyed
+from tablesync.plans.keyed import bad_key_rows, plan_keyed
 from tablesync.sinks.reports import write_report
-from tablesync.sinks.tables import VersionedTable, stage_frame, write_changes
+from tablesync.sinks.tables import stage_frame, write_changes
 from tablesync.sinks.workspace import Workspace
 
 HEAD_OFFICE = "ORG-HQ"
@@ -45,13 +45,13 @@ def _alignment(src, dst):
     return a
 
 
-def _run(spark, data_dir, *, publish=True, **options):
+def _run(spark, data_dir, **options):
     """Plan the roster sync, publish it to a copy of roster_dst and record the report."""
     ws = Workspace(spark)
-    src, dst = _inputs(spark, data_dir)
+    src = load(spark, data_dir, "roster_src")
     target = destination(spark, data_dir, "roster_dst", ws)
-    plan = plan_keyed(src, target.read(), ROSTER_KEY, ws, **options)
-    result = plan.publish(target if publish else None)
+    plan = plan_keyed(src, target, ROSTER_KEY, ws, **options)
+    result = plan.publish()
     write_report(spark, result.report, f"{ws.root}/reports", name="roster")
     return ws, target, plan, result
 
@@ -92,8 +92,7 @@ def roster_resync_noop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report of a second sync from the same extract into the synced copy: nothing changes or is written."""
     ws, target, _, _ = _run(spark, data_dir, on_bad_key="skip")
     src = load(spark, data_dir, "roster_src")
-    again = plan_keyed(src, target.read(), ROSTER_KEY, ws, on_bad_key="skip",
-                       check_destination_keys=not keys_verified(target, ROSTER_KEY)).publish(target)
+    again = plan_keyed(src, target, ROSTER_KEY, ws, on_bad_key="skip").publish()
     return again.report.to_df(spark)
 
 
@@ -101,8 +100,8 @@ def roster_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report of loading every good source key into a new, empty table with roster_dst's schema."""
     ws = Workspace(spark)
     src = load(spark, data_dir, "roster_src")
-    target = VersionedTable(spark, f"{ws.root}/tables/roster_new", schema=SCHEMAS["roster_dst"])
-    result = plan_keyed(src, target.read(), ROSTER_KEY, ws, on_bad_key="skip").publish(target)
+    target = new_table(ws, "roster_new", SCHEMAS["roster_dst"], keys=ROSTER_KEY)
+    result = plan_keyed(src, target, ROSTER_KEY, ws, on_bad_key="skip").publish()
     return result.report.to_df(spark)
 
 
@@ -147,7 +146,7 @@ def roster_bad_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored extract row of a key the sync skips, with reason 'null_key' or 'conflict'."""
     src, _, a = _compared(spark, data_dir)
     bad = key_violations(src, ROSTER_KEY, a.payload).where(F.col("reason") != "repeat")
-    return stage_frame(bad_key_rows(src, bad, ROSTER_KEY), Workspace(spark).path("quarantine"))
+    return stage_frame(bad_key_rows(src, bad, ROSTER_KEY), Workspace(spark).path("quarantine"))[0]
 
 
 # Checks and guards -------------------------------------------------------------

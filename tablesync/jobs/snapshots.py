@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.jobs.tables import SCHEMAS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, load
+from tablesync.jobs.tables import SCHEMAS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, load, new_table
 from tablesync.plans.replay import change_log, published_steps, replay_snapshots, step_reports_df
-from tablesync.sinks.tables import VersionedTable
+from tablesync.sinks.catalog import CatalogTable
 from tablesync.sinks.workspace import Workspace
 from tablesync.streaming.replay import stream_replay
 
@@ -28,9 +28,9 @@ DESTINATION_SCHEMA = T.StructType([T.StructField(c, _SNAP[c].dataType) for c in
 CHANGE_SCHEMA = T.StructType([T.StructField("op", T.StringType())] + list(DESTINATION_SCHEMA.fields))
 
 
-def replay_target(spark: SparkSession, workspace: Workspace) -> VersionedTable:
+def replay_target(spark: SparkSession, workspace: Workspace) -> CatalogTable:
     """An empty destination for the replay, kept in the workspace."""
-    return VersionedTable(spark, f"{workspace.root}/tables/staff", schema=DESTINATION_SCHEMA)
+    return new_table(workspace, "staff", DESTINATION_SCHEMA, keys=SNAPSHOT_KEY)
 
 
 def _replay(spark: SparkSession, data_dir: str):
@@ -127,7 +127,7 @@ def snapshot_replay_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: ``run`` (1 for the stopped run, 2 for the resumed one), the step
     report columns, and ``from_history``: true where the resumed run took the
-    step's report from the destination's commit records instead of applying it
+    step's report from the notes of the destination's versions instead of applying it
     again. Run 2 must equal an uninterrupted replay, so no step is applied twice
     or skipped.
     """

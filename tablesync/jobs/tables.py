@@ -1,17 +1,19 @@
 """The staff, ledger and membership tables the jobs sync, with their declared schemas.
 
 Each source is a complete current extract; each destination an older copy.
-Files are ``<data_dir>/<name>.parquet``. A job's destination is published as a
-:class:`VersionedTable` in the run's workspace that starts from the given file,
-which is only ever read.
+Files are ``<data_dir>/<name>.parquet``. A job registers its destination as a
+catalog table that starts from the given file, which is only ever read; new
+versions go to the run's workspace.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablesync.sinks.tables import VersionedTable
+from tablesync.sinks.catalog import CatalogTable, quoted
 from tablesync.sinks.workspace import Workspace
 from tablesync.sources.readers import read_with_schema
 
@@ -88,7 +90,26 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def destination(spark: SparkSession, data_dir: str, name: str, workspace: Workspace) -> VersionedTable:
+KEYS = {"roster_dst": ROSTER_KEY, "memberships_dst": MEMBERSHIP_KEY}
+IDS = {"ledger_dst": LEDGER_ID}
+
+
+def run_database(workspace: Workspace) -> str:
+    """A database of the run's own, so that runs side by side never name the same table."""
+    name = "run_" + hashlib.sha256(workspace.root.encode()).hexdigest()[:16]
+    workspace.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION '{workspace.root}/database'")
+    return name
+
+
+def new_table(workspace: Workspace, name: str, schema: T.StructType, initial: str | None = None, **declared) -> CatalogTable:
+    """A table of the run's database; empty, or starting from the files at ``initial``. An existing one is reused."""
+    full, home = f"{run_database(workspace)}.{name}", f"{workspace.root}/tables/{name}"
+    if workspace.spark.catalog.tableExists(full):
+        return CatalogTable(workspace.spark, full)
+    return CatalogTable.create(workspace.spark, full, schema, initial or f"{home}/none", versions=home, **declared)
+
+
+def destination(spark: SparkSession, data_dir: str, name: str, workspace: Workspace) -> CatalogTable:
     """A publishable copy of destination ``name``, starting from its file."""
-    return VersionedTable(spark, f"{workspace.root}/tables/{name}", initial=table_path(data_dir, name),
-                          schema=SCHEMAS.get(name))
+    schema = SCHEMAS.get(name) or load(spark, data_dir, name).schema
+    return new_table(workspace, name, schema, table_path(data_dir, name), keys=KEYS.get(name), id_column=IDS.get(name))

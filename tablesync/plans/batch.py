@@ -3,7 +3,7 @@
 Every sync is checked and its change set staged before anything is written.
 Then each group publishes all of its tables or none: a group is published
 only when every sync in it passed, and a failure while switching reverts the
-tables already switched (see :func:`tablesync.sinks.tables.publish_group`).
+tables already switched (see :func:`tablesync.sinks.catalog.publish_group`).
 Spark has no cross-table transaction, so readers may briefly see a mix of old
 and new tables of one group while it switches.
 """
@@ -20,7 +20,7 @@ from tablesync.functions import messages as M
 from tablesync.plans.keyed import SyncPlan, plan_keyed
 from tablesync.plans.keyless import plan_keyless
 from tablesync.plans.report import SyncReport
-from tablesync.sinks.tables import VersionedTable, publish_group
+from tablesync.sinks.catalog import CatalogTable, publish_group
 from tablesync.sinks.workspace import Workspace
 
 
@@ -31,7 +31,7 @@ class SyncSpec:
     name: str
     group: str
     source: DataFrame
-    target: VersionedTable
+    target: CatalogTable
     mode: str = "keyed"
     keys: list[str] | None = None
     id_column: str | None = None
@@ -55,14 +55,13 @@ class SyncOutcome:
 
 def plan_spec(spec: SyncSpec, workspace: Workspace) -> SyncPlan:
     """Check and stage one requested sync."""
-    dst = spec.target.read()
     if spec.mode == "keyed":
-        return plan_keyed(spec.source, dst, spec.keys, workspace, max_deletes=spec.max_deletes,
+        return plan_keyed(spec.source, spec.target, spec.keys, workspace, max_deletes=spec.max_deletes,
                           on_bad_key=spec.on_bad_key, defaults=spec.defaults, **spec.options)
     if spec.mode == "keyless":
-        return plan_keyless(spec.source, dst, spec.id_column, workspace, max_deletes=spec.max_deletes,
+        return plan_keyless(spec.source, spec.target, spec.id_column, workspace, max_deletes=spec.max_deletes,
                             on_duplicates=spec.on_duplicates, defaults=spec.defaults, **spec.options)
-    return SyncPlan(SyncReport.failure(M.COMPARE_FAILED, f"unknown sync mode {spec.mode!r}"), dst)
+    return SyncPlan(SyncReport.failure(M.COMPARE_FAILED, f"unknown sync mode {spec.mode!r}"), spec.source)
 
 
 def _plan_or_fail(spec: SyncSpec, workspace: Workspace) -> SyncOutcome:
@@ -73,15 +72,29 @@ def _plan_or_fail(spec: SyncSpec, workspace: Workspace) -> SyncOutcome:
     return SyncOutcome(spec, plan)
 
 
-def _publish(gid: str, members: list[SyncOutcome]) -> None:
-    if not all(o.report.ok for o in members):
-        return
-    items = [(o.spec.target, o.plan.new_table) for o in members if o.plan.has_changes]
-    ok = publish_group(items, group_id=gid) if items else True
+def publish_plans(plans: list[SyncPlan]) -> bool:
+    """Publish several plans made from catalog tables as one: all tables change, or none.
+
+    Refuses if any plan failed, or if another writer has changed one of the
+    tables since it was compared, unchanged tables included. Then every plan's
+    report says so.
+    """
+    if not all(p.report.ok for p in plans):
+        return False
+    if not any(p.has_changes for p in plans):
+        return True
+    items = [(p.target, p.new_table if p.has_changes else None, p.base, p.note) for p in plans]
+    if publish_group(items):
+        return True
+    for p in plans:
+        p.report = SyncReport.failure(M.APPLY_FAILED, "publishing the group failed; no table changed")
+    return False
+
+
+def _publish(members: list[SyncOutcome]) -> None:
+    done = publish_plans([o.plan for o in members])
     for o in members:
-        o.published = ok
-        if not ok:
-            o.plan.report = SyncReport.failure(M.APPLY_FAILED, "publishing the group failed; no table changed")
+        o.published = done
 
 
 def sync_many(specs: list[SyncSpec], workspace: Workspace, *, parallel: int = 4) -> list[SyncOutcome]:
@@ -92,8 +105,7 @@ def sync_many(specs: list[SyncSpec], workspace: Workspace, *, parallel: int = 4)
     of queueing one batch after another. Every plan finishes before any group
     publishes. Two requests must not target the same table.
     """
-    targets = [getattr(s.target, "name", None) or getattr(s.target, "root", id(s.target)) for s in specs]
-    if len(set(targets)) != len(targets):
+    if len({s.target.name for s in specs}) != len(specs):
         raise ValueError("two syncs of one batch target the same table")
     workers = max(1, min(parallel, len(specs)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -102,7 +114,7 @@ def sync_many(specs: list[SyncSpec], workspace: Workspace, *, parallel: int = 4)
     for o in outcomes:
         groups.setdefault(o.spec.group, []).append(o)
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(groups)))) as pool:
-        list(pool.map(lambda item: _publish(*item), groups.items()))
+        list(pool.map(_publish, groups.values()))
     return outcomes
 
 

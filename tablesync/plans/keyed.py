@@ -20,10 +20,9 @@ A run that finds no change writes nothing.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions import messages as M
@@ -35,7 +34,8 @@ from tablesync.operators.diff import (BAD, DELETE, INSERT, N_ROWS, OP, SKIP, UPD
 from tablesync.operators.schema import Alignment, align
 from tablesync.plans.describe import described
 from tablesync.plans.report import SyncReport
-from tablesync.sinks.tables import VersionedTable, stage_frame
+from tablesync.sinks.catalog import CatalogTable, Version
+from tablesync.sinks.tables import stage_frame
 from tablesync.sinks.workspace import Workspace
 
 
@@ -46,7 +46,8 @@ class SyncPlan:
     ``changes`` is the staged change set (``op``, keys, payload; bad source keys
     as ``skip`` rows holding only the key). ``new_table`` is the destination
     after the change, computed from the staged rows; it is None when the plan
-    failed or changes nothing.
+    failed or changes nothing. ``target`` and ``base`` are the catalog table that
+    was compared and its version then; a plan made from a DataFrame has neither.
     """
 
     report: SyncReport
@@ -59,62 +60,56 @@ class SyncPlan:
     inserted: DataFrame | None = None
     changes_path: str | None = None
     note: dict = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        """The new table replaces the version that was compared, not one that another writer has added since."""
-        read = getattr(self.destination, "table_version", None)
-        if self.new_table is not None and read is not None:
-            self.new_table.table_version = read
+    target: CatalogTable | None = None
+    base: Version | None = None
 
     @property
     def has_changes(self) -> bool:
         return self.report.ok and (self.report.inserts + self.report.updates + self.report.deletes) > 0
 
-    def publish(self, target: VersionedTable | None, *, note: dict | None = None) -> "SyncResult":
-        """Write the new destination to ``target`` unless there is nothing to write.
+    @property
+    def result(self) -> DataFrame:
+        """The destination as it will be: the new rows, or the old ones if the plan failed or changes nothing."""
+        return self.new_table if self.new_table is not None else self.destination
+
+    def publish(self, note: dict | None = None) -> "SyncResult":
+        """Make the compared table hold the new rows, unless there is nothing to write.
 
-        The commit record notes the key the sync kept unique, so the next sync
-        into this version can skip re-checking the destination's key.
+        The version's note says which key or id the sync kept unique, so the next
+        sync can skip checking it. A plan made from a DataFrame writes nothing;
+        its result holds the new rows.
         """
-        if not self.report.ok or not self.has_changes or target is None:
-            table = self.new_table if (self.new_table is not None and target is None) else self.destination
-            return SyncResult(self.report, self.changes, table, False, None)
-        record = {**self.note, **(note or {})}
-        if self.alignment is not None and self.alignment.keys:
-            record.setdefault("keys", list(self.alignment.keys))
+        if self.target is None or not self.has_changes:
+            return SyncResult(self.report, self.changes, self.result, False)
         try:
-            with described(self.new_table.sparkSession, "write and commit the new destination version"):
-                version = target.publish(self.new_table, note=json.dumps(record))
+            with described(self.target.spark, "write and switch to the new destination version"):
+                self.target.publish(self.new_table, self.base, {**self.note, **(note or {})})
         except Exception as exc:
             rep = SyncReport.failure(M.APPLY_FAILED, f"publishing failed, old version kept: {exc}")
-            return SyncResult(rep, self.changes, self.destination, False, None)
-        return SyncResult(self.report, self.changes, target.read(version), True, version.number)
+            return SyncResult(rep, self.changes, self.destination, False)
+        return SyncResult(self.report, self.changes, self.target.read(), True)
 
 
 @dataclass
 class SyncResult:
-    """A finished sync: its report, the change set and the destination after it."""
+    """A finished sync: its report, the change set, the destination after it and whether that was written."""
 
     report: SyncReport
     changes: DataFrame | None
     table: DataFrame
     published: bool
-    version: int | None
 
 
-def keys_verified(target, keys: list[str], version=None) -> bool:
-    """True when the table's current version (or ``version``) was published by a keyed sync on ``keys``."""
-    cur = version if version is not None else (target.current() if target is not None else None)
-    if cur is None or not cur.note:
-        return False
-    try:
-        return json.loads(cur.note).get("keys") == list(keys)
-    except (ValueError, AttributeError):
-        return False
+def compared_version(dst: DataFrame | CatalogTable) -> tuple[DataFrame, dict]:
+    """The rows to compare, and what a plan must remember about them."""
+    if not isinstance(dst, CatalogTable):
+        return dst, {}
+    base = dst.current()
+    return dst.read(), {"target": dst, "base": base}
 
 
-def _fail(code, msg, dst, alignment=None) -> SyncPlan:
-    return SyncPlan(SyncReport.failure(code, msg), dst, alignment=alignment)
+def _fail(code, msg, dst, alignment=None, **seen) -> SyncPlan:
+    return SyncPlan(SyncReport.failure(code, msg), dst, alignment=alignment, **seen)
 
 
 def _is_streaming(df: DataFrame) -> bool:
@@ -124,19 +119,19 @@ def _is_streaming(df: DataFrame) -> bool:
         return False
 
 
-def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace: Workspace, *,
+def plan_keyed(src: DataFrame, dst: DataFrame | CatalogTable, keys: list[str] | None, workspace: Workspace, *,
                max_deletes: int | None = None, max_delete_share: float | None = None,
                on_bad_key: str = "error", defaults: dict | None = None, scope: Column | None = None,
-               quarantine: bool = False, check_destination_keys: bool = True,
-               destination_rows: int | None = None) -> SyncPlan:
+               quarantine: bool = False, check_destination_keys: bool = True) -> SyncPlan:
     """Check, compare and stage a keyed sync without touching the destination.
 
+    ``dst`` is the catalog table to publish to, or a DataFrame for a dry run.
     ``scope`` limits the sync to destination rows and source rows that satisfy
     it; rows outside stay as they are. ``max_delete_share`` refuses a run that
-    deletes more than that share of the destination's rows (``destination_rows``
-    if the caller knows it, else counted). ``quarantine`` stages the source rows
-    of bad keys, with a ``reason`` column. ``check_destination_keys=False`` skips
-    the destination key check for a destination known to hold its key.
+    deletes more than that share of the destination's rows. ``quarantine`` stages
+    the source rows of bad keys, with a ``reason`` column. The destination key
+    is not checked if the table's version was published by a sync on the same
+    key, or with ``check_destination_keys=False``.
     """
     if on_bad_key not in ("error", "skip"):
         raise ValueError("on_bad_key must be 'error' or 'skip'")
@@ -144,48 +139,50 @@ def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace
         raise ValueError("a sync needs complete snapshots; use the streaming replay for streams")
 
     spark = src.sparkSession
+    dst, seen = compared_version(dst)
+    known = seen["base"].note if seen else {}
     scoped_src = src.where(scope) if scope is not None else src
     with described(spark, "check the source is not empty"):
         empty = scoped_src.isEmpty()
     if empty:
-        return _fail(M.EMPTY_SOURCE, "the source has no rows; nothing was changed", dst)
+        return _fail(M.EMPTY_SOURCE, "the source has no rows; nothing was changed", dst, **seen)
     if not keys:
-        return _fail(M.NO_KEY, "no key columns were given for the destination", dst)
+        return _fail(M.NO_KEY, "no key columns were given for the destination", dst, **seen)
     alignment = align(src, dst, list(keys))
     if not alignment.ok:
-        return _fail(M.COMPARE_FAILED, "; ".join(alignment.problems), dst, alignment)
+        return _fail(M.COMPARE_FAILED, "; ".join(alignment.problems), dst, alignment, **seen)
     keys = alignment.keys
 
-    if check_destination_keys:
+    if check_destination_keys and known.get("keys") != keys:
         bad_dst = key_violations(dst.select(*[F.col(quote(k)) for k in keys]), keys)
         with described(spark, "check the destination key"):
             dst_bad = not bad_dst.isEmpty()
         if dst_bad:
-            return _fail(M.BAD_KEY, "the destination repeats a key or has a NULL key part", dst, alignment)
+            return _fail(M.BAD_KEY, "the destination repeats a key or has a NULL key part", dst, alignment, **seen)
 
     cmp = compare_keyed(src, dst, alignment, scope=scope)
     changes_path = workspace.path("changes")
     with described(spark, "compare and stage the change set"):
-        changes = stage_frame(change_set(cmp, alignment, include_skipped=True), changes_path, partition_by=["op"])
-    with described(spark, "count the staged changes"):
-        counts = {r["op"]: int(r["count"]) for r in changes.groupBy("op").count().collect()}
-    ins, upd, dele, skipped = (counts.get(INSERT, 0), counts.get(UPDATE, 0), counts.get(DELETE, 0),
-                               counts.get(SKIP, 0))
+        changes, counts = stage_frame(
+            change_set(cmp, alignment, include_skipped=True), changes_path, partition_by=["op"],
+            counts={op: F.count_if(F.col("op") == op) for op in (INSERT, UPDATE, DELETE, SKIP)})
+    ins, upd, dele, skipped = (counts[op] for op in (INSERT, UPDATE, DELETE, SKIP))
 
     quarantined = None
     if quarantine:
         with described(spark, "set aside rows of bad source keys"):
             quarantined = stage_frame(bad_key_rows(scoped_src, changes.where(F.col("op") == SKIP), keys),
-                                      workspace.path("quarantine"))
+                                      workspace.path("quarantine"))[0]
+    seen |= {"alignment": alignment, "counts": counts, "quarantine": quarantined, "changes_path": changes_path,
+             "note": {"keys": keys}}
 
     if on_bad_key == "error" and skipped > 0:
         return SyncPlan(SyncReport.failure(M.BAD_KEY, f"{skipped} source keys are NULL or ambiguous"),
-                        dst, changes, alignment=alignment, counts=counts, quarantine=quarantined,
-                        changes_path=changes_path)
+                        dst, changes, **seen)
 
     dst_rows = None
     if max_delete_share is not None:
-        dst_rows = destination_rows
+        dst_rows = known.get("rows")
         if dst_rows is None or scope is not None:
             with described(spark, "count destination rows for the delete guard"):
                 dst_rows = (dst.where(scope) if scope is not None else dst).count()
@@ -193,14 +190,13 @@ def plan_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace
     if not guard.ok:
         limit = max_deletes if max_deletes is not None else f"{max_delete_share:.0%} of {dst_rows} rows"
         return SyncPlan(SyncReport.failure(M.TOO_MANY_DELETES, f"{dele} deletes planned, limit {limit}"),
-                        dst, changes, alignment=alignment, counts=counts, quarantine=quarantined,
-                        changes_path=changes_path)
+                        dst, changes, **seen)
 
     report = SyncReport.success(ins, upd, dele)
     new_table = None
     if ins + upd + dele > 0:
         new_table = apply_keyed(dst, changes, keys, alignment.payload, defaults=defaults)
-    return SyncPlan(report, dst, changes, new_table, alignment, counts, quarantined, changes_path=changes_path)
+    return SyncPlan(report, dst, changes, new_table, **seen)
 
 
 def bad_key_rows(src: DataFrame, bad_keys: DataFrame, keys: list[str], *, salt_buckets: int = 32) -> DataFrame:
@@ -225,40 +221,15 @@ def bad_key_rows(src: DataFrame, bad_keys: DataFrame, keys: list[str], *, salt_b
     return nulls.unionByName(conflicts)
 
 
-def sync_keyed(src: DataFrame, dst: DataFrame, keys: list[str] | None, workspace: Workspace, *,
-               target: VersionedTable | None = None, **options) -> SyncResult:
-    """Plan a keyed sync and publish it to ``target`` (see :func:`plan_keyed`)."""
-    return plan_keyed(src, dst, keys, workspace, **options).publish(target)
-
-
-
-
-def sync_table(src: DataFrame | str, table_name: str, workspace: Workspace, keys: list[str] | None = None, *,
-               id_column: str | None = None, spark: SparkSession | None = None, **options) -> SyncResult:
-    """Sync into a catalog table, switching its location on publish; ``src`` may be a table's name as well.
-
-    With ``keys`` rows match by key, with ``id_column`` by content. Without
-    either the table's own properties ``sync.keys`` and ``sync.id`` say which;
-    if it has neither, the run is refused with ``no_key``.
-    """
-    from tablesync.plans.keyless import plan_keyless
-    from tablesync.sinks.catalog import CatalogTable, table_id, table_keys
-
-    spark = spark or (SparkSession.active() if isinstance(src, str) else src.sparkSession)
-    src = spark.table(src) if isinstance(src, str) else src
-    target = CatalogTable(spark, table_name)
-    if not keys and not id_column:
-        keys = table_keys(spark, table_name)
-        id_column = None if keys else table_id(spark, table_name)
-    if id_column and not keys:
-        return plan_keyless(src, target.read(), id_column, workspace, **options).publish(target)
-    return plan_keyed(src, target.read(), keys, workspace, **options).publish(target)
+def sync_keyed(src: DataFrame, dst: DataFrame | CatalogTable, keys: list[str] | None, workspace: Workspace,
+               **options) -> SyncResult:
+    """Plan a keyed sync and publish it (see :func:`plan_keyed`)."""
+    return plan_keyed(src, dst, keys, workspace, **options).publish()
 
 
-def publish(plan: SyncPlan, target) -> SyncResult:
-    """Publish a checked plan to ``target`` all or nothing (see :meth:`SyncPlan.publish`)."""
-    return plan.publish(target)
+def publish(plan: SyncPlan) -> SyncResult:
+    """Publish a checked plan all or nothing (see :meth:`SyncPlan.publish`)."""
+    return plan.publish()
 
 
-__all__ = ["SyncPlan", "SyncResult", "bad_key_rows", "keys_verified", "plan_keyed", "publish", "sync_keyed",
-           "sync_table", "BAD", "N_ROWS", "OP"]
+__all__ = ["SyncPlan", "SyncResult", "bad_key_rows", "plan_keyed", "publish", "sync_keyed", "BAD", "N_ROWS", "OP"]

@@ -18,9 +18,7 @@ after the deletes, so freed top ids are reused, in ascending payload order.
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,112 +30,99 @@ from tablesync.operators.diff import DELETE, DST_COPIES, INSERT, SRC_COPIES, con
 from tablesync.operators.ids import assign_ids, max_id_value
 from tablesync.operators.schema import align
 from tablesync.plans.describe import described
-from tablesync.plans.keyed import SyncPlan, SyncResult
+from tablesync.plans.keyed import SyncPlan, SyncResult, compared_version
 from tablesync.plans.report import SyncReport
-from tablesync.sinks.tables import VersionedTable, stage_frame
+from tablesync.sinks.catalog import CatalogTable
+from tablesync.sinks.tables import stage_frame
 from tablesync.sinks.workspace import Workspace
 
 NONE_OP = "none"
 
 
-def _fail(code, msg, dst) -> SyncPlan:
-    return SyncPlan(SyncReport.failure(code, msg), dst)
+def _fail(code, msg, dst, **seen) -> SyncPlan:
+    return SyncPlan(SyncReport.failure(code, msg), dst, **seen)
 
 
-def plan_keyless(src: DataFrame, dst: DataFrame, id_col: str | list[str] | None, workspace: Workspace, *,
+def plan_keyless(src: DataFrame, dst: DataFrame | CatalogTable, id_col: str | list[str] | None, workspace: Workspace, *,
                  on_duplicates: str = "error", max_deletes: int | None = None, defaults: dict | None = None,
                  scope: Column | None = None, check_destination_ids: bool = True) -> SyncPlan:
     """Check, compare and stage a keyless sync without touching the destination.
 
+    ``dst`` is the catalog table to publish to, or a DataFrame for a dry run.
+    Its ids are not checked if a sync on the same id column published them.
     ``scope`` limits which rows take part; new ids still follow the highest id
     of the whole destination, so they stay unique across it.
     """
     if on_duplicates not in ("error", "distinct"):
         raise ValueError("on_duplicates must be 'error' or 'distinct'")
     spark = src.sparkSession
+    dst, seen = compared_version(dst)
     scoped_src = src.where(scope) if scope is not None else src
     with described(spark, "check the source is not empty"):
         empty = scoped_src.isEmpty()
     if empty:
-        return _fail(M.EMPTY_SOURCE, "the source has no rows; nothing was changed", dst)
+        return _fail(M.EMPTY_SOURCE, "the source has no rows; nothing was changed", dst, **seen)
     if isinstance(id_col, (list, tuple)):
         if len(id_col) == 0:
-            return _fail(M.NO_KEY, "no id column was given for the destination", dst)
+            return _fail(M.NO_KEY, "no id column was given for the destination", dst, **seen)
         if len(id_col) > 1:
-            return _fail(M.COMPOSITE_ID, "a keyless destination needs exactly one id column", dst)
+            return _fail(M.COMPOSITE_ID, "a keyless destination needs exactly one id column", dst, **seen)
         id_col = id_col[0]
     if not id_col:
-        return _fail(M.NO_KEY, "no id column was given for the destination", dst)
+        return _fail(M.NO_KEY, "no id column was given for the destination", dst, **seen)
     if id_col not in dst.columns:
-        return _fail(M.COMPARE_FAILED, f"id column {id_col!r} is missing from the destination", dst)
+        return _fail(M.COMPARE_FAILED, f"id column {id_col!r} is missing from the destination", dst, **seen)
     id_type = dst.schema[id_col].dataType
     if not isinstance(id_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return _fail(M.COMPARE_FAILED, f"id column {id_col!r} is {id_type.simpleString()}, not an integer", dst)
+        return _fail(M.COMPARE_FAILED, f"id column {id_col!r} is {id_type.simpleString()}, not an integer", dst, **seen)
     alignment = align(src, dst, [], exclude=[id_col])
     if not alignment.ok:
-        return _fail(M.COMPARE_FAILED, "; ".join(alignment.problems), dst)
+        return _fail(M.COMPARE_FAILED, "; ".join(alignment.problems), dst, **seen)
     payload = alignment.payload
     if not payload:
-        return _fail(M.COMPARE_FAILED, "the tables share no column besides the id", dst)
+        return _fail(M.COMPARE_FAILED, "the tables share no column besides the id", dst, **seen)
 
-    if check_destination_ids:
+    if check_destination_ids and not (seen and seen["base"].note.get("id") == id_col):
         bad = key_violations(dst.select(F.col(quote(id_col))), [id_col])
         with described(spark, "check the destination ids"):
             dst_bad = not bad.isEmpty()
         if dst_bad:
-            return _fail(M.BAD_KEY, f"the destination repeats an id or has a NULL id in {id_col!r}", dst)
+            return _fail(M.BAD_KEY, f"the destination repeats an id or has a NULL id in {id_col!r}", dst, **seen)
 
     groups = content_groups(src, dst, payload, id_col, id_type, scope=scope)
     op = F.coalesce(content_op(collapse_source=True), F.lit(NONE_OP))
-    kept = groups.withColumn("op", op).where(
-        (F.col("op") != NONE_OP) | (F.col(SRC_COPIES) > 1) | (F.col(DST_COPIES) > 1))
+    # Repeated payloads that stay are only counted, in one row per task, not stored.
+    watch, insert, delete = Observation(), F.col("op") == INSERT, F.col("op") == DELETE
+    acting = groups.withColumn("op", op).observe(
+        watch, F.count_if(F.col(SRC_COPIES) > 1).alias("source_repeats"),
+        F.count_if(F.col(DST_COPIES) > 1).alias("destination_repeats")).where(insert | delete)
     with described(spark, "compare by content and stage the change set"):
-        staged = stage_frame(kept.select("op", id_col, *[F.col(quote(c)) for c in payload], SRC_COPIES,
-                                         DST_COPIES), workspace.path("changes"), partition_by=["op"])
-    summary = staged.agg(
-        F.count_if(F.col("op") == INSERT).alias("ins"),
-        F.count_if(F.col("op") == DELETE).alias("del"),
-        F.count_if(F.col(SRC_COPIES) > 1).alias("src_rep"),
-        F.count_if(F.col(DST_COPIES) > 1).alias("dst_rep"),
-    )
-    with described(spark, "count the staged changes"):
-        summary = summary.first()
-    ins, dele, src_rep, dst_rep = (int(summary["ins"]), int(summary["del"]),
-                                   int(summary["src_rep"]), int(summary["dst_rep"]))
-    counts = {INSERT: ins, DELETE: dele, "source_repeats": src_rep, "destination_repeats": dst_rep}
-    changes = staged.where(F.col("op").isin(INSERT, DELETE))
+        changes, counts = stage_frame(
+            acting.select("op", id_col, *[F.col(quote(c)) for c in payload], SRC_COPIES, DST_COPIES),
+            workspace.path("changes"), partition_by=["op"],
+            counts={INSERT: F.count_if(insert), DELETE: F.count_if(delete)})
+    counts |= {k: int(v or 0) for k, v in watch.get.items()}
+    ins, dele, src_rep, dst_rep = (counts[k] for k in (INSERT, DELETE, "source_repeats", "destination_repeats"))
+    seen |= {"alignment": alignment, "counts": counts, "note": {"id": id_col}}
 
     if on_duplicates == "error" and src_rep > 0:
         return SyncPlan(SyncReport.failure(M.DUPLICATE_ROWS, f"{src_rep} payloads occur more than once in the source"),
-                        dst, changes, alignment=alignment, counts=counts)
+                        dst, changes, **seen)
     guard = guard_deletes(dele, max_deletes)
     if not guard.ok:
         return SyncPlan(SyncReport.failure(M.TOO_MANY_DELETES, f"{dele} deletes planned, limit {max_deletes}"),
-                        dst, changes, alignment=alignment, counts=counts)
+                        dst, changes, **seen)
 
     note = M.repeat_note(dst_rep) if dst_rep else ""
     report = SyncReport.success(ins, 0, dele, note)
     new_table = numbered = None
     if ins + dele > 0:
-        survivors = delete_by_id(dst, changes.where(F.col("op") == DELETE), id_col)
+        survivors = delete_by_id(dst, changes.where(delete), id_col)
         with described(spark, "number the new rows"):
-            numbered = number_inserts(changes.where(F.col("op") == INSERT).select(
+            numbered = number_inserts(changes.where(insert).select(
                 *[F.col(quote(c)) for c in payload]), survivors, id_col, payload, workspace, rows=ins)
         new_table = append_rows(survivors, numbered, defaults)
-    plan = SyncPlan(report, dst, changes, new_table, alignment, counts, inserted=numbered)
-    plan.note = {"id": id_col}
-    return plan
-
-
-def ids_verified(target, id_col: str) -> bool:
-    """True when the table's current version was published by a keyless sync on ``id_col``."""
-    cur = target.current() if target is not None else None
-    if cur is None or not cur.note:
-        return False
-    try:
-        return json.loads(cur.note).get("id") == id_col
-    except (ValueError, AttributeError):
-        return False
+    return SyncPlan(report, dst, changes, new_table, inserted=numbered, **seen)
 
 
 def number_inserts(inserts: DataFrame, survivors: DataFrame, id_col: str, payload: list[str],
@@ -148,10 +133,9 @@ def number_inserts(inserts: DataFrame, survivors: DataFrame, id_col: str, payloa
     return assign_ids(inserts, id_col, top, payload, workspace, rows=rows, id_type=id_type)
 
 
-def sync_keyless(src: DataFrame, dst: DataFrame, id_col, workspace: Workspace, *,
-                 target: VersionedTable | None = None, **options) -> SyncResult:
-    """Plan a keyless sync and publish it to ``target`` (see :func:`plan_keyless`)."""
-    return plan_keyless(src, dst, id_col, workspace, **options).publish(target)
+def sync_keyless(src: DataFrame, dst: DataFrame | CatalogTable, id_col, workspace: Workspace, **options) -> SyncResult:
+    """Plan a keyless sync and publish it (see :func:`plan_keyless`)."""
+    return plan_keyless(src, dst, id_col, workspace, **options).publish()
 
 
 def insert_with_ids(kept: DataFrame, inserts: DataFrame, id_col: str, payload: list[str], workspace: Workspace, *,

@@ -7,26 +7,25 @@ incomplete extract is refused instead of deleting people, and the next step
 compares against the unchanged destination.
 
 Every accepted step that changes something is published as one new version of
-the destination. Its commit record carries the step number, the counts and the
-staged change set's location, and the reports of the refused or unchanged steps
-since the version before. So the table's own history says how every step up to
-the last published one ended. A restart resumes after that one; later steps are
+the destination. The version's note, a table property, carries the step number,
+the counts and the staged change set's location, and the reports of the refused
+or unchanged steps since the version before. So the table itself says how every
+step up to the last published one ended. A restart resumes after that one; later steps are
 evaluated again against the same destination, which gives the same outcome.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.plans.keyed import keys_verified, plan_keyed
-from tablesync.sinks.records import file_names
-from tablesync.sinks.tables import VersionedTable
+from tablesync.plans.keyed import plan_keyed
+from tablesync.sinks.catalog import CatalogTable
 from tablesync.sinks.workspace import Workspace
 
 STEP_REPORT_SCHEMA = T.StructType([
@@ -63,52 +62,32 @@ class StepReport:
 _STEP_FIELDS = set(StepReport.__dataclass_fields__)
 
 
-def published_steps(target: VersionedTable) -> dict[int, StepReport]:
-    """Steps up to the last one published to ``target``, refused ones included, read from its commit records."""
-    done: dict[int, StepReport] = {}
-    for v in target.history():
-        if not v.note:
-            continue
-        info = json.loads(v.note)
-        for step in [*info.get("earlier", []), info] if "step" in info else []:
-            done[int(step["step"])] = StepReport(**{k: step[k] for k in _STEP_FIELDS if k in step})
-    return done
+def published_steps(target: CatalogTable) -> dict[int, StepReport]:
+    """Steps up to the last one published to ``target``, refused ones included, read from its versions' notes."""
+    return {int(step["step"]): StepReport(**{k: step[k] for k in _STEP_FIELDS if k in step})
+            for note in target.notes() if "step" in note for step in [*note["earlier"], note]}
 
 
-def replay_step(snapshot: DataFrame, step: int, keys: list[str], target: VersionedTable, workspace: Workspace, *,
+def replay_step(snapshot: DataFrame, step: int, keys: list[str], target: CatalogTable, workspace: Workspace, *,
                 max_delete_share: float | None = 0.2, on_bad_key: str = "skip",
                 earlier: Sequence[StepReport] = ()) -> StepReport:
     """Sync ``target`` from one complete snapshot and publish the step if it is accepted.
 
-    ``earlier`` steps, which published nothing, are noted in the commit record.
-
-    The current version is looked up once: its commit record gives the row
-    count for the delete guard and says whether its key is already verified.
+    ``earlier`` steps, which published nothing, are noted with the version.
     """
-    cur = target.current()
-    dst = target.read(cur)
-    rows_before = cur.rows if cur is not None and cur.rows is not None else None
-    if rows_before is None:
-        rows_before = dst.count()
-    plan = plan_keyed(snapshot, dst, keys, workspace, on_bad_key=on_bad_key, max_delete_share=max_delete_share,
-                      check_destination_keys=not keys_verified(target, keys, cur), destination_rows=rows_before)
-    rep = plan.report
-    if not rep.ok:
-        return StepReport(step, rep.rc, rep.reason, 0, 0, 0, int(rows_before))
-    info = StepReport(step, rep.rc, rep.reason, rep.inserts, rep.updates, rep.deletes, int(rows_before),
-                      plan.changes_path)
+    plan = plan_keyed(snapshot, target, keys, workspace, on_bad_key=on_bad_key, max_delete_share=max_delete_share)
+    rep, before = plan.report, plan.base.rows
+    if before is None:
+        before = plan.destination.count()
+    info = StepReport(step, rep.rc, rep.reason, rep.inserts, rep.updates, rep.deletes, before + rep.inserts - rep.deletes,
+                      plan.changes_path if rep.ok else None)
     if plan.has_changes:
-        # Each insert adds one row and each delete removes one, so the new count is known.
-        rows_after = int(rows_before) + rep.inserts - rep.deletes
-        staged = target.stage(plan.new_table, base=cur, rows=rows_after)
-        info.rows_after = staged.rows
-        target.commit(staged, note=json.dumps({
-            **asdict(info), "keys": list(keys), "earlier": [asdict(r) for r in earlier]}))
+        target.publish(plan.new_table, plan.base, {**plan.note, **asdict(info), "earlier": [asdict(r) for r in earlier]})
     return info
 
 
 def replay_snapshots(snapshots: DataFrame, step_col: str, keys: list[str], columns: list[str],
-                     target: VersionedTable, workspace: Workspace, *, max_delete_share: float | None = 0.2,
+                     target: CatalogTable, workspace: Workspace, *, max_delete_share: float | None = 0.2,
                      on_bad_key: str = "skip", reports_path: str | None = None) -> list[StepReport]:
     """Apply every snapshot of ``snapshots`` in ``step_col`` order; one report per step.
 
@@ -128,7 +107,7 @@ def replay_snapshots(snapshots: DataFrame, step_col: str, keys: list[str], colum
             reports.append(done[k])
             continue
         if last is not None and k < last:
-            reports.append(StepReport(k, *LATE_STEP, 0, 0, 0, target.current().rows))
+            reports.append(StepReport(k, *LATE_STEP, 0, 0, 0, target.read().count()))
             continue
         snap = snapshots.where(F.col(step_col) == k).select(*keys, *columns)
         report = replay_step(snap, k, keys, target, workspace, max_delete_share=max_delete_share,
@@ -138,8 +117,10 @@ def replay_snapshots(snapshots: DataFrame, step_col: str, keys: list[str], colum
         reports.append(report)
     if reports_path is not None:
         spark = snapshots.sparkSession
-        known = {r[0] for r in spark.read.parquet(reports_path).select(step_col).collect()} if file_names(
-            spark, reports_path) else set()
+        try:
+            known = {r[0] for r in spark.read.parquet(reports_path).select(step_col).collect()}
+        except AnalysisException:  # nothing has been reported there yet
+            known = set()
         new = [r for r in reports if r.step not in known]
         if new:
             step_reports_df(spark, new, step_col).coalesce(1).write.mode("append").parquet(reports_path)

@@ -1,212 +1,29 @@
-"""Destination tables that publish a whole new version or nothing.
-
-Spark's Parquet tables have no transactional update, and overwriting a path
-while reading it destroys the data. A :class:`VersionedTable` therefore keeps
-each version in its own folder and a commit log beside them:
-
-``<root>/data/<version folder>/``   the rows of one version, never modified;
-``<root>/_commits/N.json``          one small record naming version N's folder.
-
-A writer first writes the data folder (invisible to readers), then commits by
-writing record N+1. Readers take the highest committed record, so they see the
-whole old table or the whole new one. A stop at any point leaves at most an
-uncommitted folder, which no reader looks at; a rerun writes a fresh folder.
-Of several writers racing for the same N one succeeds: the record is created
-whole and only if it doesn't exist.
-
-A table may start from an existing path (``initial``): until the first commit
-it reads as that path, which is never written to.
-"""
+"""Writing rows once so that later steps read the same stored rows."""
 
 from __future__ import annotations
 
-import datetime as _dt
-import json
-import uuid
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
-
-from tablesync.sinks.records import create_once, file_names, read_text
-
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("group_id", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("note", T.StringType()),
-    T.StructField("version", T.LongType()),
-])
-
-
-@dataclass
-class Version:
-    """A committed (or, with number None, initial) version of a table."""
-
-    number: int
-    path: str
-    rows: int | None = None
-    kind: str = "initial"
-    note: str | None = None
-
-
-@dataclass
-class StagedVersion:
-    """Rows written to a data folder but not yet committed."""
-
-    path: str
-    rows: int
-    base: Version
-
-
-class VersionedTable:
-    """A folder-backed table with all-or-nothing publishing."""
-
-    def __init__(self, spark: SparkSession, root: str, *, initial: str | None = None,
-                 schema: T.StructType | None = None, fmt: str = "parquet"):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.initial = initial
-        self.schema = schema
-        self.fmt = fmt
-
-    # Reading ---------------------------------------------------------------
-
-    def history(self) -> list[Version]:
-        """Committed versions, oldest first (a handful of small records)."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*.json")
-            rows = log.select("version", "path", "rows", "kind", "note").orderBy("version").collect()
-        except AnalysisException:
-            return []
-        return [Version(int(r["version"]), r["path"], r["rows"], r["kind"], r["note"]) for r in rows]
-
-    def current(self) -> Version | None:
-        """The version readers see: the last commit, else the initial path."""
-        numbers = [int(stem) for name in file_names(self.spark, f"{self.root}/_commits")
-                   if (stem := name.removesuffix(".json")) != name and stem.isdecimal()]
-        if numbers:
-            r = json.loads(read_text(self.spark, self._record_path(max(numbers))))
-            return Version(r["version"], r["path"], r["rows"], r["kind"], r["note"])
-        if self.initial is not None:
-            return Version(0, self.initial)
-        return None
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of ``version`` (default: the current one), with the declared schema if any."""
-        cur = version if version is not None else self.current()
-        if cur is None or not cur.path:
-            if self.schema is None:
-                raise FileNotFoundError(f"table {self.root} has no rows yet and no schema")
-            return self._marked(self.spark.createDataFrame([], self.schema), cur or Version(0, ""))
-        reader = self.spark.read.format(self.fmt)
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return self._marked(reader.load(cur.path), cur)
-
-    def _marked(self, df: DataFrame, version: Version) -> DataFrame:
-        """``df`` remembering which version of which table it shows."""
-        df.table_version = (self.root, version)
-        return df
-
-    # Writing ---------------------------------------------------------------
-
-    def stage(self, df: DataFrame, base: Version | None = None, rows: int | None = None) -> StagedVersion:
-        """Write ``df`` to a new data folder without making it visible.
-
-        ``base`` is the version ``df`` was derived from (default: the one its sync
-        plan read from this table, else the current one);
-        committing fails if the table has moved past it meanwhile. ``rows`` is
-        the row count when the caller knows it; otherwise the written files are
-        counted.
-        """
-        root, seen = getattr(df, "table_version", (None, None))
-        base = base or (seen if root == self.root else None) or self.current() or Version(0, "")
-        path = f"{self.root}/data/v{base.number + 1:09d}-{uuid.uuid4().hex[:12]}"
-        df.write.format(self.fmt).mode("errorifexists").save(path)
-        if rows is None:
-            rows = self.spark.read.format(self.fmt).load(path).count()
-        return StagedVersion(path, rows, base)
-
-    def commit(self, staged: StagedVersion, *, group_id: str | None = None, kind: str = "publish",
-               note: str | None = None) -> Version:
-        """Make a staged folder the current version.
-
-        ``note`` is kept in the commit record (for example, which step of a
-        replay this is), so the record itself says what was published. Fails if
-        another writer committed since ``staged`` was taken.
-        """
-        cur = self.current() or Version(0, "")
-        if cur.number != staged.base.number:
-            raise RuntimeError(f"table {self.root} moved from version {staged.base.number} to {cur.number}")
-        return self._record(cur.number + 1, staged.path, staged.rows, kind, group_id, note)
-
-    def revert(self, to: Version, *, undo: Version, group_id: str | None = None) -> Version:
-        """Take back the commit ``undo`` by one that points at the earlier version ``to``.
-
-        A version without a path stands for a table before its first load.
-        Fails if another writer has committed on top of ``undo``.
-        """
-        return self._record(undo.number + 1, to.path, to.rows, "revert", group_id, to.note)
-
-    def _record_path(self, number: int) -> str:
-        return f"{self.root}/_commits/{number:09d}.json"
-
-    def _record(self, number: int, path: str, rows: int | None, kind: str, group_id: str | None,
-                note: str | None) -> Version:
-        record = {"version": number, "path": path, "rows": rows, "kind": kind, "group_id": group_id,
-                  "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(), "note": note}
-        if not create_once(self.spark, self._record_path(number), json.dumps(record)):
-            raise RuntimeError(f"another writer committed version {number} of table {self.root}")
-        return Version(number, path, rows, kind, note)
-
-    def publish(self, df: DataFrame, *, note: str | None = None) -> Version:
-        """Stage and commit in one call."""
-        return self.commit(self.stage(df), note=note)
-
-
-def publish_group(items: list[tuple[VersionedTable, DataFrame]], *, group_id: str | None = None) -> bool:
-    """Publish several tables so that all switch or none stays switched.
-
-    Every new version is written first, several at a time; a failure there
-    commits nothing. Then the tables are switched one by one, and a failure while switching reverts the
-    ones already switched. Readers may briefly see a mix during the switch.
-    """
-    gid = group_id or uuid.uuid4().hex
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, min(4, len(items)))) as pool:
-            versions = list(pool.map(lambda item: item[0].stage(item[1]), items))
-    except Exception:
-        return False
-    staged = [(t, v) for (t, _), v in zip(items, versions)]
-    switched: list[tuple[VersionedTable, Version, Version]] = []
-    try:
-        for t, s in staged:
-            switched.append((t, s.base, t.commit(s, group_id=gid)))
-    except Exception:
-        for t, base, done in reversed(switched):
-            t.revert(base, undo=done, group_id=gid)
-        return False
-    return True
+from pyspark.sql import Column, DataFrame, Observation
 
 
-def stage_frame(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> DataFrame:
+def stage_frame(df: DataFrame, path: str, *, partition_by: list[str] | None = None,
+                counts: dict[str, Column] | None = None) -> tuple[DataFrame, dict[str, int]]:
     """Write ``df`` once and read it back with its declared schema.
 
-    Later steps (guards, counts, the apply) all read the same stored rows, and
-    the lineage back to the inputs is cut.
+    Later steps (guards, the apply) all read the same stored rows, and the
+    lineage back to the inputs is cut. ``counts`` are aggregates taken while
+    writing, so that no job reads the rows again to count them.
     """
-    writer = df.write.mode("errorifexists")
+    watch, rows = Observation(), df
+    if counts:
+        rows = df.observe(watch, *[column.alias(name) for name, column in counts.items()])
+    writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
+    return stored, {name: int(watch.get[name] or 0) for name in counts or {}}
 
 
 def write_changes(changes: DataFrame, path: str, op_col: str = "op") -> DataFrame:
     """Save a change set once, split by ``op``, and read it back: a dry run that later steps reuse."""
-    return stage_frame(changes, path, partition_by=[op_col])
+    return stage_frame(changes, path, partition_by=[op_col])[0]

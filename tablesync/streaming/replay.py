@@ -7,7 +7,7 @@ once. Snapshots that are complete are then applied in step order, each as one
 guarded sync (see :mod:`tablesync.plans.replay`).
 
 Restarts are safe twice over: the stream's checkpoint records which files were
-copied, and the destination's commit records say which steps were published.
+copied, and the notes of the destination's versions say which steps were published.
 One report row per step is kept in ``<workspace>/step-reports``.
 """
 
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.plans.replay import STEP_REPORT_SCHEMA, StepReport, replay_snapshots
-from tablesync.sinks.tables import VersionedTable
+from tablesync.sinks.catalog import CatalogTable
 from tablesync.sinks.workspace import Workspace
 
 
 def stream_replay(spark: SparkSession, source: str, schema: T.StructType, step_col: str, keys: list[str],
-                  columns: list[str], target: VersionedTable, workspace: Workspace, checkpoint: str, *,
+                  columns: list[str], target: CatalogTable, workspace: Workspace, checkpoint: str, *,
                   max_delete_share: float | None = 0.2, files_per_batch: int | None = None,
                   complete: Iterable[int] | None = None) -> list[StepReport]:
     """Take in all files that have landed, apply the complete snapshots, and return one report per step.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync import Workspace, align, classify_changes, plan_keyed, plan_keyless
-from tablesync.sinks.tables import VersionedTable
+from tablesync.jobs.tables import new_table
 
 KV = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
 IV = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("v", T.StringType())])
@@ -53,11 +53,11 @@ def test_delete_limit_is_strictly_more(spark, ws, limit, rc):
 
 
 def test_identical_tables_change_and_write_nothing(spark, ws, tmp_path):
-    target = VersionedTable(spark, str(tmp_path / "t"), schema=KV)
-    target.publish(df(spark, [(1, "a"), (2, None)]))
-    result = plan_keyed(df(spark, [(1, "a"), (2, None)]), target.read(), ["k"], ws).publish(target)
+    target = new_table(Workspace(spark, str(tmp_path)), "t", KV)
+    target.publish(df(spark, [(1, "a"), (2, None)]), target.current())
+    result = plan_keyed(df(spark, [(1, "a"), (2, None)]), target, ["k"], ws).publish()
     assert counts(result.report) == (0, "ok", 0, 0, 0)
-    assert not result.published and len(target.history()) == 1
+    assert not result.published and len(target.notes()) == 1
 
 
 def test_no_key(spark, ws):

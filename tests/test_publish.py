@@ -1,18 +1,15 @@
-"""Versioned tables publish all or nothing, and groups switch together or not at all."""
+"""Catalog tables change whole or not at all, never undo another writer's change, and switch together in groups."""
 
 from __future__ import annotations
 
-import threading
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 from pyspark.sql import types as T
 
-from tablesync import Workspace, plan_keyed
-from tablesync.plans.batch import SyncSpec, sync_many
-from tablesync.plans.keyed import sync_table
-from tablesync.sinks.catalog import CatalogTable
-from tablesync.sinks.tables import VersionedTable, publish_group
+from tablesync import Workspace, plan_keyed, plan_keyless
+from tablesync.jobs.tables import new_table
+from tablesync.plans.batch import SyncSpec, publish_plans, sync_many
+from tablesync.plans.database import sync_table
+from tablesync.sinks.catalog import CatalogTable, TableMoved, publish_group
 
 KV = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
 
@@ -21,158 +18,142 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_versions_start_from_initial_path_and_never_write_it(spark, tmp_path):
-    initial = str(tmp_path / "given")
-    spark.createDataFrame([(1, "a")], KV).write.parquet(initial)
-    t = VersionedTable(spark, str(tmp_path / "t"), initial=initial, schema=KV)
-    assert t.current().number == 0 and rows(t.read()) == [(1, "a")]
-    v = t.publish(spark.createDataFrame([(2, "b")], KV))
-    assert v.number == 1 and rows(t.read()) == [(2, "b")]
-    assert rows(spark.read.parquet(initial)) == [(1, "a")]
+@pytest.fixture
+def table(spark, tmp_path):
+    """Makes tables with two columns that hold the given rows."""
+    def made(name: str, *held: tuple) -> CatalogTable:
+        t = new_table(Workspace(spark, str(tmp_path)), name, KV)
+        if held:
+            t.publish(spark.createDataFrame(list(held), KV), t.current())
+        return t
+    return made
 
 
-def test_failed_write_leaves_old_version(spark, tmp_path):
-    t = VersionedTable(spark, str(tmp_path / "t"), schema=KV)
-    t.publish(spark.createDataFrame([(1, "a")], KV))
-    # Division by zero fails inside the write job, after some tasks may have written files.
-    bad = spark.range(10).selectExpr("CAST(10 / (id - 5) AS INT) AS k", "'x' AS v")
-    with pytest.raises(Exception):
-        t.publish(bad)
-    assert t.current().number == 1 and rows(t.read()) == [(1, "a")]
-
-
-def test_apply_failure_reports_minus_three(spark, tmp_path):
-    ws = Workspace(spark, str(tmp_path / "ws"))
-    t = VersionedTable(spark, str(tmp_path / "t"), schema=KV)
-    t.publish(spark.createDataFrame([(1, "a")], KV))
-    plan = plan_keyed(spark.createDataFrame([(1, "b")], KV), t.read(), ["k"], ws)
-    plan.new_table = spark.range(3).selectExpr("CAST(1 / (id - 1) AS INT) AS k", "'x' AS v")
-    result = plan.publish(t)
-    assert (result.report.rc, result.report.reason) == (-3, "apply_failed")
-    assert (result.report.inserts, result.report.updates, result.report.deletes) == (0, 0, 0)
-    assert rows(t.read()) == [(1, "a")]
+@pytest.fixture
+def ws(spark, tmp_path):
+    return Workspace(spark, str(tmp_path / "ws"))
 
 
-def test_group_publish_is_all_or_nothing(spark, tmp_path):
-    a = VersionedTable(spark, str(tmp_path / "a"), schema=KV)
-    b = VersionedTable(spark, str(tmp_path / "b"), schema=KV)
-    a.publish(spark.createDataFrame([(1, "a")], KV))
-    b.publish(spark.createDataFrame([(1, "b")], KV))
-    broken = spark.range(3).selectExpr("CAST(1 / (id - 1) AS INT) AS k", "'x' AS v")
-    ok = publish_group([(a, spark.createDataFrame([(2, "a")], KV)), (b, broken)])
-    assert not ok
-    assert rows(a.read()) == [(1, "a")] and rows(b.read()) == [(1, "b")]
-    assert publish_group([(a, spark.createDataFrame([(2, "a")], KV)), (b, spark.createDataFrame([(2, "b")], KV))])
-    assert rows(a.read()) == [(2, "a")] and rows(b.read()) == [(2, "b")]
-
-
-def test_group_with_a_refused_sync_publishes_nothing(spark, tmp_path):
-    ws = Workspace(spark, str(tmp_path / "ws"))
-    a = VersionedTable(spark, str(tmp_path / "a"), schema=KV)
-    b = VersionedTable(spark, str(tmp_path / "b"), schema=KV)
-    a.publish(spark.createDataFrame([(1, "a")], KV))
-    b.publish(spark.createDataFrame([(1, "b"), (2, "c")], KV))
-    specs = [
-        SyncSpec("a", "g", spark.createDataFrame([(1, "new")], KV), a, keys=["k"]),
-        SyncSpec("b", "g", spark.createDataFrame([(1, "b")], KV), b, keys=["k"], max_deletes=0),
-        SyncSpec("c", "solo", spark.createDataFrame([(5, "x")], KV), VersionedTable(
-            spark, str(tmp_path / "c"), schema=KV), keys=["k"]),
-    ]
-    out = {o.spec.name: o for o in sync_many(specs, ws)}
-    assert out["a"].report.rc == 0 and not out["a"].published
-    assert out["b"].report.reason == "too_many_deletes" and not out["b"].published
-    assert out["c"].published
-    assert rows(a.read()) == [(1, "a")] and rows(b.read()) == [(1, "b"), (2, "c")]
+def broken(spark):
+    """Fails while it is written, after some tasks may have written files."""
+    return spark.range(10).selectExpr("CAST(10 / (id - 5) AS INT) AS k", "'x' AS v")
 
 
-def test_second_writer_on_same_version_fails(spark, tmp_path):
-    t = VersionedTable(spark, str(tmp_path / "t"), schema=KV)
-    s1 = t.stage(spark.createDataFrame([(1, "a")], KV))
-    s2 = t.stage(spark.createDataFrame([(2, "b")], KV))
-    t.commit(s1)
-    with pytest.raises(RuntimeError):
-        t.commit(s2)
-    assert rows(t.read()) == [(1, "a")]
+def test_versions_start_from_given_files_and_never_write_them(spark, tmp_path):
+    given = str(tmp_path / "given")
+    spark.createDataFrame([(1, "a")], KV).write.parquet(given)
+    t = new_table(Workspace(spark, str(tmp_path)), "t", KV, given, keys=["k"])
+    before = t.read()
+    assert rows(before) == [(1, "a")] and t.keys() == ["k"] and t.id_column() is None and t.notes() == []
+    version = t.publish(spark.createDataFrame([(2, "b"), (3, "c")], KV), t.current(), {"why": "test"})
+    assert version.rows == 2 and rows(t.read()) == [(2, "b"), (3, "c")] and [n["why"] for n in t.notes()] == ["test"]
+    assert rows(before) == rows(spark.read.parquet(given)) == [(1, "a")]
 
 
-def test_catalog_table_switches_location_and_reads_stored_keys(spark, tmp_path):
-    first = str(tmp_path / "first")
-    spark.createDataFrame([(1, "a"), (2, "b")], KV).write.parquet(first)
-    spark.sql(f"CREATE TABLE sync_people (k INT, v STRING) USING parquet LOCATION '{first}' "
-              "TBLPROPERTIES ('sync.keys' = 'k')")
-    try:
-        ws = Workspace(spark, str(tmp_path / "ws"))
-        result = sync_table(spark.createDataFrame([(1, "a"), (3, "c")], KV), "sync_people", ws)
-        assert (result.report.inserts, result.report.deletes, result.published) == (1, 1, True)
-        assert rows(spark.table("sync_people")) == [(1, "a"), (3, "c")]
-        assert rows(spark.read.parquet(first)) == [(1, "a"), (2, "b")]
-        assert CatalogTable(spark, "sync_people").location().split(":", 1)[1].startswith(f"{first}__versions/")
-        again = sync_table(spark.createDataFrame([(1, "a"), (3, "c")], KV), "sync_people", ws)
-        assert not again.published
-    finally:
-        spark.sql("DROP TABLE IF EXISTS sync_people")
+def test_failed_write_leaves_old_rows_and_reports_minus_three(spark, table, ws):
+    t = table("t", (1, "a"))
+    with pytest.raises(Exception):
+        t.publish(broken(spark), t.current())
+    plan = plan_keyed(spark.createDataFrame([(1, "b")], KV), t, ["k"], ws)
+    plan.new_table = broken(spark)
+    result = plan.publish()
+    assert result.report.as_tuple()[:2] == (-3, "apply_failed") and result.report.as_tuple()[3:] == (0, 0, 0)
+    assert rows(t.read()) == [(1, "a")]
 
 
-def test_plan_does_not_overwrite_a_later_commit(spark, tmp_path):
-    """Another writer commits between planning and publishing: the publish fails and that writer's rows stay."""
-    schema = "k long, v string"
-    root = str(tmp_path / "shared")
-    table, other = VersionedTable(spark, root), VersionedTable(spark, root)
-    table.publish(spark.createDataFrame([(1, "a")], schema))
-    plan = plan_keyed(spark.createDataFrame([(1, "b")], schema), table.read(), ["k"], Workspace(spark, str(tmp_path / "w")))
-    other.publish(spark.createDataFrame([(1, "a"), (2, "theirs")], schema))
-    result = plan.publish(table)
+@pytest.mark.parametrize("change", ["another sync", "rows added in place"])
+@pytest.mark.parametrize("mode", ["keyed", "by content"])
+def test_plan_does_not_undo_a_later_change(spark, table, ws, change, mode):
+    t, source = table("t", (1, "a")), spark.createDataFrame([(5, "b")], KV)
+    plan = plan_keyed(source, t, ["k"], ws) if mode == "keyed" else plan_keyless(source.select("v"), t, "k", ws)
+    assert plan.has_changes
+    other = CatalogTable(spark, t.name)
+    if change == "another sync":
+        other.publish(spark.createDataFrame([(1, "a"), (2, "theirs")], KV), other.current())
+    else:
+        spark.sql(f"INSERT INTO {t.name} VALUES (2, 'theirs')")
+    result = plan.publish()
     assert result.report.reason == "apply_failed" and not result.published
-    assert {tuple(r) for r in table.read().collect()} == {(1, "a"), (2, "theirs")}
-
+    assert rows(t.read()) == [(1, "a"), (2, "theirs")]
 
-def test_of_simultaneous_commits_one_succeeds(spark, tmp_path):
-    t = VersionedTable(spark, str(tmp_path / "t"), schema=KV)
-    staged = [t.stage(spark.createDataFrame([(i, "x")], KV)) for i in range(6)]
-    start = threading.Barrier(len(staged))
 
-    def attempt(s):
-        start.wait()
-        try:
-            return t.commit(s).path
-        except RuntimeError:
-            return None
+def test_rows_added_in_place_end_what_a_sync_vouched_for(spark, table, ws):
+    t = table("t", (1, "a"))
+    assert plan_keyed(spark.createDataFrame([(2, "b")], KV), t, ["k"], ws).publish().published
+    assert t.current().note["keys"] == ["k"] and t.current().rows == 1
+    spark.sql(f"INSERT INTO {t.name} VALUES (2, 'again')")
+    assert t.current().note == {}
+    assert plan_keyed(spark.createDataFrame([(3, "c")], KV), t, ["k"], ws).report.reason == "bad_key"
 
-    with ThreadPoolExecutor(len(staged)) as pool:
-        won = [p for p in pool.map(attempt, staged) if p]
-    assert len(won) == 1 and t.current().path == won[0] and len(t.history()) == 1
 
+def test_group_publish_is_all_or_nothing(spark, table):
+    a, b = table("a", (1, "a")), table("b", (1, "b"))
+    new = spark.createDataFrame([(2, "n")], KV)
+    assert not publish_group([(a, new, a.current(), {}), (b, broken(spark), b.current(), {})])
+    stale = b.current()
+    b.publish(spark.createDataFrame([(3, "theirs")], KV), stale)
+    assert not publish_group([(a, new, a.current(), {}), (b, new, stale, {})])
+    assert not publish_group([(a, new, a.current(), {}), (b, None, stale, {})])
+    assert rows(a.read()) == [(1, "a")] and rows(b.read()) == [(3, "theirs")]
+    assert publish_group([(a, new, a.current(), {}), (b, new, b.current(), {})])
+    assert rows(a.read()) == rows(b.read()) == [(2, "n")]
 
-def test_leftovers_of_a_stopped_commit_do_not_block_the_next(spark, tmp_path):
-    t = VersionedTable(spark, str(tmp_path / "t"), schema=KV)
-    t.publish(spark.createDataFrame([(1, "a")], KV))
-    (tmp_path / "t" / "_commits" / "000000002").mkdir()
-    (tmp_path / "t" / "_commits" / ".half").write_text('{"version": 2, "pa')
-    assert t.publish(spark.createDataFrame([(2, "b")], KV)).number == 2
-    assert rows(t.read()) == [(2, "b")] and [v.number for v in t.history()] == [1, 2]
 
-
-def test_failed_group_leaves_a_first_load_table_empty(spark, tmp_path, monkeypatch):
-    a = VersionedTable(spark, str(tmp_path / "a"), schema=KV)
-    b = VersionedTable(spark, str(tmp_path / "b"), schema=KV)
+def test_failed_group_leaves_a_first_load_table_empty(spark, table, monkeypatch):
+    a, b = table("a"), table("b")
 
     def refuse(*_, **__):
         raise RuntimeError("storage is full")
 
     monkeypatch.setattr(b, "commit", refuse)
     new = spark.createDataFrame([(1, "a")], KV)
-    assert not publish_group([(a, new), (b, new)])
+    assert not publish_group([(a, new, a.current(), {}), (b, new, b.current(), {})])
     assert rows(a.read()) == [] and rows(b.read()) == []
-    a.publish(new)
+    a.publish(new, a.current())
+    assert rows(a.read()) == [(1, "a")]
+
+
+def test_group_with_a_refused_sync_publishes_nothing(spark, table, ws):
+    a, b, c = table("a", (1, "a")), table("b", (1, "b"), (2, "c")), table("c")
+    specs = [SyncSpec("a", "g", spark.createDataFrame([(1, "new")], KV), a, keys=["k"]),
+             SyncSpec("b", "g", spark.createDataFrame([(1, "b")], KV), b, keys=["k"], max_deletes=0),
+             SyncSpec("c", "solo", spark.createDataFrame([(5, "x")], KV), c, keys=["k"])]
+    out = {o.spec.name: o for o in sync_many(specs, ws)}
+    assert out["a"].report.rc == 0 and not out["a"].published
+    assert out["b"].report.reason == "too_many_deletes" and not out["b"].published
+    assert out["c"].published
+    assert rows(a.read()) == [(1, "a")] and rows(b.read()) == [(1, "b"), (2, "c")]
+
+
+def test_unchanged_member_of_a_group_must_not_have_moved(spark, table, ws):
+    a, b = table("a", (1, "a")), table("b", (1, "b"))
+    plans = [plan_keyed(spark.createDataFrame([(1, "new")], KV), a, ["k"], ws),
+             plan_keyed(spark.createDataFrame([(1, "b")], KV), b, ["k"], ws)]
+    b.publish(spark.createDataFrame([(9, "theirs")], KV), b.current())
+    assert not publish_plans(plans) and plans[0].report.reason == "apply_failed"
     assert rows(a.read()) == [(1, "a")]
 
 
-def test_partitioned_catalog_table_is_refused(spark, tmp_path):
-    spark.sql(f"CREATE TABLE sync_parts (k INT, v STRING) USING parquet PARTITIONED BY (v) LOCATION '{tmp_path}/parts'")
+def test_second_writer_on_same_version_fails(spark, table):
+    t = table("t")
+    base, staged = t.current(), [t.stage(spark.createDataFrame([(i, "x")], KV)) for i in range(2)]
+    t.commit(staged[0], base)
+    with pytest.raises(TableMoved):
+        t.commit(staged[1], base)
+    assert rows(t.read()) == [(0, "x")]
+
+
+def test_named_table_declares_its_key_and_keeps_versions_beside_it(spark, tmp_path, ws):
+    first = str(tmp_path / "first")
+    spark.createDataFrame([(1, "a"), (2, "b")], KV).write.parquet(first)
+    spark.sql(f"CREATE TABLE sync_people (k INT, v STRING) USING parquet LOCATION '{first}' "
+              "TBLPROPERTIES ('sync.keys' = 'k')")
     try:
-        spark.sql("INSERT INTO sync_parts VALUES (1, 'a')")
-        result = sync_table(spark.createDataFrame([(2, "b")], KV), "sync_parts", Workspace(spark, str(tmp_path / "ws")), ["k"])
-        assert result.report.reason == "apply_failed" and "partitioned" in result.report.msg
-        assert rows(spark.table("sync_parts")) == [(1, "a")]
+        result = sync_table(spark.createDataFrame([(1, "a"), (3, "c")], KV), "sync_people", ws)
+        assert (result.report.inserts, result.report.deletes, result.published) == (1, 1, True)
+        assert rows(spark.table("sync_people")) == [(1, "a"), (3, "c")]
+        assert rows(spark.read.parquet(first)) == [(1, "a"), (2, "b")]
+        assert CatalogTable(spark, "sync_people").location().split(":", 1)[1].startswith(f"{first}__versions/")
+        assert not sync_table(spark.createDataFrame([(1, "a"), (3, "c")], KV), "sync_people", ws).published
     finally:
-        spark.sql("DROP TABLE IF EXISTS sync_parts")
+        spark.sql("DROP TABLE IF EXISTS sync_people")

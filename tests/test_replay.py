@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tablesync import Workspace
 from tablesync.jobs.snapshots import DESTINATION_SCHEMA, MAX_DELETE_SHARE, replay_target
-from tablesync.jobs.tables import SCHEMAS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, load
+from tablesync.jobs.tables import SCHEMAS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, load, new_table
 from tablesync.plans.replay import replay_snapshots
-from tablesync.sinks.tables import VersionedTable
 from tablesync.streaming.replay import stream_replay, stream_step_reports
 
 
@@ -41,7 +40,7 @@ def test_guard_refuses_a_step_that_deletes_too_much(spark, tmp_path):
                         F.lit(None).cast("timestamp").alias("updated_at")))
 
     snaps = snap(1, 10).unionByName(snap(2, 5)).unionByName(snap(3, 9)).select(*schema.names)
-    target = VersionedTable(spark, str(tmp_path / "t"), schema=DESTINATION_SCHEMA)
+    target = new_table(Workspace(spark, str(tmp_path)), "t", DESTINATION_SCHEMA)
     reports = replay_snapshots(snaps, "snap_no", SNAPSHOT_KEY, SNAPSHOT_COLUMNS, target, ws, max_delete_share=0.2)
     assert [(r.step, r.rc, r.inserts, r.deletes, r.rows_after) for r in reports] == [
         (1, 0, 10, 0, 10), (2, -2, 0, 0, 10), (3, 0, 0, 1, 9)]
@@ -55,11 +54,11 @@ def test_restart_resumes_after_last_published_step(spark, sf0001, tmp_path):
     target = replay_target(spark, ws)
     replay_snapshots(snapshots.where(F.col("snap_no") <= 2), "snap_no", SNAPSHOT_KEY, SNAPSHOT_COLUMNS, target, ws,
                      max_delete_share=MAX_DELETE_SHARE)
-    published = len(target.history())
+    published = len(target.notes())
     resumed = replay_snapshots(snapshots, "snap_no", SNAPSHOT_KEY, SNAPSHOT_COLUMNS, target, ws,
                                max_delete_share=MAX_DELETE_SHARE)
     assert [r.as_tuple() for r in resumed] == [r.as_tuple() for r in expected]
-    assert len(target.history()) == len(expected_target.history()) >= published
+    assert len(target.notes()) == len(expected_target.notes()) >= published
     assert rows(target.read()) == rows(expected_target.read())
 
 
@@ -106,7 +105,7 @@ def test_snapshot_landing_in_parts_is_applied_once_and_whole(spark, sf0001, tmp_
     # The first file holds all of snapshot 1 and half of snapshot 2. The run stops before it can report.
     snapshots.where("snap_no <= 2").where(~F.coalesce(late, F.lit(False))).coalesce(1).write.parquet(str(landing / "one"))
     with monkeypatch.context() as broken:
-        broken.setattr("tablesync.plans.replay.file_names", lambda *_: 1 / 0)
+        broken.setattr("tablesync.plans.replay.step_reports_df", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             run(complete=[1])
     assert [r.step for r in run(complete=[1])] == [1]

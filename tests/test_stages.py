@@ -9,7 +9,7 @@ from tablesync import Workspace, align
 from tablesync.jobs import roster
 from tablesync.jobs.tables import SCHEMAS, load
 from tablesync.operators.approx import approx_change_counts
-from tablesync.plans.keyed import sync_table
+from tablesync.plans.database import sync_table
 
 
 def same_rows(a, b):

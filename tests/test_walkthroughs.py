@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 from tablesync import Workspace, align, classify_changes, plan_keyed, plan_keyless, rows_not_in, tagged_diff
-from tablesync.sinks.tables import VersionedTable
+from tablesync.jobs.tables import new_table
 
 STOCK = T.StructType([
     T.StructField("depot", T.StringType()),
@@ -48,14 +48,14 @@ def test_keyed_differences_both_ways(spark):
 def test_keyed_sync_makes_destination_equal_source(spark, tmp_path):
     ws = Workspace(spark, str(tmp_path / "ws"))
     src = spark.createDataFrame(COUNTED, STOCK)
-    target = VersionedTable(spark, str(tmp_path / "stock"), schema=STOCK)
-    target.publish(spark.createDataFrame(COPY, STOCK))
-    result = plan_keyed(src, target.read(), KEY, ws).publish(target)
+    target = new_table(Workspace(spark, str(tmp_path)), "stock", STOCK)
+    target.publish(spark.createDataFrame(COPY, STOCK), target.current())
+    result = plan_keyed(src, target, KEY, ws).publish()
     rep = result.report
     assert (rep.rc, rep.inserts, rep.updates, rep.deletes) == (0, 1, 2, 1)
     assert rep.msg == "  Rows deleted:1 \r  Rows inserted:1 \r  Rows updated:2 \r"
     assert {tuple(r) for r in target.read().collect()} == set(COUNTED)
-    again = plan_keyed(src, target.read(), KEY, ws).publish(target)
+    again = plan_keyed(src, target, KEY, ws).publish()
     assert (again.report.inserts, again.report.updates, again.report.deletes) == (0, 0, 0)
     assert not again.published
 
@@ -63,9 +63,9 @@ def test_keyed_sync_makes_destination_equal_source(spark, tmp_path):
 def test_keyless_sync_reuses_ids_in_payload_order(spark, tmp_path):
     ws = Workspace(spark, str(tmp_path / "ws"))
     src = spark.createDataFrame(UNNUMBERED, STOCK_ID)
-    target = VersionedTable(spark, str(tmp_path / "stock"), schema=STOCK_ID)
-    target.publish(spark.createDataFrame(NUMBERED_COPY, STOCK_ID))
-    result = plan_keyless(src, target.read(), "line", ws).publish(target)
+    target = new_table(Workspace(spark, str(tmp_path)), "stock", STOCK_ID)
+    target.publish(spark.createDataFrame(NUMBERED_COPY, STOCK_ID), target.current())
+    result = plan_keyless(src, target, "line", ws).publish()
     rep = result.report
     assert (rep.rc, rep.inserts, rep.updates, rep.deletes) == (0, 3, 0, 3)
     assert sorted(tuple(r) for r in target.read().collect()) == NUMBERED
