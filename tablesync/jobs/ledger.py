@@ -15,17 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.jobs.tables import LEDGER_ID, SCHEMAS, destination, load, new_table
+from tablesync.jobs.tables import LEDGER_ID, SCHEMAS, destination, load, new_table, partitioned_table
 from tablesync.operators.apply import delete_by_id
 from tablesync.operators.approx import approx_distinct_rows
 from tablesync.operators.checks import distinct_rows, duplicate_rows
 from tablesync.operators.diff import (DELETE, DST_COPIES, INSERT, SRC_COPIES, content_diff, content_groups,
                                       content_op)
+from tablesync.operators.id_map import id_map
 from tablesync.operators.ids import id_gaps, max_id
 from tablesync.operators.schema import align
 from tablesync.plans.keyless import plan_keyless
 from tablesync.sinks.reports import write_report
+from tablesync.sinks.tables import stage_frame
 from tablesync.sinks.workspace import Workspace
+from tablesync.streaming.load import stream_load
 
 HOT_ACCOUNT = "1100"
 
@@ -199,3 +202,33 @@ def ledger_id_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ws, _, _, result = _run(spark, data_dir, on_duplicates="distinct")
     return id_gaps(result.table, LEDGER_ID, ws)
+
+
+def ledger_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the sync made of each deleted entry_id: its row with one column altered, if just one fits, and whether the id is reused.
+
+    Tables that refer to postings by entry_id can follow it. The deleted
+    postings are kept whole in the run's workspace.
+    """
+    ws = Workspace(spark)
+    dst = load(spark, data_dir, "ledger_dst")
+    plan = plan_keyless(load(spark, data_dir, "ledger_src"), dst, LEDGER_ID, ws, on_duplicates="distinct")
+    empty = dst.limit(0)
+    deleted = plan.changes.where(F.col("op") == DELETE) if plan.has_changes else empty
+    stage_frame(dst.join(deleted.select(LEDGER_ID), LEDGER_ID, "left_semi"), ws.path("deleted-postings"))
+    inserted = plan.inserted if plan.inserted is not None else empty
+    payload = [c for c in dst.columns if c not in (LEDGER_ID, "import_batch")]
+    found = id_map(deleted, inserted, LEDGER_ID, payload)
+    return found.withColumnsRenamed({"old_id": "old_entry_id", "new_id": "new_entry_id"})
+
+
+def ledger_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger copy after taking in the extract's files as a stream of new postings; nothing is deleted."""
+    ws = Workspace(spark)
+    schema = SCHEMAS["ledger_dst"]
+    target = partitioned_table(ws, "ledger_loads", schema, "load_no", id_column=LEDGER_ID)
+    target.add(load(spark, data_dir, "ledger_dst"), 0)
+    arrivals = spark.readStream.schema(SCHEMAS["ledger_src"]).parquet(f"{data_dir.rstrip('/')}/ledger_src*.parquet")
+    payload = [c for c in schema.names if c not in (LEDGER_ID, "import_batch")]
+    stream_load(arrivals, target, LEDGER_ID, payload, ws, f"{ws.root}/load-checkpoint")
+    return target.read().select(*schema.names)

@@ -8,12 +8,19 @@ Requests of one group publish together or not at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesync.functions import messages as M
+from tablesync.functions.compare import quote
 from tablesync.jobs.tables import LEDGER_ID, MEMBERSHIP_KEY, ROSTER_KEY, destination, load
 from tablesync.plans.batch import SyncSpec, outcomes_df, sync_many
+from tablesync.plans.keyed import SyncPlan, plan_keyed
+from tablesync.plans.keyless import plan_keyless
+from tablesync.plans.report import SyncReport
+from tablesync.sinks.catalog import CatalogTable
+from tablesync.sinks.reports import write_report
 from tablesync.sinks.workspace import Workspace
 
 
@@ -80,3 +87,41 @@ def publish_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
         T.StructField("rows_after", T.LongType()),
     ])
     return spark.createDataFrame(rows, schema)
+
+
+def plan_slice(request: Row, source: DataFrame, target: CatalogTable, workspace: Workspace) -> SyncPlan:
+    """Check and stage a sync of the rows whose scope column holds one of the request's values."""
+    scope, keys, held = request["scope_column"], request["key_columns"], target.read()
+
+    def refused(code: tuple[int, str], message: str) -> SyncPlan:
+        return SyncPlan(SyncReport.failure(code, message), held)
+
+    for side, table in (("source", source), ("target", held)):
+        if dict(table.dtypes).get(scope) != "string":
+            return refused(M.COMPARE_FAILED, f"the {side} has no text column {scope!r} to limit the sync by")
+    within = F.col(quote(scope)).isin(*request["scope_values"])
+    limit = request["max_deletes"]
+    if source.where(within).isEmpty():
+        return refused(M.EMPTY_SOURCE, "the source has no rows within the scope; nothing was changed")
+    if request["mode"] == "keyless":
+        if not request["id_column"]:
+            return refused(M.COMPARE_FAILED, "no id column was given for the destination")
+        return plan_keyless(source, target, request["id_column"], workspace, on_duplicates="distinct", max_deletes=limit, scope=within)
+    if keys and scope not in keys:
+        # A key could then have rows on both sides of the scope's border.
+        return refused(M.COMPARE_FAILED, f"the scope column {scope!r} is not part of the key")
+    return plan_keyed(source, target, keys, workspace, on_bad_key="skip", max_deletes=limit, scope=within)
+
+
+def scoped_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run syncs that each cover a slice of a table, in order, each on what the one before left; one report row each.
+
+    A refused request changes nothing, and the next ones still run.
+    """
+    workspace, rows = Workspace(spark), []
+    for request in load(spark, data_dir, "scoped_requests").orderBy("request_id").collect():
+        target = destination(spark, data_dir, request["target_table"], workspace)
+        report = plan_slice(request, load(spark, data_dir, request["source_table"]), target, workspace).publish().report
+        write_report(spark, report, f"{workspace.root}/reports", name=str(request["request_id"]))
+        rows.append((request["request_id"], report.rc, report.reason, report.inserts, report.updates, report.deletes))
+    return spark.createDataFrame(rows, "request_id long, rc int, reason string, inserts long, updates long, deletes long")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.compare import fold_case_rtrim
-from tablesync.jobs.tables import ROSTER_KEY, SCHEMAS, destination, load, new_table
+from tablesync.jobs.tables import ROSTER_KEY, SCHEMAS, destination, load, new_table, partitioned_table
 from tablesync.operators.apply import apply_deletes, apply_inserts, apply_updates
 from tablesync.operators.approx import approx_change_counts, approx_distinct_by, sample_rows
 from tablesync.operators.checks import guard_deletes, guard_nonempty, key_violations
@@ -25,6 +25,7 @@ from tablesync.operators.diff import (BAD, DELETE, INSERT, N_ROWS, NEW, OLD, OP,
                                       classify_changes, compare_keyed, deleted_keys, rows_not_in, tagged_diff)
 from tablesync.operators.schema import align, alignment_report
 from tablesync.plans.keyed import bad_key_rows, plan_keyed
+from tablesync.plans.parts import part_of, publish_changed_parts
 from tablesync.sinks.reports import write_report
 from tablesync.sinks.tables import stage_frame, write_changes
 from tablesync.sinks.workspace import Workspace
@@ -33,6 +34,8 @@ HEAD_OFFICE = "ORG-HQ"
 DEFAULT_COST_CENTER = "UNASSIGNED"
 GUARD_MAX_DELETES = 1000
 REVIEW_SAMPLE_SEED = 17
+#: Parts of the copy that is published in parts; each is written whole if one of its rows changes.
+ROSTER_PARTS = 64
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -350,3 +353,32 @@ def roster_stale_copy_age(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count("lag").alias("stale_persons"),
                  F.max("lag").cast("long").alias("max_lag_seconds"),
                  F.sum("lag").cast("long").alias("total_lag_seconds")))
+
+
+def roster_write_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster sync published into a copy split by key, where parts without changes keep their files.
+
+    One row per part: the rows that the sync inserted, updated and deleted
+    there, its rows after, and whether its files were ``written`` anew. What
+    follows the table's files downstream sees no part that didn't change.
+    """
+    ws, column = Workspace(spark), "part"
+    target = partitioned_table(ws, "roster_parts", SCHEMAS["roster_dst"], column, keys=ROSTER_KEY)
+    part = part_of(ROSTER_KEY, ROSTER_PARTS)
+    target.replace(load(spark, data_dir, "roster_dst").withColumn(column, part), set(range(ROSTER_PARTS)), target.current())
+    plan = plan_keyed(load(spark, data_dir, "roster_src"), target, ROSTER_KEY, ws, on_bad_key="skip", defaults={column: part})
+
+    def files() -> DataFrame:
+        names = target.read().select(column, F.input_file_name().alias("file"))
+        return names.groupBy(column).agg(F.sort_array(F.collect_set("file")).alias("files"), F.count(F.lit(1)).alias("rows"))
+
+    before = stage_frame(files(), ws.path("files-before"))[0]
+    result = publish_changed_parts(plan)
+    write_report(spark, result.report, f"{ws.root}/reports", name="roster")
+    result.report.raise_for_status()
+    done = result.changes.groupBy(part.alias(column)).agg(
+        *[F.count_if(F.col("op") == op).alias(f"{op}s") for op in (INSERT, UPDATE, DELETE)])
+    seen = files().withColumnRenamed("files", "new").join(before.drop("rows"), column, "full").join(done, column, "left")
+    return seen.select(
+        F.col(column), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("inserts", "updates", "deletes")],
+        F.coalesce("rows", F.lit(0)).alias("rows_after"), (~F.col("new").eqNullSafe(F.col("files"))).alias("written"))

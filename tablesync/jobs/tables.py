@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablesync.sinks.catalog import CatalogTable, quoted
+from tablesync.sinks.partitions import PartitionedTable
 from tablesync.sinks.workspace import Workspace
 from tablesync.sources.readers import read_with_schema
 
@@ -68,6 +69,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id_column", T.StringType()), ("max_deletes", T.LongType()), ("on_bad_key", T.StringType()),
         ("on_duplicates", T.StringType()), ("requested_at", T.TimestampType()),
     ]),
+    "scoped_requests": _schema([
+        ("request_id", T.LongType()), ("source_table", T.StringType()), ("target_table", T.StringType()),
+        ("mode", T.StringType()), ("key_columns", T.ArrayType(T.StringType())), ("id_column", T.StringType()),
+        ("scope_column", T.StringType()), ("scope_values", T.ArrayType(T.StringType())), ("max_deletes", T.LongType()),
+        ("requested_at", T.TimestampType()),
+    ]),
 }
 
 # Natural keys and surrogate ids of the destinations.
@@ -109,6 +116,12 @@ def new_table(workspace: Workspace, name: str, schema: T.StructType, initial: st
     return CatalogTable.create(workspace.spark, full, schema, initial or f"{home}/none", versions=home, **declared)
 
 
+def partitioned_table(workspace: Workspace, name: str, schema: T.StructType, column: str, **declared) -> PartitionedTable:
+    """An empty table of the run's database with a numbered partition column."""
+    return PartitionedTable.create(workspace.spark, f"{run_database(workspace)}.{name}", schema, column,
+                                   f"{workspace.root}/tables/{name}", **declared)
+
+
 def destination(spark: SparkSession, data_dir: str, name: str, workspace: Workspace) -> CatalogTable:
     """A publishable copy of destination ``name``, starting from its file."""
     schema = SCHEMAS.get(name) or load(spark, data_dir, name).schema

@@ -3,10 +3,10 @@
 Keyed comparison (:func:`compare_keyed`) plans one aggregation and one join:
 
 1. the source, projected to key and payload, is grouped by key. Each group keeps
-   its row count and the smallest and largest payload struct. Equal smallest and
-   largest means every row of the key is the same row, so copies collapse; a
-   difference means the key is ambiguous. Partial aggregation runs before the
-   shuffle, so a key with many copies costs one row per map task.
+   its row count, one payload struct, and the smallest and largest of two 64-bit
+   payload hashes. Where these agree every row of the key is the same row, so
+   copies collapse; a difference means the key is ambiguous. Partial aggregation
+   runs before the shuffle, so a key with many copies costs one row per map task.
 2. the groups are full-outer-joined with the destination's key and payload. The
    aggregate is already partitioned by key, so only the destination shuffles.
 
@@ -23,14 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.functions.compare import any_null, comparable, quote
+from tablesync.functions.compare import any_null, comparable, null_marks, quote
 from tablesync.operators.schema import Alignment, project_source
 
 # Internal column names; the prefix keeps them apart from user columns.
 PFX = "__ts_"
 N_ROWS = PFX + "rows"
 NEW = PFX + "new"
-NEW_MAX = PFX + "new_max"
+HASH = PFX + "hash"
+HASH_MAX = PFX + "hash_max"
 OLD = PFX + "old"
 IN_DST = PFX + "in_dst"
 BAD = PFX + "bad"
@@ -124,14 +125,18 @@ def compare_keyed(src: DataFrame, dst: DataFrame, alignment: Alignment, *,
     s_keyed = s.select(*[key_expr(s_types, k) for k in keys],
                        *([_payload_struct(s, payload, text_transform).alias(NEW)] if payload else []))
     if payload:
-        aggs += [F.min(NEW).alias(NEW), F.max(NEW).alias(NEW_MAX)]
+        # Hashing skips NULLs, so the places of NULLs are hashed as well.
+        marks = null_marks(F.col(NEW), s_keyed.schema[NEW].dataType)
+        hashes = F.struct(F.xxhash64(NEW, *marks), F.xxhash64(F.lit(1), *marks, NEW))
+        s_keyed = s_keyed.withColumn(HASH, hashes)
+        aggs += [F.min(NEW).alias(NEW), F.min(HASH).alias(HASH), F.max(HASH).alias(HASH_MAX)]
     groups = s_keyed.groupBy(*[_c(k) for k in keys]).agg(*aggs)
     null_key = any_null([_c(k) for k in keys])
-    conflict = (~F.col(NEW).eqNullSafe(F.col(NEW_MAX))) if payload else F.lit(False)
+    conflict = (F.col(HASH) != F.col(HASH_MAX)) if payload else F.lit(False)
     groups = groups.withColumn(
         BAD, F.when(null_key, F.lit("null_key")).when(conflict, F.lit("conflict")))
     if payload:
-        groups = groups.withColumn(NEW, F.when(F.col(BAD).isNull(), F.col(NEW))).drop(NEW_MAX)
+        groups = groups.withColumn(NEW, F.when(F.col(BAD).isNull(), F.col(NEW))).drop(HASH, HASH_MAX)
 
     d_types = {f.name: f.dataType for f in d.schema.fields}
     d_side = d.select(*[key_expr(d_types, k) for k in keys],

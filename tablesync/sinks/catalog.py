@@ -16,6 +16,9 @@ Properties of the table keep what a sync must know: ``sync.keys`` (key columns,
 separated by commas), ``sync.id`` (the id column of a table without a key),
 ``sync.versions`` (the folder for new versions; by default one beside the
 table's first folder), and a note for each version a sync has published.
+
+A table clustered by its key into buckets stays so: new versions are written in
+the same buckets, and comparing by key then needs no shuffle of the table.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +44,11 @@ VERSIONS = "__versions"
 _SWITCHING: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
+def switching(name: str) -> threading.Lock:
+    """Held while a table is checked and switched."""
+    return _SWITCHING[name]
+
+
 class TableMoved(RuntimeError):
     """Another writer has changed the table since a sync compared it."""
 
@@ -68,7 +76,7 @@ def _checksum(df: DataFrame) -> str:
     return hashlib.sha256("\n".join(sorted(f.rsplit("/", 1)[-1] for f in df.inputFiles())).encode()).hexdigest()
 
 
-def _text(value: str) -> str:
+def text_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -93,7 +101,7 @@ class CatalogTable:
         return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {quoted(self.name)}").collect()}
 
     def set_properties(self, values: dict[str, str | None]) -> None:
-        given = ", ".join(f"{_text(k)} = {_text(v)}" for k, v in values.items() if v)
+        given = ", ".join(f"{text_literal(k)} = {text_literal(v)}" for k, v in values.items() if v)
         if given:
             self.spark.sql(f"ALTER TABLE {quoted(self.name)} SET TBLPROPERTIES ({given})")
 
@@ -109,6 +117,12 @@ class CatalogTable:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(self.name)}")
         return described.where(F.col("col_name") == "Location").first()["data_type"].rstrip("/")
 
+    def buckets(self) -> tuple[int, list[str]] | None:
+        """Number and columns of the buckets that the table's files are sorted into, if any."""
+        told = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(self.name)}").collect()}
+        columns = [c.name for c in self.spark.catalog.listColumns(self.name) if c.isBucket]
+        return (int(told["Num Buckets"]), columns) if columns else None
+
     def partition_columns(self) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(self.name) if c.isPartition]
 
@@ -145,13 +159,22 @@ class CatalogTable:
             home = f"{self.location()}{VERSIONS}"
             self.set_properties({HOME_PROPERTY: home})
         path = f"{home}/{uuid.uuid4().hex}"
-        stored, counts = stage_frame(df, path, counts={"rows": F.count(F.lit(1))})
-        return path, {**counts, "files": _checksum(stored)}
+        buckets = self.buckets()
+        if buckets is None:
+            stored, counts = stage_frame(df, path, counts={"rows": F.count(F.lit(1))})
+            return path, {**counts, "files": _checksum(stored)}
+        # Spark writes buckets only for a table, so the folder has one while it is written.
+        (number, columns), watch, draft = buckets, Observation(), f"{self.name}__{uuid.uuid4().hex}"
+        dealt = df.repartition(number, *columns).observe(watch, F.count(F.lit(1)).alias("rows"))
+        dealt.write.format(self.fmt).option("path", path).bucketBy(number, *columns).sortBy(*columns).saveAsTable(draft)
+        files = _checksum(self.spark.table(draft))
+        self.spark.sql(f"DROP TABLE {quoted(draft)}")
+        return path, {"rows": int(watch.get["rows"]), "files": files}
 
     def commit(self, staged: tuple[str, dict], base: Version, note: dict | None = None) -> Version:
         """Make a staged folder the table, unless it has changed since it was ``base``."""
         path, written = staged
-        with _SWITCHING[self.name]:
+        with switching(self.name):
             self.expect(base)
             # Notes belong to folders, so one that is written before a failed switch is never read.
             stored = {**(note or {}), **written, "after": base.path.rsplit("/", 1)[-1]}
@@ -161,7 +184,7 @@ class CatalogTable:
 
     def revert(self, to: Version, done: Version) -> None:
         """Point the table back to ``to``, unless it has changed since ``done`` was published."""
-        with _SWITCHING[self.name]:
+        with switching(self.name):
             self.expect(done)
             self._point_to(to.path)
 
@@ -175,7 +198,7 @@ class CatalogTable:
             raise TableMoved(f"another writer has changed table {self.name} since it was compared")
 
     def _point_to(self, path: str) -> None:
-        self.spark.sql(f"ALTER TABLE {quoted(self.name)} SET LOCATION {_text(path)}")
+        self.spark.sql(f"ALTER TABLE {quoted(self.name)} SET LOCATION {text_literal(path)}")
         self.spark.catalog.refreshTable(self.name)
 
 

@@ -7,6 +7,10 @@ or typed differently is refused instead of being read as NULLs or coerced.
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -39,10 +43,23 @@ def check_schema(stored: T.StructType, declared: T.StructType, where: str = "tab
 
 
 def read_with_schema(spark: SparkSession, path: str, declared: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with ``declared``, after checking the stored schema against it.
+    """Read ``path`` with ``declared``, after checking the schema of every file against it.
 
-    Rows come back exactly as stored: nothing is trimmed, cast or collapsed.
+    Spark takes the schema of one file for all, and a column that another file
+    lacks would read as NULL there. So each file's own schema is looked up, a few
+    at a time. Rows come back exactly as stored: nothing is trimmed, cast or
+    collapsed.
     """
-    stored = spark.read.format(fmt).load(path).schema
-    check_schema(stored, declared, path)
+    whole = spark.read.format(fmt).load(path)
+    check_schema(whole.schema, declared, path)
+    files = [unquote(f) for f in whole.inputFiles()]
+
+    def check(file: str) -> None:
+        in_path = set(re.findall(r"/([^/=]+)=[^/]*(?=/)", file))  # partition columns are in the folders' names
+        own = T.StructType([f for f in declared.fields if f.name not in in_path])
+        check_schema(spark.read.format(fmt).load(file).schema, own, file)
+
+    if len(files) > 1:
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(check, files))
     return spark.read.format(fmt).schema(declared).load(path)

@@ -43,3 +43,18 @@ def test_declared_schema_refuses_missing_or_retyped_columns(spark, tmp_path):
     assert "person_no" in str(err.value) and "last_name" in str(err.value)
     ok = T.StructType([T.StructField("org_code", T.StringType())])
     assert read_with_schema(spark, path, ok).count() == 1
+
+
+def test_a_column_missing_from_one_file_is_refused(spark, tmp_path):
+    path = str(tmp_path / "in parts%20")
+    both = spark.createDataFrame([(1, "a")], "k int, v string").coalesce(1)
+    for name in ("a", "b"):
+        both.write.mode("append").option("compression", "none").parquet(path)
+    assert read_with_schema(spark, path, both.schema).count() == 2
+    for i in range(4):
+        both.select("k").write.mode("append").parquet(path)
+        with pytest.raises(SchemaMismatch, match="'v' is missing"):
+            read_with_schema(spark, path, both.schema)
+    split = str(tmp_path / "split")
+    both.write.partitionBy("k").parquet(split)
+    assert read_with_schema(spark, split, both.schema).count() == 1

@@ -8,7 +8,8 @@ import io
 
 from pyspark.sql import functions as F
 
-from tablesync import align, compare_keyed, content_groups
+from tablesync import CatalogTable, Workspace, align, compare_keyed, content_groups, plan_keyed
+from tablesync.jobs.roster import roster_sync
 from tablesync.jobs.tables import ROSTER_KEY, load
 
 
@@ -31,6 +32,30 @@ def test_keyed_comparison_shuffles_each_side_once(spark, sf001):
         assert bad not in text
 
 
+def test_source_shuffles_one_payload_per_key(spark, sf001):
+    src, dst = load(spark, sf001, "roster_src"), load(spark, sf001, "roster_dst")
+    text = plan_text(compare_keyed(src, dst, align(src, dst, ROSTER_KEY)))
+    partial = [line for line in text.splitlines() if "partial_min(__ts_new" in line]
+    assert partial and all("partial_max(__ts_new" not in line for line in partial)
+
+
+def test_bucketed_destination_is_compared_without_a_shuffle(spark, sf001, tmp_path):
+    src, held = load(spark, sf001, "roster_src"), load(spark, sf001, "roster_dst")
+    ws, name = Workspace(spark, str(tmp_path / "ws")), "roster_buckets"
+    spark.sql(f"CREATE TABLE {name} ({held.schema.toDDL()}) USING parquet CLUSTERED BY (org_code, person_no) "
+              f"SORTED BY (org_code, person_no) INTO 8 BUCKETS LOCATION '{tmp_path}/first'")
+    try:
+        target = CatalogTable(spark, name)
+        assert target.publish(held, target.current()).rows == held.count()
+        assert plan_keyed(src, target, ROSTER_KEY, ws, on_bad_key="skip").publish().published
+        text = header(plan_text(compare_keyed(src, target.read(), align(src, target.read(), ROSTER_KEY))))
+        assert text.count("Exchange") == 1
+        assert not plan_keyed(src, target, ROSTER_KEY, ws, on_bad_key="skip").has_changes
+        assert target.read().count() == roster_sync(spark, sf001).count()
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def test_scope_filter_reaches_the_scan(spark, sf001):
     src, dst = load(spark, sf001, "roster_src"), load(spark, sf001, "roster_dst")
     text = plan_text(compare_keyed(src, dst, align(src, dst, ROSTER_KEY), scope=F.col("org_code") == "ORG-HQ"))
