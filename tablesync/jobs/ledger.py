@@ -12,7 +12,9 @@ returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.jobs.tables import LEDGER_ID, SCHEMAS, destination, load, new_table, partitioned_table
@@ -25,6 +27,7 @@ from tablesync.operators.id_map import id_map
 from tablesync.operators.ids import id_gaps, max_id
 from tablesync.operators.schema import align
 from tablesync.plans.keyless import plan_keyless
+from tablesync.plans.rebase import publish_slice
 from tablesync.sinks.reports import write_report
 from tablesync.sinks.tables import stage_frame
 from tablesync.sinks.workspace import Workspace
@@ -232,3 +235,49 @@ def ledger_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     payload = [c for c in schema.names if c not in (LEDGER_ID, "import_batch")]
     stream_load(arrivals, target, LEDGER_ID, payload, ws, f"{ws.root}/load-checkpoint")
     return target.read().select(*schema.names)
+
+
+def currency_slices() -> list[Column]:
+    """Which postings each of the teams looks after: euros, dollars, and all others."""
+    own = [F.coalesce(F.col("currency") == code, F.lit(False)) for code in ("EUR", "USD")]
+    return [*own, ~own[0] & ~own[1]]
+
+
+def ledger_concurrent_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger copy after three teams have synced their own currencies at the same time."""
+    ws = Workspace(spark)
+    src, target = load(spark, data_dir, "ledger_src"), destination(spark, data_dir, "ledger_dst", ws)
+    slices = currency_slices()
+    with ThreadPoolExecutor(max_workers=len(slices)) as pool:
+        plans = list(pool.map(lambda own: plan_keyless(src, target, LEDGER_ID, ws, on_duplicates="distinct", scope=own), slices))
+        results = list(pool.map(lambda plan, own: publish_slice(plan, own, LEDGER_ID, ws), plans, slices))
+    for number, result in enumerate(results, 1):
+        write_report(spark, result.report, f"{ws.root}/reports", name=f"ledger slice {number}")
+        if result.report.reason != "empty_source":
+            result.report.raise_for_status()
+    return target.read()
+
+
+def month_end_balances(postings: DataFrame) -> DataFrame:
+    """The sum of all amounts up to each month's end, per account, currency and month that has postings."""
+    monthly = postings.where(F.col("posting_date").isNotNull()).groupBy(
+        "account_code", "currency", F.trunc("posting_date", "month").alias("month")).agg(
+        F.sum(F.coalesce("amount", F.lit(0).cast("decimal(18,2)"))).alias("moved"))
+    so_far = Window.partitionBy("account_code", "currency").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.select("account_code", "currency", "month", F.sum("moved").over(so_far).cast("decimal(28,2)").alias("balance"))
+
+
+def ledger_month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end balances that the ledger sync adds, removes or shifts; the table of all balances is corrected as well."""
+    ws, _, _, result = _run(spark, data_dir, on_duplicates="distinct")
+    old, new = month_end_balances(load(spark, data_dir, "ledger_dst")), month_end_balances(result.table)
+    table = new_table(ws, "month_end_balances", old.schema)
+    table.publish(old, table.current())
+    before = table.read()
+    table.publish(new, table.current())
+    tagged = before.withColumn("old_balance", F.col("balance")).withColumn("new_balance", F.lit(None).cast("decimal(28,2)")).unionByName(
+        table.read().withColumn("old_balance", F.lit(None).cast("decimal(28,2)")).withColumn("new_balance", F.col("balance")))
+    # Grouping, unlike a join, takes NULL accounts and currencies as equal.
+    both = tagged.groupBy("account_code", "currency", "month").agg(F.max("old_balance").alias("old_balance"),
+                                                                    F.max("new_balance").alias("new_balance"))
+    return both.where(~F.col("old_balance").eqNullSafe(F.col("new_balance")))

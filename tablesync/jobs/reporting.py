@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.jobs.tables import IDS, KEYS, MEMBERSHIP_KEY, ROSTER_KEY, SCHEMAS, destination, load, run_database, table_path
+from tablesync.jobs.tables import (IDS, KEYS, MEMBERSHIP_KEY, ROSTER_KEY, SCHEMAS, destination, load, new_table,
+                                   run_database, table_path)
 from tablesync.plans.batch import publish_plans
 from tablesync.plans.database import sync_database
 from tablesync.plans.keyed import SyncPlan, plan_keyed
@@ -71,3 +72,32 @@ def staff_and_links_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, plan in zip(("roster", "memberships"), plans):
         write_report(spark, plan.report, f"{workspace.root}/reports", name=name)
     return links_copy.read()
+
+
+def staff_directory(staff: DataFrame, links: DataFrame) -> DataFrame:
+    """One entry per row of ``staff``, with the manager's name and the codes of the person's groups."""
+    own = ["org_code", "person_no", "first_name", "last_name", "department", "email"]
+    # A manager with rows in several organisations is named as in the first of them.
+    managers = staff.groupBy(F.col("person_no").alias("manager_no")).agg(
+        F.min(F.struct("org_code", "first_name", "last_name")).alias("m"))
+    groups = links.groupBy("person_no").agg(F.sort_array(F.collect_set("group_code")).alias("group_codes"))
+    return staff.select(*own, "manager_no").join(managers, "manager_no", "left").join(groups, "person_no", "left").select(
+        *own, F.col("m.first_name").alias("manager_first_name"), F.col("m.last_name").alias("manager_last_name"),
+        F.coalesce("group_codes", F.array().cast("array<string>")).alias("group_codes"))
+
+
+def staff_directory_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of the staff directory that the staff and link syncs add, change or remove; only those are changed in it."""
+    workspace = Workspace(spark)
+    copies = [destination(spark, data_dir, name, workspace) for name in ("roster_dst", "memberships_dst")]
+    old = staff_directory(*(copy.read() for copy in copies))
+    directory = new_table(workspace, "staff_directory", old.schema, keys=ROSTER_KEY)
+    directory.publish(old, directory.current())
+    for source, copy in zip(("roster_src", "memberships_src"), copies):
+        result = plan_keyed(load(spark, data_dir, source), copy, copy.keys(), workspace, on_bad_key="skip").publish()
+        write_report(spark, result.report, f"{workspace.root}/reports", name=source)
+    refreshed = plan_keyed(staff_directory(*(copy.read() for copy in copies)), directory, ROSTER_KEY, workspace).publish()
+    if refreshed.changes is None:  # a copy without staff has no entries, before or after
+        return directory.read().limit(0).select(F.lit("").alias("op"), "*")
+    refreshed.report.raise_for_status()
+    return refreshed.changes

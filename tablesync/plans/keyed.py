@@ -122,14 +122,15 @@ def _is_streaming(df: DataFrame) -> bool:
 def plan_keyed(src: DataFrame, dst: DataFrame | CatalogTable, keys: list[str] | None, workspace: Workspace, *,
                max_deletes: int | None = None, max_delete_share: float | None = None,
                on_bad_key: str = "error", defaults: dict | None = None, scope: Column | None = None,
-               quarantine: bool = False, check_destination_keys: bool = True) -> SyncPlan:
+               check_destination_keys: bool = True) -> SyncPlan:
     """Check, compare and stage a keyed sync without touching the destination.
 
     ``dst`` is the catalog table to publish to, or a DataFrame for a dry run.
     ``scope`` limits the sync to destination rows and source rows that satisfy
     it; rows outside stay as they are. ``max_delete_share`` refuses a run that
-    deletes more than that share of the destination's rows. ``quarantine`` stages
-    the source rows of bad keys, with a ``reason`` column. The destination key
+    deletes more than that share of the destination's rows. Source rows of bad
+    keys that are skipped are set aside as the plan's ``quarantine``, with a
+    ``reason`` column. The destination key
     is not checked if the table's version was published by a sync on the same
     key, or with ``check_destination_keys=False``.
     """
@@ -169,7 +170,7 @@ def plan_keyed(src: DataFrame, dst: DataFrame | CatalogTable, keys: list[str] |
     ins, upd, dele, skipped = (counts[op] for op in (INSERT, UPDATE, DELETE, SKIP))
 
     quarantined = None
-    if quarantine:
+    if on_bad_key == "skip" and skipped > 0:
         with described(spark, "set aside rows of bad source keys"):
             quarantined = stage_frame(bad_key_rows(scoped_src, changes.where(F.col("op") == SKIP), keys),
                                       workspace.path("quarantine"))[0]
