@@ -246,5 +246,6 @@ def test_word_count_bound_is_never_below_the_common_subsequence():
     for item in items:
         held = np.bincount(lexicon.ids(item) % contamination.GROUPS, minlength=contamination.GROUPS)
         ids, edge = lexicon.ids([w for t in texts for w in t]), np.cumsum([0, *map(len, texts)])
-        bound = contamination.shared_at_most(ids, edge[:-1], edge[1:], np.array([held] * len(texts)))
+        totals = contamination.running_totals(ids, 90)
+        bound = contamination.shared_at_most(totals, edge[:-1], edge[1:], np.array([held] * len(texts)))
         assert all(b >= contamination.common_words(item, t) for b, t in zip(bound, texts))
