@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import cached_property
 
 import numpy as np
 import tiktoken
@@ -30,8 +31,7 @@ class ByteLevel:
     """Encodes whole texts of any length; ``special`` says whether special tokens inside them are recognised."""
 
     def __init__(self, path: str, *, special: bool = False):
-        self.exact, self.special = Tokenizer.from_file(path), special
-        self.exact.encode_special_tokens = not special
+        self.path, self.special = path, special
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         byte, added = printed_bytes(), {t["content"]: t["id"] for t in stored["added_tokens"]}
@@ -44,6 +44,13 @@ class ByteLevel:
         for token, i in vocabulary.items():
             self.lengths[i] = len(token)
 
+    @cached_property
+    def exact(self) -> Tokenizer:
+        """The other library's tokenizer, which takes much memory and is rarely needed."""
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = not self.special
+        return tokenizer
+
     def encode(self, text: str) -> list[int]:
         if len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
             return self.exact.encode(text, add_special_tokens=False).ids

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +23,15 @@ def staged(df: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def mapped(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow``, after which workers give the memory of its batches back instead of keeping it for the next task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
+
+
 def small_or_shuffled(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``stored`` marked for a broadcast join if its counted rows are few, else left to a shuffle join."""
     return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.byte_level import ByteLevel
-from tablesync.llm.common import staged
+from tablesync.llm.common import mapped, staged
 from tablesync.sinks.workspace import Workspace
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -56,7 +56,7 @@ def tokenized_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_i
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return documents.select("doc_id", "text").mapInArrow(pieces, PIECES)
+    return mapped(documents.select("doc_id", "text"), pieces, PIECES)
 
 
 class Plan:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.llm.common import fresh_name, slices_by_size, small_or_shuffled, staged
+from tablesync.llm.common import fresh_name, mapped, slices_by_size, small_or_shuffled, staged
 from tablesync.sinks.workspace import Workspace
 
 LINE = 8
@@ -122,8 +122,8 @@ def line_fingerprints(documents: DataFrame) -> DataFrame:
                     pa.array((chosen - begin).astype(np.int32)), _stretch(line, chosen - HALF), _stretch(line, chosen)],
                     names=["hash", "doc_id", "at", "before", "after"])
 
-    return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        select, "hash long, doc_id long, at int, before int, after int")
+    return mapped(documents.select("doc_id", "text").where("doc_id is not null"),
+                  select, "hash long, doc_id long, at int, before int, after int")
 
 
 def first_places(marks: DataFrame, keys: list[str], workspace: Workspace, name: str) -> DataFrame:
@@ -163,7 +163,7 @@ def _word_table(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                     [p.tobytes() for p in parts], pa.binary())], names=["doc_id", "words"])
 
     held = documents.select("doc_id", "text").join(small_or_shuffled(wanted), "doc_id", "left_semi")
-    return held.mapInArrow(cut, "doc_id long, words binary")
+    return mapped(held, cut, "doc_id long, words binary")
 
 
 def equal_stretches(here: bytes, there: bytes, min_words: int) -> list[tuple[int, int]]:
@@ -208,7 +208,7 @@ def compared_runs(runs: DataFrame, words: DataFrame, min_words: int) -> DataFram
                 zip(*found) if found else [[]] * 4, (pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
                 names=["doc_id", "a", "b", "known"])
 
-    found = both.mapInArrow(compare, "doc_id long, a int, b int, known int")
+    found = mapped(both, compare, "doc_id long, a int, b int, known int")
     return found.groupBy("doc_id", "a").agg(F.max("b").alias("b"), F.max("known").alias("known"))
 
 
@@ -233,7 +233,7 @@ def _run_hashes(words: DataFrame, min_words: int) -> DataFrame:
                         pa.array(np.full(len(at), doc.as_py())), pa.array(at.astype(np.int32))],
                         names=["head", "tail", "doc_id", "at"])
 
-    return words.mapInArrow(hashed, "head long, tail long, doc_id long, at int")
+    return mapped(words, hashed, "head long, tail long, doc_id long, at int")
 
 
 def remaining_runs(marks: DataFrame, first: DataFrame, found: DataFrame, words: DataFrame, workspace: Workspace,
