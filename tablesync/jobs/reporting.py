@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tablesync.functions.compare import quote
 from tablesync.jobs.tables import (IDS, KEYS, MEMBERSHIP_KEY, ROSTER_KEY, SCHEMAS, destination, load, new_table,
                                    run_database, table_path)
+from tablesync.operators.checks import key_violations
+from tablesync.operators.key_search import find_keys
 from tablesync.plans.batch import publish_plans
 from tablesync.plans.database import sync_database
 from tablesync.plans.keyed import SyncPlan, plan_keyed
@@ -15,6 +19,8 @@ from tablesync.sinks.reports import write_report
 from tablesync.sinks.workspace import Workspace
 
 TABLES = ["roster", "ledger", "memberships"]
+#: Types whose values may identify a row.
+KEY_TYPES = (T.IntegralType, T.StringType, T.DateType, T.TimestampType)
 
 
 def registered(spark: SparkSession, data_dir: str, workspace: Workspace, side: str) -> str:
@@ -101,3 +107,30 @@ def staff_directory_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         return directory.read().limit(0).select(F.lit("").alias("op"), "*")
     refreshed.report.raise_for_status()
     return refreshed.changes
+
+
+def usable_keys(source: DataFrame, copy: DataFrame) -> list[tuple[str | None, int | None, int | None]]:
+    """Each key that a keyed sync of ``copy`` from ``source`` could use, with two figures that help to choose.
+
+    These are the rows of ``copy`` whose key is in the source, and the source
+    rows that such a sync would have to skip. A copy without a key gives one
+    entry of None: only a sync by content can serve it.
+    """
+    shared = [f for f in copy.schema.fields if f.name in source.columns]
+    typed = [f.name for f in shared if isinstance(f.dataType, KEY_TYPES)
+             and isinstance(source.schema[f.name].dataType, KEY_TYPES)]
+    held = source.agg(F.lit(0), *(F.count(quote(c)) for c in typed)).first()[1:]
+    found = []
+    for key in find_keys(copy, [c for c, n in zip(typed, held) if n]):
+        columns = [F.col(quote(c)) for c in key]
+        matched = copy.select(*columns).join(source.select(*columns).distinct(), key, "left_semi").count()
+        bad = key_violations(source, key, [f.name for f in shared if f.name not in key]).where("reason != 'repeat'")
+        found.append((",".join(key), matched, bad.agg(F.coalesce(F.sum("row_count"), F.lit(0))).first()[0]))
+    return found or [(None, None, None)]
+
+
+def sync_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key that a keyed sync of each table could use, found in the data instead of being declared."""
+    rows = [(f"{table}_dst", *key) for table in TABLES
+            for key in usable_keys(load(spark, data_dir, f"{table}_src"), load(spark, data_dir, f"{table}_dst"))]
+    return spark.createDataFrame(rows, "table_name string, key_columns string, matched_rows long, bad_source_rows long")
