@@ -189,6 +189,26 @@ def test_credentials(spark, workspace):
     assert found == {0: "", 1: "", 2: "assign:2:23", 3: "", 4: "access:0:20", 5: "hex:4:36", 6: "random:0:40", 7: "", 8: ""}
 
 
+def test_identifiers_are_not_reported_among_random_keys(spark, workspace):
+    # Identifiers and keys are made up for the test, with other words than the operator's own.
+    parts = ("user iso account total payment invoice street colour weather engine driver folder pixel matrix window cursor "
+             "button signal thread buffer socket packet router kernel vector shadow camera player").split()
+    names = ["ISO8601TimestampFormatter", "getUserById2FromCache", "convertUtf8ToUtf16String", "sha256DigestOfWholeFile",
+             "Base64UrlSafeEncoderFactory", "parseHttp2FrameHeaderLength", "test_case_17_empty_input_table"]
+    while len(names) < 1000:
+        chosen = [RNG.choice(parts) for _ in range(RNG.randint(4, 7))]
+        chosen.insert(RNG.randint(1, 4), str(RNG.randrange(300)))
+        names.append(RNG.choice(["_".join(chosen), "".join(w.capitalize() for w in chosen), "-".join(chosen)]))
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(RNG.choice(letters) for _ in range(RNG.choice((32, 40, 43, 64)))) for _ in range(100)]
+    found = credentials.find_secrets(table(spark, ["see " + t + " there" for t in names + keys]), workspace)
+    reported = {r["doc_id"] for r in found.where("spans LIKE '%random%'").select("doc_id").collect()}
+    assert len({i for i in reported if i >= 1000}) >= 90
+    assert len({i for i in reported if i < 1000}) <= 0.05 * len(reported)
+    alone = credentials.find_secrets(table(spark, names[:7]), workspace)
+    assert alone.where("spans != ''").count() == 0
+
+
 def test_toxicity_on_held_out_rows(spark, workspace):
     texts = [words(60) + (" grumbo" + RNG.choice(["nen", "lich", "ta"]) + " " + words(5) if i % 4 == 0 else "")
              for i in range(400)]
