@@ -1,21 +1,24 @@
 """Chat transcripts with missing or unreliable speaker names, turned into canonical turns.
 
-A text is cut wherever a line starts with a speaker name. Each piece shows a
-hidden Markov model two things: the name it carries, if any, and how it is
-written (length, question or not). The model's probabilities are counted on the
-pieces that do carry a name, and Viterbi's algorithm finds each conversation's
-most likely sequence of roles.
-
-Pieces are numbered in order and dealt out in chunks of consecutive numbers, so
-a conversation of any length is shared by many tasks. For a conversation that
-crosses chunks, each chunk first reports the best score from every role at its
-start to every role at its end; these small tables fix the roles at the borders.
+A hidden Markov model reads each conversation line by line. It sees the speaker
+name that a line starts with, if any, and how the line is written (length,
+question or not, after an empty line or not). Its hidden states say which role
+speaks, and whether the line starts a turn or goes on with one. Viterbi's
+algorithm finds the likeliest states. How roles follow each other and how their
+lines look is counted on the stored turns whose role is given.
+
+A text with a given role is one turn, of which the first line speaks for all,
+unless it starts with that role's name and names another one further down.
+
+Stored turns are numbered in order and dealt out in chunks of consecutive
+numbers, so a conversation of any length is shared by many tasks. For a
+conversation that crosses chunks, each chunk first reports the best score from
+every state at its start to every state at its end; these small tables fix the
+states at the borders.
 """
 
 from __future__ import annotations
 
-
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -32,12 +35,24 @@ NAMES = {
     "user": ("user", "human", "customer", "question", "q"),
     "assistant": ("assistant", "ai", "bot", "model", "agent", "answer", "a"),
 }
-_NAME = "|".join(name for names in NAMES.values() for name in names)
-MARKER = rf"^\s*(?i)({_NAME})\s*:\s*"
-#: How often a name is right, and pieces of a chunk.
+#: A role's name, or up to three words of which the first has a capital, and a colon.
+MARKER = (rf"^\s*((?i:{'|'.join(name for names in NAMES.values() for name in names)})(?=\s*:)"
+          r"|\p{Lu}[\p{L}\p{N}_.'-]*(?: [\p{L}\p{N}_.'-]+){0,2}(?=:\s))\s*:\s*")
+#: What a line starts with: the name of a role (0 to 2), another name, or none, after an empty line or not.
+OTHER, AFTER_BLANK, PLAIN = 3, 4, 5
+#: Where a line stands: first in a stored turn of a given role (0 to 2) or of none, or further down.
+UNTOLD, LATER = 3, 4
+#: Chances of what a line starts with: its role's name, each other role's name, another name, and none as above.
+STARTS_TOLD = (0.06, 0.005, 0.03, 0.0, 0.9)
+STARTS_UNTOLD = (0.5, 0.02, 0.2, 0.0, 0.26)
+STARTS_LATER = (0.5, 0.02, 0.2, 0.2, 0.06)
+GOES_ON = (0.01, 0.01, 0.02, 0.15, 0.8)
+#: How often a given role is right, how often a line further down starts a turn, and stored turns of a chunk.
 RELIABLE = 0.97
+NEW_TURN = 0.3
 CHUNK = 10_000
 SIZES = 6
+NEVER = -1e9
 
 
 def role_number(name: Column) -> Column:
@@ -48,44 +63,78 @@ def role_number(name: Column) -> Column:
     return found
 
 
-def pieces_of(conversations: DataFrame) -> DataFrame:
-    """``conv_id``, ``turn``, ``part``, ``body`` (without the name) and what the model sees of each piece.
+def observed(turns: DataFrame) -> DataFrame:
+    """``row``, ``conv_id``, ``told`` (the given role) and, of each line of ``text``, ``starts`` and ``styles``.
 
-    A name in the text goes before the one in ``role``. A NULL text is an empty piece.
+    A NULL text is one empty line. Names other than a role's count only in
+    texts that start with a name, since prose has lines like "Note: …" too.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    cut = conversations.select("conv_id", "turn", "role", F.posexplode(
-        F.split(text, rf"\n(?=\s*(?i:{_NAME})\s*:)")).alias("part", "piece"))
-    named = cut.select("conv_id", "turn", "part", F.regexp_replace("piece", MARKER, "").alias("body"),
-                       role_number(F.regexp_extract("piece", MARKER, 1)).alias("inner"),
-                       F.when(F.col("part") == 0, role_number(F.coalesce("role", F.lit("")))).otherwise(
-                           len(ROLES)).alias("outer"))
-    size = F.least(F.lit(SIZES - 1), F.floor(F.log2(F.length("body") / 16 + 1))).cast("int")
-    style = size * 2 + F.col("body").contains("?").cast("int")
-    return named.select("conv_id", "turn", "part", "body", F.when(F.col("inner") < len(ROLES), F.col("inner")).otherwise(
-        F.col("outer")).cast("int").alias("name"), style.alias("style"))
+    def start(line: Column, i: Column) -> Column:
+        name = F.regexp_extract(line, MARKER, 1)
+        role = role_number(name)
+        blank = (i > 0) & (F.trim(F.get("lines", i - 1)) == "")
+        return F.when(role < len(ROLES), role).when((name != "") & F.col("named"), OTHER).when(
+            blank, AFTER_BLANK).otherwise(PLAIN)
+
+    def style(line: Column) -> Column:
+        size = F.least(F.lit(SIZES - 1), F.floor(F.log2(F.length(line) / 16 + 1))).cast("int")
+        return size * 2 + line.contains("?").cast("int")
+
+    lines = turns.select("row", "conv_id", role_number(F.coalesce("role", F.lit(""))).alias("told"),
+                         F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
+    return lines.withColumn("named", F.get("lines", F.lit(0)).rlike(MARKER)).select(
+        "row", "conv_id", "told", F.transform("lines", start).alias("starts"), F.transform("lines", style).alias("styles"))
+
+
+def codes(seen: DataFrame) -> DataFrame:
+    """``row``, ``conv_id`` and ``shown``: one number for each line that the model reads."""
+    first, told = F.get("starts", F.lit(0)), F.col("told")
+    alone = (told < UNTOLD) & ~((first == told) & F.exists("starts", lambda s: (s < len(ROLES)) & (s != told)))
+    lines = F.arrays_zip(F.when(alone, F.slice("starts", 1, 1)).otherwise(F.col("starts")).alias("start"),
+                         F.when(alone, F.slice("styles", 1, 1)).otherwise(F.col("styles")).alias("style"))
+    return seen.select("row", "conv_id", F.transform(lines, lambda line, i: (
+        F.when(i == 0, told).otherwise(LATER) * (PLAIN + 1) + line["start"]) * (2 * SIZES) + line["style"]).alias("shown"))
 
 
 def fitted(seen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Log scores: of a role (column) after another (row; the last row: at the start), and of each name and style."""
-    after = seen.select((F.col("row") + 1).alias("row"), F.col("conv_id").alias("before"), F.col("name").alias("last"))
-    pairs = seen.join(after, "row", "left").select("name", "style", F.when(
+    """Log scores: of a state (column) after another (row; the last row: at the start), and of what each line shows.
+
+    The first states start a turn of each role, the others go on with one.
+    """
+    roles = len(ROLES)
+    given = seen.where(F.col("told") < roles)
+    before = given.select((F.col("row") + 1).alias("row"), F.col("conv_id").alias("before"), F.col("told").alias("last"))
+    pairs = given.join(before, "row", "left").select("told", F.when(
         F.col("conv_id").eqNullSafe(F.col("before")) & F.col("last").isNotNull(), F.col("last")).otherwise(-1).alias("last"))
-    moves, styles = np.ones((len(ROLES) + 1, len(ROLES))), np.ones((len(ROLES), 2 * SIZES))
-    for r in pairs.where(F.col("name") < len(ROLES)).groupBy("last", "name", "style").count().collect():
-        styles[r["name"], r["style"]] += r["count"]
-        if r["last"] < len(ROLES):
-            moves[r["last"], r["name"]] += r["count"]
-    wrong = (1 - RELIABLE) / (len(ROLES) - 1)
-    names = np.vstack([np.full((len(ROLES), len(ROLES)), wrong) + np.eye(len(ROLES)) * (RELIABLE - wrong),
-                       np.ones(len(ROLES))])
-    styles = styles / styles.sum(1, keepdims=True)
-    return (np.log(moves / moves.sum(1, keepdims=True)),
-            np.log(names[:, None, :] * styles.T[None]).reshape(-1, len(ROLES)))
+    follow, styles = np.ones((roles + 1, roles)), np.ones((2, roles, 2 * SIZES))
+    for r in pairs.groupBy("last", "told").count().collect():
+        follow[r["last"], r["told"]] += r["count"]
+    lines = given.select("told", F.posexplode("styles").alias("line", "style"))
+    for r in lines.groupBy("told", (F.col("line") > 0).cast("int").alias("later"), "style").count().collect():
+        styles[r["later"], r["told"], r["style"]] += r["count"]
+    follow, styles = np.log(follow / follow.sum(1, keepdims=True)), np.log(styles / styles.sum(2, keepdims=True))
+
+    moves = np.full((2 * roles + 1, 2 * roles), NEVER)
+    moves[:, :roles] = np.vstack([follow[:-1], follow[:-1], follow[-1:]])
+    for role in range(roles):
+        moves[[role, roles + role], roles + role] = 0.0
+    shows = np.full((LATER + 1, PLAIN + 1, 2 * SIZES, 2 * roles), NEVER)
+    for role in range(roles):
+        def chance(of: tuple[float, ...], start: int) -> float:
+            return np.log(max(of[0 if start == role else 1 if start < roles else start - 1], 1e-12))
+
+        for start in range(PLAIN + 1):
+            for told in range(roles):
+                right = np.log(RELIABLE if told == role else (1 - RELIABLE) / (roles - 1))
+                shows[told, start, :, role] = right + chance(STARTS_TOLD, start) + styles[0, role]
+            shows[UNTOLD, start, :, role] = chance(STARTS_UNTOLD, start) + styles[0, role]
+            shows[LATER, start, :, role] = np.log(NEW_TURN) + chance(STARTS_LATER, start) + styles[0, role]
+            shows[LATER, start, :, roles + role] = np.log(1 - NEW_TURN) + chance(GOES_ON, start) + styles[1, role]
+    return moves, shows.reshape(-1, 2 * roles)
 
 
 def best_path(moves: np.ndarray, scores: np.ndarray, before: int, end: int) -> list[int]:
-    """The likeliest roles of consecutive pieces after role ``before`` (-1: a start), ending in ``end`` (-1: any)."""
+    """The likeliest states of consecutive lines after state ``before`` (-1: a start), ending in ``end`` (-1: any)."""
     at, back = moves[before] + scores[0], []
     for score in scores[1:]:
         step = at[:, None] + moves[:-1]
@@ -98,18 +147,17 @@ def best_path(moves: np.ndarray, scores: np.ndarray, before: int, end: int) -> l
 
 
 def border_scores(moves: np.ndarray, scores: np.ndarray, starts: bool) -> np.ndarray:
-    """Best score from each role before the pieces (one row if they start a conversation) to each role of the last."""
+    """Best score from each state before the lines (one row if they start a conversation) to each state of the last."""
     table = (moves[-1:] if starts else moves[:-1]) + scores[0]
     for score in scores[1:]:
         table = (table[:, :, None] + moves[None, :-1]).max(1) + score
     return table
 
 
-def recovered_roles(seen: DataFrame, moves: np.ndarray, shows: np.ndarray, workspace: Workspace) -> DataFrame:
-    """``row`` and ``role`` (its place in ``ROLES``) of every numbered piece."""
-    roles = len(ROLES)
-    seen = seen.select("row", "conv_id", (F.col("name") * 2 * SIZES + F.col("style")).alias("shown"),
-                       F.expr(f"row div {CHUNK}").alias("chunk"))
+def recovered_turns(seen: DataFrame, moves: np.ndarray, shows: np.ndarray, workspace: Workspace) -> DataFrame:
+    """``row``, and of each turn found in it the first line (``at``) and the role's place in ``ROLES`` (``roles``)."""
+    states = moves.shape[1]
+    seen = seen.withColumn("chunk", F.expr(f"row div {CHUNK}"))
     parts = seen.groupBy("conv_id", "chunk").agg(F.min("row").alias("first"))
     crossing = parts.groupBy("conv_id").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("start")).where("n > 1")
     crossing = staged(crossing.drop("n"), workspace, "crossing")
@@ -118,14 +166,14 @@ def recovered_roles(seen: DataFrame, moves: np.ndarray, shows: np.ndarray, works
 
     def summary(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("row")
-        table = border_scores(moves, shows[frame["shown"]], frame["row"].iloc[0] == frame["start"].iloc[0])
+        table = border_scores(moves, shows[np.concatenate(frame["shown"])], frame["row"].iloc[0] == frame["start"].iloc[0])
         return pd.DataFrame({"conv": [frame["start"].iloc[0]], "chunk": [frame["chunk"].iloc[0]],
                              "table": [table.ravel().tolist()]})
 
     def borders(frame: pd.DataFrame) -> pd.DataFrame:
-        """The role at the end of each chunk: forward over the chunks' tables, then back from the best end."""
+        """The state at the end of each chunk: forward over the chunks' tables, then back from the best end."""
         frame = frame.sort_values("chunk")
-        tables = [np.reshape(t, (-1, roles)) for t in frame["table"]]
+        tables = [np.reshape(t, (-1, states)) for t in frame["table"]]
         at, back = tables[0][0], []
         for table in tables[1:]:
             step = at[:, None] + table
@@ -148,26 +196,41 @@ def recovered_roles(seen: DataFrame, moves: np.ndarray, shows: np.ndarray, works
 
     def decode(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("row")
-        conv, scores = frame["conv_id"].to_numpy(), shows[frame["shown"]]
+        conv, scores = frame["conv_id"].to_numpy(), shows[np.concatenate(frame["shown"])]
+        edge = np.cumsum([0, *map(len, frame["shown"])])
         new = np.flatnonzero(np.append(True, (conv[1:] != conv[:-1]) & ~(pd.isna(conv[1:]) & pd.isna(conv[:-1]))))
-        before, last, found = frame["before"].to_numpy(), frame["last"].to_numpy(), []
+        before, last, path = frame["before"].to_numpy(), frame["last"].to_numpy(), []
         for a, b in zip(new, np.append(new[1:], len(frame))):
-            found += best_path(moves, scores[a:b], int(before[a]), int(last[a]))
-        return pd.DataFrame({"row": frame["row"], "role": found})
+            path += best_path(moves, scores[edge[a]:edge[b]], int(before[a]), int(last[a]))
+        found = [[(i, state) for i, state in enumerate(path[a:b]) if state < len(ROLES)] for a, b in zip(edge, edge[1:])]
+        return pd.DataFrame({"row": frame["row"], "at": [[i for i, _ in turns] for turns in found],
+                             "roles": [[role for _, role in turns] for turns in found]})
 
     given = seen.join(small_or_shuffled(known), "row", "left").na.fill(-1, ["before", "last"])
-    return given.groupBy("chunk").applyInPandas(decode, "row long, role int")
+    return given.groupBy("chunk").applyInPandas(decode, "row long, at array<int>, roles array<int>")
 
 
 def canonical_turns(conversations: DataFrame, workspace: Workspace) -> DataFrame:
-    """``conv_id``, ``turn``, ``part`` (from 0 within the stored turn), ``role`` and ``rendered`` of every piece.
+    """``conv_id``, ``turn``, ``part`` (from 0 within the stored turn), ``role``, ``speaker`` and ``rendered`` of every turn.
 
-    Repeated turns stay and are read in a row. An empty table gives an empty result.
+    The name that a turn starts with moves from its text to ``speaker`` if it
+    names the turn's role, or if the text has several speakers. Any other
+    stays in the text. Repeated turns stay and are read in a row. An empty table
+    gives an empty result.
     """
-    numbered = staged(assign_ids(pieces_of(conversations), "row", -1, ["conv_id", "turn", "part"], workspace,
-                                 rows_per_partition=5 * CHUNK), workspace, "pieces")
-    seen = numbered.select("row", "conv_id", "name", "style")
-    roles = recovered_roles(seen, *fitted(seen), workspace)
-    role = F.element_at(F.array(*(F.lit(r) for r in ROLES)), F.col("role") + 1)
-    return numbered.join(roles, "row").select("conv_id", "turn", "part", role.alias("role"), F.concat(
-        F.lit("<|"), role, F.lit("|>\n"), F.trim("body"), F.lit("\n<|end|>")).alias("rendered"))
+    turns = conversations.select("conv_id", "turn", "role", "text", F.xxhash64("text").alias("code"))
+    numbered = assign_ids(turns, "row", -1, ["conv_id", "turn", "role", "code"], workspace, rows_per_partition=5 * CHUNK)
+    seen = staged(observed(numbered), workspace, "lines")
+    found = recovered_turns(codes(seen), *fitted(seen), workspace)
+    lines = numbered.join(found, "row").select("conv_id", "turn", "at", "roles", F.split(
+        F.coalesce("text", F.lit("")), "\n").alias("lines"), F.posexplode("at").alias("part", "first"))
+    after = F.coalesce(F.get("at", F.col("part") + 1), F.size("lines"))
+    parts = lines.select("conv_id", "turn", "part", F.get("roles", F.col("part")).alias("number"), F.size("at").alias(
+        "turns"), F.array_join(F.slice("lines", F.col("first") + 1, after - F.col("first")), "\n").alias("body"))
+    name = F.regexp_extract("body", MARKER, 1)
+    named = role_number(name)
+    speaks = (name != "") & ((named == F.col("number")) | (named == len(ROLES)) & (F.col("turns") > 1))
+    role = F.get(F.array(*(F.lit(r) for r in ROLES)), F.col("number"))
+    return parts.select("conv_id", "turn", "part", role.alias("role"), F.when(speaks, name).alias("speaker"), F.concat(
+        F.lit("<|"), role, F.lit("|>\n"), F.trim(F.when(speaks, F.regexp_replace("body", MARKER, "")).otherwise(
+            F.col("body"))), F.lit("\n<|end|>")).alias("rendered"))

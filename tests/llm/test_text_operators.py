@@ -258,6 +258,28 @@ def test_turns_of_long_and_unnamed_conversations(spark, workspace, monkeypatch):
     assert transcripts.canonical_turns(chats.limit(0), workspace).count() == 0
 
 
+def test_names_inside_turns_stay_and_unnamed_roles_are_found(spark, workspace):
+    # Chat turns made up for the test.
+    rows = [(c, i, ("user", "assistant")[i % 2], words(6) + "?" if i % 2 == 0 else words(40) + "\n" + words(30))
+            for c in range(20) for i in range(6)]
+    settings, guess, note = "Use these:\nmodel: small\nagent: none", "A: I guess", "Fine.\n\nNote: it is late"
+    rows += [(30, 0, "user", "ok?"), (30, 1, "assistant", settings), (31, 0, "user", guess), (32, 0, None, note),
+             (33, 0, None, "Alice: are you there?\nBob Ray: " + words(50) + "\n" + words(20) + "\nAlice: why?"),
+             (34, 0, "user", "User: hi\nAssistant: " + words(50)), (35, 0, "assistant", "Warning: hot"), (35, 0, None, "")]
+    chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {(r["conv_id"], r["turn"], r["part"]): r for r in transcripts.canonical_turns(chats, workspace).where(
+        "conv_id < 35").collect()}
+    assert len(found) == 120 + 2 + 1 + 1 + 3 + 2
+    body = {k: r["rendered"].split("|>\n", 1)[1].removesuffix("\n<|end|>") for k, r in found.items()}
+    assert all(found[c, i, 0]["role"] == role and body[c, i, 0] == text for c, i, role, text in rows[:122])
+    assert (found[31, 0, 0]["role"], body[31, 0, 0], body[32, 0, 0]) == ("user", guess, note)
+    assert [(found[33, 0, p]["role"], found[33, 0, p]["speaker"]) for p in range(3)] == [
+        ("user", "Alice"), ("assistant", "Bob Ray"), ("user", "Alice")]
+    assert [(found[34, 0, p]["role"], found[34, 0, p]["speaker"]) for p in range(2)] == [
+        ("user", "User"), ("assistant", "Assistant")]
+    assert body[33, 0, 2] == "why?" and body[34, 0, 0] == "hi"
+
+
 def test_word_count_bound_is_never_below_the_common_subsequence():
     rng = np.random.default_rng(5)
     texts = [[b"w%d" % n for n in rng.integers(0, 400, size)] for size in (0, 1, 30, 90)]
