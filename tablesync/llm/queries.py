@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablesync.llm import contamination, credentials, hash_forest, packing, quality, repeated_lines, sharding, simhash
 from tablesync.llm import token_alignment, toxicity, transcripts, url_rules
 from tablesync.llm.common import staged
-from tablesync.llm.url_rules import UrlRule, host_rule
+from tablesync.llm.url_rules import host_rule, word_rule
 from tablesync.sinks.workspace import Workspace
 
 SHARDS = 24
@@ -24,14 +24,22 @@ QUERY_STEP = 50
 #: The longest of these that fits decides; other addresses are judged by the patterns below.
 HOST_RULES = [host_rule("org/", "allow"), host_rule("example.org/es/", "block"), host_rule("example.org/en/1", "block"),
               host_rule("com/fr/", "allow"), host_rule("com/de/", "block")]
-PATTERN_RULES = [
-    UrlRule("gambling", "block", r"^[^/]*\bcasino\b", ("casino",)),
-    UrlRule("betting", "block", r"^[^/]*\bbets\b", ("bets",)),
-    UrlRule("pharmacy spam", "block", r"^[^/]*\bcheap-pills\b", ("cheap", "pills")),
-    UrlRule("trackers", "block", r"^[^/]*\bads-track\b", ("ads", "track")),
-    UrlRule("link farms", "block", r"^[^/]*\bspam-farm\b", ("spam", "farm")),
-    UrlRule("adult", "block", r"^[^/]*\badult(-x)?\b", ("adult",)),
-]
+#: Words of hosts, and of paths, whose pages hold no text worth training on.
+HOST_WORDS = {
+    "gambling": ("casino", "poker", "roulette", "jackpot", "slots"),
+    "betting": ("bets", "betting", "sportsbook"),
+    "pharmacy spam": ("cheap-pills", "viagra", "cialis"),
+    "trackers": ("ads-track", "adserver", "doubleclick"),
+    "link farms": ("spam-farm", "link-farm", "backlinks"),
+    "adult": ("adult", "porn", "xxx"),
+}
+PATH_WORDS = {
+    "accounts": ("login", "signin", "sign-in", "signup", "register", "reset-password"),
+    "shopping carts": ("cart", "checkout", "basket", "wishlist"),
+    "site machinery": ("wp-admin", "wp-login", "cgi-bin", "xmlrpc", "captcha"),
+}
+PATTERN_RULES = [word_rule(name, "block", w) for name, words in HOST_WORDS.items() for w in words] + [
+    word_rule(name, "block", w, in_path=True) for name, words in PATH_WORDS.items() for w in words]
 
 
 def vocabulary_path() -> str:

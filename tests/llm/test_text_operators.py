@@ -181,6 +181,21 @@ def test_url_rules(spark):
         assert (r["rule"], r["verdict"]) == urls[rows[r["page_id"]][1]]
 
 
+def test_url_rules_from_a_table_equal_trying_every_rule(spark):
+    rules = [url_rules.host_rule("пример.рф/", "block"), url_rules.UrlRule("long", "block", r"/.{30}", ()),
+             url_rules.UrlRule("any", "allow", "", (), -1), *HOST_RULES, *PATTERN_RULES]
+    hosts = ["a.example.org", "пример.рф", "x.пример.рф", "slots.com", "sub-casino.example.org", "casinos.net", "org", "b.com"]
+    paths = ["", "/", "/es/1", "/en/12", "/de/Login", "/x/login/", "/xlogin", "/fr/cart.html", "/" + "y" * 31, "/wp-admin"]
+    urls = [(h, p) for h in hosts for p in paths]
+    pages = spark.createDataFrame([(i, f"http://{h}{p}?q#x") for i, (h, p) in enumerate(urls)], "page_id long, url string")
+    for given in (rules, url_rules.rule_table(spark, rules)):
+        found = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_rules.judge_urls(pages, given).collect()}
+        for i, (host, path) in enumerate(urls):
+            fit = [r for r in rules if re.search(r.pattern, host + path)]
+            best = min(fit, key=lambda r: (-r.rank, -len(r.name), r.name))
+            assert found[i] == (best.name, best.verdict), urls[i]
+
+
 def test_credentials(spark, workspace):
     key = "".join(RNG.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(40))
     texts = [None, "", 'é Password = "abcdefgh1" x', "token=short", "AKIA" + "Q7" * 8, "see " + "0af3" * 8 + ".", key,
