@@ -119,6 +119,44 @@ def test_binomial_tail_is_exact(spark):
         assert r["p"] == pytest.approx(want, rel=1e-9)
 
 
+def test_quality_verdicts_equal_exact_tests_of_every_cutoff(spark):
+    from math import comb
+    rows = []
+    for i in range(6000):
+        stratum, n = ("en", "de", "few")[0 if i % 2 else 1 if i % 40 else 2], 100
+        worse = RNG.random() < 0.01
+        rows.append((i, stratum, 40 if i % 97 == 0 else n, 0, RNG.randrange(90) if worse else RNG.randrange(6),
+                     RNG.randrange(10) if worse else 0, RNG.randrange(70) if worse else RNG.randrange(12), 10,
+                     RNG.randrange(3)))
+    names = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_shouts".split()
+    measures = spark.createDataFrame(rows, "doc_id long, stratum string, " + ", ".join(f"{c} long" for c in names))
+    labels = [(i, 1 if i % 3 else None if i % 2 else 0) for i in range(5000)]
+    labelled = spark.createDataFrame(labels + labels[:500], "doc_id long, quality int")
+
+    values = [dict(zip(["doc_id", "stratum", *names], r)) for r in rows]
+    fails = [v["n_words"] < 50 or 100 * v["n_repeat_words"] > 50 * v["n_words"] for v in values]
+    share, want = quality.MAX_LOSS / len(quality.RULES), {}
+    for stratum in ("en", "de", "few"):
+        good = [values[i] for i, q in labels if q == 1 and not fails[i] and values[i]["stratum"] == stratum]
+        for rule, (measure, grid) in quality.RULES.items():
+            for cutoff in reversed(grid):
+                lost, n = sum(eval(measure, {}, v) > cutoff for v in good), len(good)
+                chance = sum(comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(lost + 1))
+                if chance > quality.ERROR_LEVEL / len(quality.RULES) / 3:
+                    break
+                want[stratum, rule] = cutoff
+    cutoffs = quality.safe_cutoffs(measures, labelled)
+    assert {(r["stratum"], r["rule"]): r["cutoff"] for r in cutoffs.collect()} == want
+    assert {s for s, _ in want} == {"en", "de"}  # too few labels prove nothing
+    judged = {r["doc_id"]: r for r in quality.judge_quality(measures, cutoffs).collect()}
+    for v, failed in zip(values, fails):
+        broken = [rule for rule, (measure, _) in quality.RULES.items()
+                  if eval(measure, {}, v) > want.get((v["stratum"], rule), 1e9)]
+        found = judged[v["doc_id"]]
+        assert (found["base_failed"], found["kept"], found["rejected_by"]) == (failed, not failed and not broken, broken)
+    assert any(r["rejected_by"] for r in judged.values())
+
+
 def test_packing_is_a_round_trip(spark, workspace):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(vocabulary_path())
