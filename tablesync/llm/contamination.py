@@ -1,10 +1,10 @@
 """Finding benchmark passages in documents, copied or paraphrased, by latent semantic retrieval.
 
 Texts are cut into overlapping passages and weighted by TF-IDF over the
-benchmark's words. A randomised singular value decomposition, whose products
-executors add up from their shares of the passages, gives a latent space in
-which a paraphrase stays near its source. Passages close to a benchmark passage
-are candidates. A candidate counts if its longest common subsequence with the
+benchmark's words. Executors add up how strongly each two words go together in
+all passages of all texts. A randomised singular value decomposition, made from
+these sums, gives a latent space in which a paraphrase stays near its source.
+Passages close to a benchmark passage are candidates. A candidate counts if its longest common subsequence with the
 item covers most of the item, or covers half of it and also holds the item's
 answer.
 """
@@ -16,17 +16,16 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.common import slices_by_size, small_or_shuffled, staged
+from tablesync.llm.common import mapped, slices_by_size, small_or_shuffled, staged
 from tablesync.sinks.workspace import Workspace
 
 #: Words in a passage, and between the starts of two passages of a document or of a benchmark item.
 PASSAGE, STRIDE, ITEM_STRIDE = 16, 8, 4
 RANK, OVERSAMPLING, POWER_STEPS = 96, 16, 2
-#: Documents whose passages fit the latent space, besides the whole benchmark; every document is searched.
-FIT_DOCUMENTS, FIT_TASKS = 400, 8
 #: Least cosine of a candidate.
 COSINE = 0.6
 #: Share of the item in the common subsequence that suffices alone, and with the answer.
@@ -34,8 +33,10 @@ COPIED, PARAPHRASED = 0.8, 0.5
 ANSWER_WORDS = 4
 #: Benchmark items searched at once; a larger benchmark is searched in blocks of this size.
 BLOCK_ITEMS = 5_000
-#: Bytes of text handled at once, cosines held at once, and groups in which words are counted before a comparison.
-SLICE_BYTES, COSINES, GROUPS = 1 << 20, 4_000_000, 128
+#: Bytes of text or of word numbers handled at once, and passages whose word pairs are.
+SLICE_BYTES, NUMBER_BYTES, PAIRED = 1 << 20, 1 << 19, 1 << 15
+#: Cosines held at once, and groups in which words are counted before a comparison.
+COSINES, GROUPS = 1_000_000, 128
 
 _PLAIN = bytes(32 if chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b in range(256))
 
@@ -76,20 +77,46 @@ def vectors(ids: np.ndarray, begin: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
-def word_weights(documents: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """Each benchmark word's inverse frequency over all texts; the value at 0, for other words, is never used."""
-    size = len(lexicon)
+def numbered(documents: DataFrame, lexicon: Lexicon, workspace: Workspace) -> DataFrame:
+    """``doc_id`` and ``words``, the numbers of all words of the text, four bytes each in one binary value."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in slices_by_size(batch["text"], SLICE_BYTES):
+                ids = [lexicon.ids(words_of(t)).tobytes() for t in texts.to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(ids)), pa.array(ids, pa.binary())],
+                                                 names=["doc_id", "words"])
+
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return staged(mapped(texts, number, "doc_id long, words binary"), workspace, "numbers")
+
 
+def in_a_row(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The word numbers of all ``texts``, and how many words each text has."""
+    return np.frombuffer(b"".join(texts.to_pylist()), np.int32), pc.binary_length(texts).to_numpy() // 4
+
+
+def passages(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word and end of each passage, for texts of ``sizes`` words that stand in one row."""
+    edge = np.append(0, np.cumsum(sizes))
+    last = np.maximum(0, sizes - PASSAGE)
+    count = np.where(sizes > 0, -(-last // STRIDE) + 1, 0)
+    text = np.repeat(np.arange(len(sizes)), count)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+    at = edge[text] + np.minimum(place * STRIDE, last[text])
+    return text, at, np.minimum(at + PASSAGE, edge[text + 1])
+
+
+def word_weights(numbers: DataFrame, size: int) -> np.ndarray:
+    """Each benchmark word's inverse frequency over all texts; the value at 0, for other words, is never used."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for _, texts in slices_by_size(batch["text"], SLICE_BYTES):
-                words = list(chain.from_iterable(map(words_of, texts.to_pylist())))
-                total += np.bincount(lexicon.ids(words), minlength=size)
+            for _, texts in slices_by_size(batch["words"], SLICE_BYTES):
+                total += np.bincount(in_a_row(texts)[0], minlength=size)
         word = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(total[word])], names=["word", "n"])
 
-    found = documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = mapped(numbers.select("words"), count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     n = np.zeros(size)
     for r in found.collect():  # one row for each word of the benchmark
         n[r["word"]] = r["n"]
@@ -98,34 +125,74 @@ def word_weights(documents: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return idf.astype(np.float32)
 
 
-def latent_space(documents: DataFrame, items: list[np.ndarray], lexicon: Lexicon, idf: np.ndarray,
-                 workspace: Workspace) -> np.ndarray:
-    """Right singular vectors (words by rank) of the passages' TF-IDF matrix, by subspace iteration.
+def paired(words: np.ndarray, idf: np.ndarray) -> pa.Table:
+    """``pair`` and ``weight`` of all words that share a passage; ``words`` has a row per passage.
 
-    Each step multiplies the passages with the current basis on the executors,
-    where they stay, and adds up the products, one small matrix for each task.
+    A pair is its smaller number times the number of words, plus the larger one.
+    A passage adds one over its squared length in TF-IDF weights, and half of
+    that for a word with itself, since other pairs count from both sides.
     """
-    # Chosen by id first, so that no text is sorted or sent for nothing.
-    chosen = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(FIT_DOCUMENTS)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    sample = staged(texts.repartition(FIT_TASKS), workspace, "fit")
-    own = [vectors(ids, starts(len(ids), STRIDE), idf) for ids in items if len(ids)]
+    weight = idf[words]
+    square = np.zeros(len(words))
+    for k in range(PASSAGE):
+        same = words[:, :PASSAGE - k] == words[:, k:]
+        square += (1 if k == 0 else 2) * np.einsum("ij,ij,ij->i", same, weight[:, k:], weight[:, k:])
+    share, held = 1 / np.maximum(square, 1e-18), weight > 0
+    pairs, shares = [], []
+    for k in range(PASSAGE):
+        row, place = np.nonzero(held[:, :PASSAGE - k] & held[:, k:])
+        a, b = words[row, place].astype(np.int64), words[row, place + k]
+        pairs.append(np.minimum(a, b) * len(idf) + np.maximum(a, b))
+        shares.append(share[row] / (2 if k == 0 else 1))
+    table = pa.table({"pair": np.concatenate(pairs), "weight": np.concatenate(shares)})
+    return table.group_by("pair", use_threads=False).aggregate([("weight", "sum")]).rename_columns(["pair", "weight"])
+
+
+def word_pairs(numbers: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``word``, ``other`` and ``weight`` of all words that share a passage, in both orders, added up over all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in slices_by_size(batch["words"], SLICE_BYTES):
+                ids, sizes = in_a_row(texts)
+                _, at, ends = passages(sizes)
+                for part in range(0, len(at), PAIRED):
+                    inside = at[part:part + PAIRED, None] + np.arange(PASSAGE)
+                    words = np.where(inside < ends[part:part + PAIRED, None], ids[np.minimum(inside, len(ids) - 1)], 0)
+                    yield from paired(words, idf).combine_chunks().to_batches()
+
+    total = mapped(numbers.select("words"), count, "pair long, weight double").groupBy("pair").agg(
+        F.sum("weight").alias("weight"))
+    a, b = F.expr(f"int(pair div {len(idf)})"), F.expr(f"int(pair % {len(idf)})")
+    return total.select(F.inline(F.array(*(
+        F.struct(x.alias("word"), y.alias("other"), F.col("weight")) for x, y in ((a, b), (b, a))))))
+
+
+def latent_space(numbers: DataFrame, items: list[np.ndarray], idf: np.ndarray, workspace: Workspace) -> np.ndarray:
+    """Right singular vectors (words by rank) of the TF-IDF matrix of all passages, by subspace iteration.
+
+    The texts' and the benchmark's passages are read once, for the sums of their
+    word pairs. Each step multiplies these with the current basis on the executors.
+    """
+    own = numbers.sparkSession.createDataFrame([(x.tobytes(),) for x in items], "words binary")
+    pairs = staged(word_pairs(numbers.select("words").union(own), idf).repartition("word").sortWithinPartitions("word"),
+                   workspace, "pairs")
 
     def multiplied(basis: np.ndarray) -> np.ndarray:
+        weighted = idf[:, None] * basis
+
         def product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(basis.shape, np.float32)
             for batch in batches:
-                for text in batch["text"]:
-                    ids = lexicon.ids(words_of(text.as_py()))
-                    begin = starts(len(ids), STRIDE)
-                    for at in range(0, len(begin), 500):
-                        x = vectors(ids, begin[at:at + 500], idf)
-                        total += x.T @ (x @ basis)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["part"])
-
-        parts = sample.select("text").mapInArrow(product, "part binary").collect()
-        return sum((x.T @ (x @ basis) for x in own), sum(
-            np.frombuffer(r["part"], np.float32).reshape(basis.shape) for r in parts))
+                word, other, weight = (c.to_numpy() for c in batch.columns)
+                weight = weight.astype(np.float32)
+                edge = np.append(np.flatnonzero(np.diff(word, prepend=-1)), len(word))
+                rows = [(weight[a:b] @ weighted[other[a:b]]).tobytes() for a, b in zip(edge, edge[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(word[edge[:-1]]), pa.array(rows, pa.binary())],
+                                                 names=["word", "part"])
+
+        total = np.zeros_like(weighted)
+        for r in mapped(pairs, product, "word int, part binary").collect():  # one row for each word, few have more
+            total[r["word"]] += np.frombuffer(r["part"], np.float32)
+        return idf[:, None] * total
 
     rank = min(RANK + OVERSAMPLING, len(idf))
     basis = np.random.default_rng(7).standard_normal((len(idf), rank)).astype(np.float32)
@@ -135,9 +202,9 @@ def latent_space(documents: DataFrame, items: list[np.ndarray], lexicon: Lexicon
     return (basis @ turn[:, np.argsort(-values)[:RANK]]).astype(np.float32)
 
 
-def common_words(a: list[bytes], b: list[bytes]) -> int:
+def common_words(a: list, b: list) -> int:
     """Length of the longest common subsequence, with one bit of an integer for each word of ``a``."""
-    places: dict[bytes, int] = {}
+    places: dict = {}
     for i, w in enumerate(a):
         places[w] = places.get(w, 0) | 1 << i
     row, full = (1 << len(a)) - 1, (1 << len(a)) - 1
@@ -166,7 +233,7 @@ def shared_at_most(totals: np.ndarray, low: np.ndarray, high: np.ndarray, held:
     return np.minimum(totals[np.maximum(low, high)] - totals[low], held).sum(1, dtype=np.int64)
 
 
-def judged(item: list[bytes], region: list[bytes], answer: list[bytes], most: int) -> tuple[float, bool]:
+def judged(item: list[int], region: list[int], answer: list[int], most: int) -> tuple[float, bool]:
     """The share of ``item`` found in ``region`` in order, and whether that makes it a leak.
 
     At most ``most`` words of the item can be found. If those don't suffice
@@ -204,10 +271,12 @@ def _search(documents: DataFrame, block: list[tuple], workspace: Workspace) -> D
     block = sorted((i, w, words_of(a) or w[-ANSWER_WORDS:]) for i, t, a in block if (w := words_of(t)))
     if not block:
         return documents.sparkSession.createDataFrame([], schema)
-    lexicon = Lexicon([w for _, w, _ in block])
-    items = [lexicon.ids(w) for _, w, _ in block]
-    idf = word_weights(documents, lexicon)
-    space = latent_space(documents, items, lexicon, idf, workspace)
+    lexicon = Lexicon([w for _, *both in block for w in both])
+    items, answers = ([lexicon.ids(x[k]) for x in block] for k in (1, 2))
+    numbers = numbered(documents, lexicon, workspace)
+    idf = word_weights(numbers, len(lexicon))
+    idf[np.setdiff1d(np.arange(len(idf)), np.concatenate(items))] = 0  # words of answers alone
+    space = latent_space(numbers, items, idf, workspace)
     owner, begin = (np.concatenate(x) for x in zip(*(
         (np.full(len(s), i), s) for i, s in enumerate(starts(len(x), ITEM_STRIDE) for x in items))))
     index = np.vstack([vectors(x, starts(len(x), ITEM_STRIDE), idf) @ space for x in items])
@@ -218,37 +287,30 @@ def _search(documents: DataFrame, block: list[tuple], workspace: Workspace) -> D
     reach = int(2 * lengths.max() + 2 * PASSAGE)  # no region has more words
     held = np.vstack([np.bincount(x % GROUPS, minlength=GROUPS) for x in items]).astype(
         np.uint16 if reach < 1 << 16 else np.uint64)
+    wanted = [(i, x.tolist(), a.tolist()) for (i, _, _), x, a in zip(block, items, answers)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = batch["doc_id"].to_pylist()
-            for first, texts in slices_by_size(batch["text"], SLICE_BYTES):
-                leaks = [(docs[first + text], *leak) for text, *leak in leaked(texts.to_pylist())]
+            for first, texts in slices_by_size(batch["words"], NUMBER_BYTES):
+                leaks = [(docs[first + text], *leak) for text, *leak in leaked(*in_a_row(texts))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                     zip(*leaks) if leaks else [[]] * 4, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
                     names=["doc_id", "item_id", "cosine", "common"])
 
-    def leaked(texts: list[str | None]) -> Iterator[tuple]:
+    def leaked(ids: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
         """The texts' words stand in one row; a passage or region never leaves its own text."""
-        words = [words_of(t) for t in texts]
-        sizes = np.array([len(w) for w in words])
         edge = np.append(0, np.cumsum(sizes))
-        words = list(chain.from_iterable(words))
-        ids = lexicon.ids(words)
-        last = np.maximum(0, sizes - PASSAGE)
-        passages = np.where(sizes > 0, -(-last // STRIDE) + 1, 0)
-        text = np.repeat(np.arange(len(sizes)), passages)
-        place = np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages)
-        at = edge[text] + np.minimum(place * STRIDE, last[text])
-        ends = np.minimum(at + PASSAGE, edge[text + 1])
+        text, at, ends = passages(sizes)
         known = np.append(0, np.cumsum(ids > 0))
         totals = running_totals(ids, reach)
         chosen = np.flatnonzero(known[ends] > known[at])  # without a word of the benchmark, a passage has no place
         step = max(1, COSINES // len(index))
         for part in range(0, len(chosen), step):
             k = chosen[part:part + step]
-            inside = at[k, None] + np.arange(PASSAGE)
-            x = meaning[np.where(inside < ends[k, None], ids[np.minimum(inside, len(ids) - 1)], 0)].sum(1)
+            x = np.zeros((len(k), meaning.shape[1]), np.float32)
+            for inside in at[k] + np.arange(PASSAGE)[:, None]:
+                x += meaning[np.where(inside < ends[k], ids[np.minimum(inside, len(ids) - 1)], 0)]
             x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
             cosine = (x @ index.T).ravel()
             near = np.flatnonzero(cosine >= COSINE)
@@ -262,12 +324,12 @@ def _search(documents: DataFrame, block: list[tuple], workspace: Workspace) -> D
                 high = np.minimum(edge[source + 1], start + lengths[number] + slack)
                 most = shared_at_most(totals, low, high, held[number])
                 for c in np.flatnonzero(most >= PARAPHRASED * lengths[number]):
-                    item_id, item, answer = block[number[c]]
-                    common, leak = judged(item, words[low[c]:high[c]], answer, most[c])
+                    item_id, item, answer = wanted[number[c]]
+                    common, leak = judged(item, ids[low[c]:high[c]].tolist(), answer, most[c])
                     if leak:
                         yield int(source[c]), item_id, float(cosine[near[some[c]]]), common
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(search, schema)
+    return mapped(numbers, search, schema)
 
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame, workspace: Workspace) -> DataFrame:

@@ -298,6 +298,37 @@ def test_leaks_with_many_words_that_the_benchmark_lacks(spark, workspace):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0)}
 
 
+def test_latent_space_fits_the_passages_of_all_texts(spark, workspace):
+    rng = random.Random(8)
+    common = ["".join(rng.choice("abcdefghijklm") for _ in range(rng.randint(2, 7))) for _ in range(300)]
+    texts = [" ".join(rng.choice([*common, "other"]) for _ in range(rng.choice((5, 16, 17, 40)))) for _ in range(1500)]
+    items = [contamination.words_of(" ".join(common[i:i + 50])) for i in range(0, 300, 50)]
+    lexicon = contamination.Lexicon(items)
+    numbers = contamination.numbered(table(spark, [*texts, None, ""]), lexicon, workspace)
+    ids = [lexicon.ids(contamination.words_of(t)) for t in texts]
+    idf, n = contamination.word_weights(numbers, len(lexicon)), np.bincount(np.concatenate(ids), minlength=len(lexicon))
+    assert np.allclose(idf[1:], np.log((n.sum() / 16 + 1) / (n[1:] / 16 + 1)) + 1e-3)
+    items = [lexicon.ids(w) for w in items]
+    rows = np.vstack([contamination.vectors(x, contamination.starts(len(x), contamination.STRIDE), idf) for x in ids + items])
+    together = np.zeros((len(lexicon), len(lexicon)))
+    for r in contamination.word_pairs(numbers.select("words").union(
+            spark.createDataFrame([(x.tobytes(),) for x in items], "words binary")), idf).collect():
+        together[r["word"], r["other"]] += r["weight"] * idf[r["word"]] * idf[r["other"]]
+    assert np.allclose(together, rows.T @ rows, atol=1e-3)
+    # The best space for 400 of these texts holds 0.87 of what the best one for all of them does.
+    held = np.linalg.norm(rows @ contamination.latent_space(numbers, items, idf, workspace)) ** 2
+    assert held > 0.9 * np.sort(np.linalg.eigvalsh(rows.T @ rows))[-contamination.RANK:].sum()
+
+
+def test_answers_may_hold_words_that_no_item_has(spark, workspace):
+    item, rest = words(40), words(20, "nopqrstuvw")
+    half = " ".join(item.split()[:26])
+    texts = [words(50) + " " + half + " zebra crossing " + rest, words(50) + " " + half + " " + rest, words(90)]
+    benchmark = spark.createDataFrame([(7, item, "Zebra crossing")], "item_id long, text string, answer string")
+    found = contamination.find_leaks(table(spark, texts), benchmark, workspace, "answer").collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(0, 7)]
+
+
 def test_turns_of_long_and_unnamed_conversations(spark, workspace, monkeypatch):
     monkeypatch.setattr(transcripts, "CHUNK", 7)
     rows = [(1, i, ("user", "assistant")[i % 2] if i % 5 else None, words(3) + "?" if i % 2 == 0 else words(60))
