@@ -33,10 +33,8 @@ COPIED, PARAPHRASED = 0.8, 0.5
 ANSWER_WORDS = 4
 #: Benchmark items searched at once; a larger benchmark is searched in blocks of this size.
 BLOCK_ITEMS = 5_000
-#: Bytes of text or of word numbers handled at once, and passages whose word pairs are.
-SLICE_BYTES, NUMBER_BYTES, PAIRED = 1 << 20, 1 << 19, 1 << 15
-#: Cosines held at once, and groups in which words are counted before a comparison.
-COSINES, GROUPS = 1_000_000, 128
+#: Bytes handled at once, cosines held at once, and groups in which words are counted before a comparison.
+SLICE_BYTES, COSINES, GROUPS = 1 << 20, 1_000_000, 128
 
 _PLAIN = bytes(32 if chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b in range(256))
 
@@ -125,25 +123,34 @@ def word_weights(numbers: DataFrame, size: int) -> np.ndarray:
     return idf.astype(np.float32)
 
 
-def paired(words: np.ndarray, idf: np.ndarray) -> pa.Table:
-    """``pair`` and ``weight`` of all words that share a passage; ``words`` has a row per passage.
+def paired(ids: np.ndarray, sizes: np.ndarray, idf: np.ndarray) -> pa.Table:
+    """``pair`` and ``weight`` of all words that share a passage, for texts of ``sizes`` words that stand in one row.
 
     A pair is its smaller number times the number of words, plus the larger one.
     A passage adds one over its squared length in TF-IDF weights, and half of
     that for a word with itself, since other pairs count from both sides.
     """
-    weight = idf[words]
-    square = np.zeros(len(words))
-    for k in range(PASSAGE):
-        same = words[:, :PASSAGE - k] == words[:, k:]
-        square += (1 if k == 0 else 2) * np.einsum("ij,ij,ij->i", same, weight[:, k:], weight[:, k:])
-    share, held = 1 / np.maximum(square, 1e-18), weight > 0
-    pairs, shares = [], []
-    for k in range(PASSAGE):
-        row, place = np.nonzero(held[:, :PASSAGE - k] & held[:, k:])
-        a, b = words[row, place].astype(np.int64), words[row, place + k]
-        pairs.append(np.minimum(a, b) * len(idf) + np.maximum(a, b))
-        shares.append(share[row] / (2 if k == 0 else 1))
+    _, at, ends = passages(sizes)
+    place = np.flatnonzero(idf[ids])
+    word, text = ids[place].astype(np.int64), np.repeat(np.arange(len(sizes)), sizes)[place]
+    # The passages that hold two places of a text run from the later one's first to the earlier one's last.
+    begin = np.maximum(place - PASSAGE + 1, np.append(0, np.cumsum(sizes))[text])
+    first, last = np.searchsorted(at, begin), np.searchsorted(at, place, "right")
+    weight = idf.astype(np.float64) ** 2
+    total = np.append(0, np.cumsum(weight[ids]))
+    square, repeats = total[ends] - total[at], np.zeros(len(at) + 1)
+    near = []
+    for k in range(1, PASSAGE):
+        a = np.flatnonzero((first[k:] < last[:-k]) & (text[k:] == text[:-k]))
+        near.append((a, a + k))
+        a = a[word[a] == word[a + k]]
+        np.add.at(repeats, first[a + k], 2 * weight[word[a]])
+        np.add.at(repeats, last[a], -2 * weight[word[a]])
+    share = np.append(0, np.cumsum(1 / np.maximum(square + np.cumsum(repeats)[:-1], 1e-18)))
+    pairs, shares = [word * (len(idf) + 1)], [(share[last] - share[first]) / 2]
+    for a, b in near:
+        pairs.append(np.minimum(word[a], word[b]) * len(idf) + np.maximum(word[a], word[b]))
+        shares.append(share[last[a]] - share[first[b]])
     table = pa.table({"pair": np.concatenate(pairs), "weight": np.concatenate(shares)})
     return table.group_by("pair", use_threads=False).aggregate([("weight", "sum")]).rename_columns(["pair", "weight"])
 
@@ -153,12 +160,7 @@ def word_pairs(numbers: DataFrame, idf: np.ndarray) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in slices_by_size(batch["words"], SLICE_BYTES):
-                ids, sizes = in_a_row(texts)
-                _, at, ends = passages(sizes)
-                for part in range(0, len(at), PAIRED):
-                    inside = at[part:part + PAIRED, None] + np.arange(PASSAGE)
-                    words = np.where(inside < ends[part:part + PAIRED, None], ids[np.minimum(inside, len(ids) - 1)], 0)
-                    yield from paired(words, idf).combine_chunks().to_batches()
+                yield from paired(*in_a_row(texts), idf).to_batches()
 
     total = mapped(numbers.select("words"), count, "pair long, weight double").groupBy("pair").agg(
         F.sum("weight").alias("weight"))
@@ -214,12 +216,17 @@ def common_words(a: list, b: list) -> int:
     return len(a) - row.bit_count()
 
 
+def count_type(longest: int) -> type:
+    """The smallest type that can count ``longest`` words."""
+    return np.uint8 if longest < 1 << 8 else np.uint16 if longest < 1 << 16 else np.uint64
+
+
 def running_totals(ids: np.ndarray, longest: int) -> np.ndarray:
     """A row per place: how often each group of words has occurred before it. Words count in groups by their number.
 
     Totals may start again from zero, but not within ``longest`` words.
     """
-    totals = np.zeros((GROUPS, len(ids) + 1), np.uint16 if longest < 1 << 16 else np.uint64)
+    totals = np.zeros((GROUPS, len(ids) + 1), count_type(longest))
     ours = np.flatnonzero(ids)
     totals[ids[ours] % GROUPS, ours + 1] = 1
     return np.ascontiguousarray(np.cumsum(totals, axis=1, dtype=totals.dtype, out=totals).T)
@@ -285,14 +292,13 @@ def _search(documents: DataFrame, block: list[tuple], workspace: Workspace) -> D
     meaning[0] = 0
     lengths = np.array([len(x) for x in items])
     reach = int(2 * lengths.max() + 2 * PASSAGE)  # no region has more words
-    held = np.vstack([np.bincount(x % GROUPS, minlength=GROUPS) for x in items]).astype(
-        np.uint16 if reach < 1 << 16 else np.uint64)
+    held = np.vstack([np.bincount(x % GROUPS, minlength=GROUPS) for x in items]).astype(count_type(reach))
     wanted = [(i, x.tolist(), a.tolist()) for (i, _, _), x, a in zip(block, items, answers)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = batch["doc_id"].to_pylist()
-            for first, texts in slices_by_size(batch["words"], NUMBER_BYTES):
+            for first, texts in slices_by_size(batch["words"], SLICE_BYTES):
                 leaks = [(docs[first + text], *leak) for text, *leak in leaked(*in_a_row(texts))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                     zip(*leaks) if leaks else [[]] * 4, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
@@ -303,7 +309,7 @@ def _search(documents: DataFrame, block: list[tuple], workspace: Workspace) -> D
         edge = np.append(0, np.cumsum(sizes))
         text, at, ends = passages(sizes)
         known = np.append(0, np.cumsum(ids > 0))
-        totals = running_totals(ids, reach)
+        totals = running_totals(ids[ids > 0], reach)
         chosen = np.flatnonzero(known[ends] > known[at])  # without a word of the benchmark, a passage has no place
         step = max(1, COSINES // len(index))
         for part in range(0, len(chosen), step):
@@ -312,9 +318,10 @@ def _search(documents: DataFrame, block: list[tuple], workspace: Workspace) -> D
             for inside in at[k] + np.arange(PASSAGE)[:, None]:
                 x += meaning[np.where(inside < ends[k], ids[np.minimum(inside, len(ids) - 1)], 0)]
             x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-            cosine = (x @ index.T).ravel()
-            near = np.flatnonzero(cosine >= COSINE)
-            i, j = np.divmod(near, len(index))
+            cosine = x @ index.T
+            some = np.flatnonzero(cosine.max(1) >= COSINE)  # many passages are near no item
+            i, j = np.divmod(np.flatnonzero(cosine[some] >= COSINE), len(index))
+            i = some[i]
             begins = at[k[i]] - begin[j]  # where the item would start
             _, once = np.unique(owner[j] * (len(ids) + BLOCK_ITEMS) + begins // STRIDE, return_index=True)
             for some in np.array_split(once, len(once) // 10_000 + 1):
@@ -322,12 +329,12 @@ def _search(documents: DataFrame, block: list[tuple], workspace: Workspace) -> D
                 slack = PASSAGE // 2 + lengths[number] // 8
                 low = np.maximum(edge[source], start - slack)
                 high = np.minimum(edge[source + 1], start + lengths[number] + slack)
-                most = shared_at_most(totals, low, high, held[number])
+                most = shared_at_most(totals, known[low], known[np.maximum(low, high)], held[number])
                 for c in np.flatnonzero(most >= PARAPHRASED * lengths[number]):
                     item_id, item, answer = wanted[number[c]]
                     common, leak = judged(item, ids[low[c]:high[c]].tolist(), answer, most[c])
                     if leak:
-                        yield int(source[c]), item_id, float(cosine[near[some[c]]]), common
+                        yield int(source[c]), item_id, float(cosine[i[some[c]], j[some[c]]]), common
 
     return mapped(numbers, search, schema)
 
