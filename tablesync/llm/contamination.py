@@ -16,11 +16,10 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.common import mapped, slices_by_size, small_or_shuffled, staged
+from tablesync.llm.common import in_a_row, mapped, slices_by_size, small_or_shuffled, staged
 from tablesync.sinks.workspace import Workspace
 
 #: Words in a passage, and between the starts of two passages of a document or of a benchmark item.
@@ -88,11 +87,6 @@ def numbered(documents: DataFrame, lexicon: Lexicon, workspace: Workspace) -> Da
     return staged(mapped(texts, number, "doc_id long, words binary"), workspace, "numbers")
 
 
-def in_a_row(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word numbers of all ``texts``, and how many words each text has."""
-    return np.frombuffer(b"".join(texts.to_pylist()), np.int32), pc.binary_length(texts).to_numpy() // 4
-
-
 def passages(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, first word and end of each passage, for texts of ``sizes`` words that stand in one row."""
     edge = np.append(0, np.cumsum(sizes))

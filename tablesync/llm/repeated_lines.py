@@ -18,10 +18,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.llm.common import fresh_name, mapped, slices_by_size, small_or_shuffled, staged
+from tablesync.llm.common import fresh_name, in_a_row, mapped, slices_by_size, small_or_shuffled, staged
 from tablesync.sinks.workspace import Workspace
 
 LINE = 8
@@ -29,7 +30,7 @@ WINDOW = 43
 MIN_WORDS = LINE + WINDOW - 1
 #: Every run of ``MIN_WORDS`` words around a line also holds this many words before the line, or after it.
 HALF = WINDOW // 2
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 #: For the end of a range that reaches to the end of its text.
 NO_END = (1 << 31) - 1
 
@@ -127,18 +128,28 @@ def line_fingerprints(documents: DataFrame) -> DataFrame:
 
 
 def first_places(marks: DataFrame, keys: list[str], workspace: Workspace, name: str) -> DataFrame:
-    """Of all ``keys`` with several rows: the earliest place ``first``, by doc_id and then by word, and their number ``n``.
+    """Of all ``keys`` with several rows: the places ``first`` and ``last``, by doc_id and then by word, and their number ``n``.
 
     A very common key costs each task one row here. The result is stored, so
     that Spark can split the rows of such a key when it joins them.
     """
-    places = marks.groupBy(*keys).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+    place = F.struct("doc_id", "at")
+    places = marks.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n"))
     return staged(places.where("n > 1"), workspace, name)
 
 
 def later_places(marks: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of ``marks`` that ``first`` has an earlier place for."""
-    return marks.join(small_or_shuffled(first), keys).where("struct(doc_id, at) > first")
+    return marks.join(small_or_shuffled(first.select(*keys, "first")), keys).where("struct(doc_id, at) > first")
+
+
+def repeated_places(marks: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
+    """``doc_id`` and ``at`` of every place that has an earlier one, and the earliest as ``first``.
+
+    Most keys that repeat have two places, which ``first`` holds already; only the others need a join.
+    """
+    twice = first.where("n = 2 and last > first").select("last.doc_id", "last.at", "first")
+    return twice.union(later_places(marks, first.where("n > 2"), keys).select("doc_id", "at", "first"))
 
 
 def matched_runs(marks: DataFrame, first: DataFrame) -> DataFrame:
@@ -146,7 +157,7 @@ def matched_runs(marks: DataFrame, first: DataFrame) -> DataFrame:
 
     ``other`` has the earliest place of a line.
     """
-    later = later_places(marks, first.drop("n"), ["hash"])
+    later = repeated_places(marks, first, ["hash"])
     return later.groupBy("doc_id", F.col("first.doc_id").alias("other"), (F.col("at") - F.col("first.at")).alias(
         "shift")).agg(F.min("at").alias("low"), (F.max("at") + LINE).alias("high"))
 
@@ -166,12 +177,37 @@ def _word_table(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return mapped(held, cut, "doc_id long, words binary")
 
 
-def equal_stretches(here: bytes, there: bytes, min_words: int) -> list[tuple[int, int]]:
-    """Stretches of at least ``min_words`` words that two aligned word lists have in common."""
-    a, b = np.frombuffer(here, "<u4"), np.frombuffer(there, "<u4")
-    size = min(len(a), len(b))
-    edge = np.flatnonzero(np.diff(np.concatenate(([False], a[:size] == b[:size], [False])).astype(np.int8)))
-    return [(int(x), int(y)) for x, y in edge.reshape(-1, 2) if y - x >= min_words]
+def equal_stretches(here: pa.Array, there: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, begin and end of each stretch of at least ``min_words`` words that a row's two aligned word lists have in common."""
+    (a, in_a), (b, in_b) = in_a_row(here), in_a_row(there)
+    size = np.minimum(in_a, in_b)
+    end = np.cumsum(size + 1)  # after each row's words comes a place that counts as different
+    inside = np.ones(end[-1] if len(end) else 0, bool)
+    inside[end - 1] = False
+    place = np.arange(size.sum())
+    first = np.cumsum(size) - size
+    a, b = (x[place + np.repeat(np.cumsum(n) - n - first, size)] for x, n in ((a, in_a), (b, in_b)))
+    inside[inside] = a == b
+    stop = np.flatnonzero(~inside)
+    start = np.append(0, stop + 1)[:-1]
+    long = stop - start >= min_words
+    start, stop = start[long], stop[long]
+    row = np.searchsorted(end, start, "right")
+    begin = (end - size - 1)[row]
+    return row, start - begin, stop - begin
+
+
+def without_overlaps(doc: np.ndarray, a: np.ndarray, b: np.ndarray, known: np.ndarray) -> list[np.ndarray]:
+    """The same ranges with those of a document made one whose parts from ``a`` to ``known`` touch or overlap."""
+    if not len(doc):
+        return [doc, a, b, known]
+    order = np.lexsort((a, doc))
+    doc, a, b, known = (x[order] for x in (doc, a, b, known))
+    # Later documents count from further on, so that no range reaches into the next document's.
+    ahead = np.cumsum(np.diff(doc, prepend=doc[0]) != 0) << 32
+    reach = np.maximum.accumulate(ahead + known)
+    begin = np.flatnonzero(np.append(True, (ahead + a)[1:] > reach[:-1]))
+    return [doc[begin], a[begin], np.maximum.reduceat(b, begin), np.maximum.reduceat(known, begin)]
 
 
 def merged(found: DataFrame) -> DataFrame:
@@ -201,37 +237,51 @@ def compared_runs(runs: DataFrame, words: DataFrame, min_words: int) -> DataFram
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(doc, begin + x, begin + y, NO_END if begin + y == end else begin + y - min_words + 1)
-                     for doc, begin, here, there, end in zip(*(c.to_pylist() for c in batch.columns))
-                     for x, y in equal_stretches(here, there, min_words)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*found) if found else [[]] * 4, (pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
-                names=["doc_id", "a", "b", "known"])
+            for first, here in slices_by_size(batch["here"], SLICE_BYTES):
+                part = batch.slice(first, len(here))
+                row, a, b = equal_stretches(here, part["there"], min_words)
+                doc, begin, end = (part[c].to_numpy()[row] for c in ("doc_id", "begin", "end"))
+                a, b = begin + a, begin + b
+                known = np.where(b == end, NO_END, b - min_words + 1)
+                doc, *ranges = without_overlaps(doc, a, b, known)
+                yield pa.RecordBatch.from_arrays([pa.array(doc), *(pa.array(x.astype(np.int32)) for x in ranges)],
+                                                 names=["doc_id", "a", "b", "known"])
 
     found = mapped(both, compare, "doc_id long, a int, b int, known int")
     return found.groupBy("doc_id", "a").agg(F.max("b").alias("b"), F.max("known").alias("known"))
 
 
+def _inside(ranges: pa.Array, low: str, high: str, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether each place lies in one of its text's ``ranges``; a text's ``size`` places count from ``first``."""
+    text = np.repeat(np.arange(len(ranges)), pc.list_value_length(ranges).fill_null(0).to_numpy())
+    ranges = ranges.flatten()
+    begin = np.clip(ranges.field(low).to_numpy(), 0, size[text])
+    end = np.clip(ranges.field(high).to_numpy(), begin, size[text])
+    places = int(size.sum()) + 1
+    return np.cumsum(np.bincount(first[text] + begin, minlength=places) - np.bincount(first[text] + end, minlength=places))[:-1] > 0
+
+
 def _run_hashes(words: DataFrame, min_words: int) -> DataFrame:
     """Two hashes, ``head`` and ``tail``, of the run of ``min_words`` words at each place in ``starts`` but not in ``known``."""
     length = 1 << (min_words.bit_length() - 1)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, own, starts, known in zip(*(batch[c] for c in ("doc_id", "words", "starts", "known"))):
-                own = np.frombuffer(own.as_py(), "<u4").astype(np.uint64)
-                open_ = np.zeros(max(0, len(own) - min_words + 1), bool)
-                for x in starts.as_py():
-                    open_[max(0, x["low"]):x["high"]] = True
-                for x in known.as_py() or ():
-                    open_[x["a"]:x["b"]] = False
-                at = np.flatnonzero(open_)
-                if len(at):
-                    line = _joined(own, length).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(line[at]), pa.array(line[at + min_words - length]),
-                        pa.array(np.full(len(at), doc.as_py())), pa.array(at.astype(np.int32))],
-                        names=["head", "tail", "doc_id", "at"])
+            for start, texts in slices_by_size(batch["words"], SLICE_BYTES):
+                part = batch.slice(start, len(texts))
+                own, size = in_a_row(texts)
+                runs = np.maximum(0, size - min_words + 1)
+                first = np.cumsum(runs) - runs
+                run = np.flatnonzero(_inside(part["starts"], "low", "high", first, runs)
+                                     & ~_inside(part["known"], "a", "b", first, runs))
+                text = np.searchsorted(first + runs, run, "right")
+                at = run - first[text]
+                place = at + (np.cumsum(size) - size)[text]
+                line = _joined(own.view(np.uint32).astype(np.uint64), length).view(np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(line[place]), pa.array(line[place + min_words - length]),
+                    pa.array(part["doc_id"].to_numpy()[text]), pa.array(at.astype(np.int32))],
+                    names=["head", "tail", "doc_id", "at"])
 
     return mapped(words, hashed, "head long, tail long, doc_id long, at int")
 
@@ -245,7 +295,7 @@ def remaining_runs(marks: DataFrame, first: DataFrame, found: DataFrame, words:
     """
     known = staged(merged(found.select("doc_id", "a", F.col("known").alias("b"))), workspace, "known").withColumnRenamed(
         "spans", "known")
-    later = later_places(marks, first.where("n > 2").drop("n"), ["hash"])
+    later = later_places(marks, first.where("n > 2"), ["hash"])
     unexplained = later.join(small_or_shuffled(known), "doc_id", "left").where(
         f"known is null or not exists(known, x -> x.a <= greatest(0, at - {WINDOW - 1}) and x.b > at)")
     sides = staged(unexplained.select("doc_id", F.expr(f"""inline(array(
@@ -257,7 +307,7 @@ def remaining_runs(marks: DataFrame, first: DataFrame, found: DataFrame, words:
     starts = staged(starts.join(known, "doc_id", "left"), workspace, "starts")
     runs = staged(_run_hashes(words.join(small_or_shuffled(starts), "doc_id"), min_words), workspace, "hashes")
     keys = ["head", "tail"]
-    later = later_places(runs, first_places(runs, keys, workspace, "first_runs").drop("n"), keys)
+    later = repeated_places(runs, first_places(runs, keys, workspace, "first_runs"), keys)
     return later.select("doc_id", F.col("at").alias("a"), (F.col("at") + min_words).alias("b"))
 
 
@@ -278,7 +328,8 @@ def repeated_spans(documents: DataFrame, workspace: Workspace, min_words: int =
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     """``text`` without the words from each span's first to its end, and without the white space after them."""
     data = text.encode()
-    start = [*word_hashes(pa.array([text]))[2].tolist(), len(data)]
+    letter = np.append(False, ~_SPACE[np.frombuffer(data, np.uint8)])
+    start = [*np.flatnonzero(letter[1:] & ~letter[:-1]).tolist(), len(data)]
     kept, at = [], 0
     for first, end in sorted(spans):
         kept.append(data[at:max(at, start[first])])

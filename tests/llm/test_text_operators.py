@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -72,6 +73,24 @@ def test_passages_go_though_the_earliest_text_has_only_their_lines(spark, worksp
     assert [r["text"].split() for r in sorted(found, key=lambda r: r["doc_id"])] == want
 
 
+def test_word_lists_are_compared_for_many_rows_at_once():
+    rng = np.random.default_rng(3)
+    here = [rng.integers(0, 9, n).astype("<u4") for n in (200, 0, 90, 60, 130)]
+    there = [np.where(rng.random(len(x)) < 0.03, 99, x).astype("<u4")[:n] for x, n in zip(here, (200, 0, 70, 60, 130))]
+    want = []
+    for row, (a, b) in enumerate(zip(here, there)):
+        same = "".join("x" if x == y else " " for x, y in zip(a, b))
+        want += [(row, m.start(), m.end()) for m in re.finditer("x{20,}", same)]
+    found = repeated_lines.equal_stretches(*(pa.array([x.tobytes() for x in side], pa.binary()) for side in (here, there)), 20)
+    assert want and list(zip(*(x.tolist() for x in found))) == want
+
+
+def test_overlapping_ranges_of_one_document_become_one():
+    doc, a, known = np.array([7, 3, 3, 7, 3]), np.array([5, 10, 0, 0, 31]), np.array([9, 30, 10, 4, 40])
+    found = repeated_lines.without_overlaps(doc, a, known + 49, known)
+    assert list(zip(*(x.tolist() for x in found))) == [(3, 0, 79, 30), (3, 31, 89, 40), (7, 0, 53, 4), (7, 5, 58, 9)]
+
+
 def test_fingerprints_and_groups_equal_brute_force(spark, workspace):
     base = words(300)
     texts = [base, base, base.replace(base.split()[5], "zz", 1), words(200), None, "", "One  two", "one\ttwo", "a b c d"]
