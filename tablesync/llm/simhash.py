@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from tablesync.llm.common import small_or_shuffled, staged
+from tablesync.llm.common import mapped, small_or_shuffled, staged
 from tablesync.sinks.workspace import Workspace
 
 BLOCKS = 4
@@ -56,8 +56,7 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
             code = np.frombuffer(found, ">i8").astype(np.int64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(code)], names=["doc_id", "code"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        codes, "doc_id long, code long")
+    return mapped(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), codes, "doc_id long, code long")
 
 
 def gray_rank(code: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm import contamination, credentials, packing, quality, repeated_lines, sharding, simhash, toxicity
 from tablesync.llm import transcripts, url_rules
+from tablesync.llm.common import BATCH_BYTES, BATCH_LIMIT, mapped, staged
 from tablesync.llm.queries import HOST_RULES, PATTERN_RULES, vocabulary_path
 from tablesync.sinks.workspace import Workspace
 
@@ -394,3 +395,14 @@ def test_word_count_bound_is_never_below_the_common_subsequence():
         totals = contamination.running_totals(ids, 90)
         bound = contamination.shared_at_most(totals, edge[:-1], edge[1:], np.array([held] * len(texts)))
         assert all(b >= contamination.common_words(item, t) for b, t in zip(bound, texts))
+
+
+def test_workers_get_long_texts_a_few_megabytes_at_a_time(spark, workspace):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    texts = spark.range(0, 100, 1, 1).selectExpr("repeat('a b ', 100000) as text")
+    rows = [r["n"] for r in staged(mapped(texts, sizes, "n long"), workspace, "sizes").collect()]
+    assert sum(rows) == 100 and max(rows) <= BATCH_BYTES // 400_000 + 1
+    assert spark.conf.get(BATCH_LIMIT, None) is None
