@@ -231,7 +231,21 @@ def shared_at_most(totals: np.ndarray, low: np.ndarray, high: np.ndarray, held:
 
     ``held`` has a row for each region, with its item's words by group.
     """
-    return np.minimum(totals[np.maximum(low, high)] - totals[low], held).sum(1, dtype=np.int64)
+    return np.minimum(totals[np.maximum(low, high)] - totals[low], held).sum(1, dtype=totals.dtype)
+
+
+def may_hold(totals: np.ndarray, low: np.ndarray, high: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """False for each region ``low`` to ``high`` that lacks one of the words that its row of ``held`` counts by group."""
+    return (totals[np.maximum(low, high)] - totals[low] >= held).all(1)
+
+
+def firsts(keys: np.ndarray) -> np.ndarray:
+    """Where each of the ``keys`` occurs first, in the keys' order."""
+    bits = len(keys).bit_length()
+    ranked = np.sort((keys << bits) | np.arange(len(keys)))  # much faster than sorting places by key
+    new = np.ones(len(keys), bool)
+    new[1:] = np.diff(ranked >> bits) != 0
+    return ranked[new] & ((1 << bits) - 1)
 
 
 def judged(item: list[int], region: list[int], answer: list[int], most: int) -> tuple[float, bool]:
@@ -286,7 +300,8 @@ def _search(documents: DataFrame, block: list[tuple], workspace: Workspace) -> D
     meaning[0] = 0
     lengths = np.array([len(x) for x in items])
     reach = int(2 * lengths.max() + 2 * PASSAGE)  # no region has more words
-    held = np.vstack([np.bincount(x % GROUPS, minlength=GROUPS) for x in items]).astype(count_type(reach))
+    held, asked = (np.vstack([np.bincount(x % GROUPS, minlength=GROUPS) for x in texts]).clip(max=reach).astype(
+        count_type(reach)) for texts in (items, answers))
     wanted = [(i, x.tolist(), a.tolist()) for (i, _, _), x, a in zip(block, items, answers)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -313,18 +328,20 @@ def _search(documents: DataFrame, block: list[tuple], workspace: Workspace) -> D
                 x += meaning[np.where(inside < ends[k], ids[np.minimum(inside, len(ids) - 1)], 0)]
             x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
             cosine = x @ index.T
-            some = np.flatnonzero(cosine.max(1) >= COSINE)  # many passages are near no item
-            i, j = np.divmod(np.flatnonzero(cosine[some] >= COSINE), len(index))
-            i = some[i]
+            i, j = np.divmod(np.flatnonzero(cosine >= COSINE), len(index))
             begins = at[k[i]] - begin[j]  # where the item would start
-            _, once = np.unique(owner[j] * (len(ids) + BLOCK_ITEMS) + begins // STRIDE, return_index=True)
+            once = firsts(owner[j] * (len(ids) + BLOCK_ITEMS) + begins // STRIDE)
             for some in np.array_split(once, len(once) // 10_000 + 1):
                 number, start, source = owner[j[some]], begins[some], text[k[i[some]]]
                 slack = PASSAGE // 2 + lengths[number] // 8
                 low = np.maximum(edge[source], start - slack)
                 high = np.minimum(edge[source + 1], start + lengths[number] + slack)
-                most = shared_at_most(totals, known[low], known[np.maximum(low, high)], held[number])
-                for c in np.flatnonzero(most >= PARAPHRASED * lengths[number]):
+                begun, done = known[low], known[np.maximum(low, high)]
+                most = shared_at_most(totals, begun, done, held[number])
+                near = np.flatnonzero(most >= PARAPHRASED * lengths[number])
+                # Words that can't suffice alone need the whole answer beside them.
+                whole = may_hold(totals, begun[near], done[near], asked[number[near]])
+                for c in near[whole | (most[near] >= COPIED * lengths[number[near]])]:
                     item_id, item, answer = wanted[number[c]]
                     common, leak = judged(item, ids[low[c]:high[c]].tolist(), answer, most[c])
                     if leak:

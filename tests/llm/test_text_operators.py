@@ -406,3 +406,15 @@ def test_workers_get_long_texts_a_few_megabytes_at_a_time(spark, workspace):
     rows = [r["n"] for r in staged(mapped(texts, sizes, "n long"), workspace, "sizes").collect()]
     assert sum(rows) == 100 and max(rows) <= BATCH_BYTES // 400_000 + 1
     assert spark.conf.get(BATCH_LIMIT, None) is None
+
+
+def test_regions_that_hold_an_answer_are_kept_and_first_keys_found():
+    rng = np.random.default_rng(3)
+    ids, answers = rng.integers(1, 400, 3000), rng.integers(1, 400, (2900, 2))
+    low, high = np.arange(2900), np.arange(2900) + 90
+    answers[::3] = np.stack([ids[low[::3] + 5], ids[low[::3] + 70]], 1)
+    held = np.vstack([np.bincount(a % contamination.GROUPS, minlength=contamination.GROUPS) for a in answers])
+    kept = contamination.may_hold(contamination.running_totals(ids, 90), low, high, held)
+    assert kept[::3].all() and not kept.all()
+    for keys in (rng.integers(-50, 50, 1000), np.zeros(0, np.int64), np.array([7])):
+        assert contamination.firsts(keys).tolist() == np.unique(keys, return_index=True)[1].tolist()
