@@ -9,6 +9,7 @@ which brings in more candidates at each step.
 It stops as soon as a vector nearer than the worst result so far would have
 shown up in some tree with the wanted probability. So near copies cost a few
 candidates, and vectors without near neighbours cost many, at any table size.
+Queries with a common prefix meet the same rows, so they are compared together.
 """
 
 from __future__ import annotations
@@ -25,54 +26,108 @@ from tablesync.sinks.workspace import Workspace
 TREES, BITS = 40, 32
 #: Chance that a vector as near as the last result is among the candidates.
 CERTAINTY = 0.9
+#: Chance at which a query skips the other trees, as among almost equal vectors.
+SURE = 0.9999
+#: Rows that a query meets in each tree, on average, before its first comparison.
+FIRST_ROWS = 256
+#: Components of the vectors that one task holds, cosines and pairs held at once, and the error of a rough cosine.
+COMPONENTS, COSINES, MANY_PAIRS, ROUNDING = 1 << 21, 1_000_000, 50_000, 1e-5
 FOUND = "query_id long, vec_id long, score double"
 
 
 class Forest:
-    """Sorted hash strings of the rows of ``unit`` (vectors of length one) in every tree."""
-
-    def __init__(self, unit: np.ndarray, trees: int, bits: int, seed: int):
-        self.unit, self.trees, self.bits = unit, trees, bits
-        self.planes = np.random.default_rng(seed).standard_normal((unit.shape[1], trees * bits))
-        strings = self.strings(unit)
-        self.order = np.argsort(strings, axis=1, kind="stable")
+    """Sorted hash strings of the ``stored`` vectors in every tree."""
+
+    def __init__(self, stored: np.ndarray, trees: int, bits: int, seed: int):
+        self.stored, self.trees, self.bits = stored, trees, bits
+        self.norm = np.sqrt((stored * stored).sum(axis=1))
+        self.rough = (stored / self.norm[:, None]).astype(np.float32)
+        self.planes = np.random.default_rng(seed).standard_normal((stored.shape[1], trees * bits))
+        strings = self.strings(stored / self.norm[:, None])
+        self.order = np.argsort(strings, axis=1, kind="stable").astype(np.int32)
         self.sorted = np.take_along_axis(strings, self.order, axis=1)
 
     def strings(self, unit: np.ndarray) -> np.ndarray:
         """One string per tree and row, its first bit the highest."""
-        sides = (unit @ self.planes > 0).reshape(len(unit), self.trees, self.bits)
-        return (sides @ (1 << np.arange(self.bits - 1, -1, -1, dtype=np.int64))).T
-
-    def ranges(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, prefix length and tree: from where to where the sorted strings share the prefix."""
-        strings = self.strings(unit)
-        low = np.empty((len(unit), self.bits + 1, self.trees), np.int64)
-        high = np.empty_like(low)
-        for length in range(self.bits + 1):
-            rest = (1 << (self.bits - length)) - 1
-            for tree in range(self.trees):
-                low[:, length, tree] = np.searchsorted(self.sorted[tree], strings[tree] & ~rest)
-                high[:, length, tree] = np.searchsorted(self.sorted[tree], strings[tree] | rest, "right")
-        return low, high
-
-    def candidates(self, query: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, certainty: float) -> np.ndarray:
-        """Rows that a query meets on its way up, until ``k`` of them are near enough to stop."""
-        seen = np.zeros(len(self.unit), bool)
-        cosine = np.full(len(self.unit), -2.0)
-        length = int(np.flatnonzero((high > low).any(axis=1))[-1])
-        while True:
-            met = np.concatenate([order[a:b] for order, a, b in zip(self.order, low[length], high[length])])
-            new = np.unique(met[~seen[met]])
-            seen[new] = True
-            cosine[new] = self.unit[new] @ query
-            if length == 0:
-                return np.flatnonzero(seen)
-            if np.count_nonzero(seen) >= k:
-                last = np.partition(cosine, -k)[-k]
-                agree = 1 - np.arccos(np.clip(last, -1, 1)) / np.pi
-                if 1 - (1 - agree ** length) ** self.trees >= certainty:
-                    return np.flatnonzero(seen)
-            length -= 1
+        out = np.empty((self.trees, len(unit)), np.int64)
+        for at in range(0, len(unit), 1024):
+            sides = (unit[at:at + 1024] @ self.planes > 0).reshape(-1, self.trees, self.bits)
+            out[:, at:at + 1024] = (sides @ 2.0 ** np.arange(self.bits - 1, -1, -1)).T  # exact for up to 53 bits
+        return out
+
+    def ranges(self, strings: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each tree and query: from where to where the sorted strings share the query's first ``length`` bits."""
+        rest = (1 << (self.bits - length)) - 1
+        return tuple(np.array([np.searchsorted(own, asked, side) for own, asked in zip(self.sorted, ends)])
+                     for ends, side in ((strings & ~rest, "left"), (strings | rest, "right")))
+
+    def search(self, wanted: np.ndarray, k: int, certainty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, row and cosine of the ``k`` nearest rows that each of the ``wanted`` vectors meets on its way up.
+
+        Ties go to the earlier row. Queries that share a prefix meet the same rows and are compared with them together.
+        """
+        norm = np.sqrt((wanted * wanted).sum(axis=1))
+        unit = wanted / norm[:, None]
+        strings, rough = self.strings(unit), unit.astype(np.float32)
+
+        def best(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            query, row = np.divmod(pairs, len(self.stored))
+            score = np.empty(len(pairs))
+            for at in range(0, len(pairs), 10_000):
+                q, r = query[at:at + 10_000], row[at:at + 10_000]
+                # Summed row by row, so that equal vectors get equal scores.
+                score[at:at + 10_000] = (self.stored[r] * wanted[q]).sum(axis=1) / (self.norm[r] * norm[q])
+            top = leading(query, score, row, k)
+            return query[top], row[top], score[top]
+
+        def met(order: np.ndarray, low: np.ndarray, high: np.ndarray, queries: np.ndarray) -> np.ndarray:
+            """Pairs of a query and a row in its range of one tree, as one number, without rows that ``k`` others surpass."""
+            by_range = np.argsort(low, kind="stable")
+            by_range = by_range[high[by_range] > low[by_range]]
+            pairs = [np.empty(0, np.int64)]
+            for same in np.split(by_range, np.flatnonzero(np.diff(low[by_range])) + 1) if len(by_range) else []:
+                rows = order[low[same[0]]:high[same[0]]]
+                near, step = self.rough[rows].T, max(1, COSINES // len(rows))
+                for first in range(0, len(same), step):
+                    some = queries[same[first:first + step]]
+                    cosine = rough[some] @ near
+                    if len(rows) >= k:
+                        worst[some] = np.maximum(worst[some], np.partition(cosine, -k, axis=1)[:, -k])
+                    i, j = np.nonzero(cosine >= worst[some, None] - ROUNDING)
+                    new = some[i] * len(self.stored) + rows[j]
+                    if len(new) > MANY_PAIRS:  # almost equal rows
+                        query, row, _ = best(new)
+                        new = query * len(self.stored) + row
+                    pairs.append(new)
+            return np.concatenate(pairs)
+
+        def chance(length: int, trees: int) -> np.ndarray:
+            """How likely a row as near as the k-th best so far shares ``length`` bits with the query in one of the trees."""
+            return 1 - (1 - (1 - np.arccos(np.clip(worst, -1, 1)) / np.pi) ** length) ** trees
+
+        worst = np.full(len(wanted), -2.0)  # the k-th best cosine that each query has met
+        climbing, results = np.arange(len(wanted)), []
+        for length in range(self.bits, -1, -1):
+            low, high = self.ranges(strings[:, climbing], length)
+            # Ranges of shorter prefixes hold those of longer ones, so small ones are passed over.
+            enough = (high - low).sum(axis=0) >= FIRST_ROWS * self.trees if length else np.ones(len(climbing), bool)
+            here, low, high = climbing[enough], low[:, enough], high[:, enough]
+            if not len(here):
+                continue
+            pairs = np.empty(0, np.int64)
+            for tree in range(self.trees if length else 1):  # without a prefix, any tree holds all rows
+                some = chance(length, tree)[here] < SURE
+                pairs = np.union1d(pairs, met(self.order[tree], low[tree, some], high[tree, some], here[some]))
+            query, row, score = best(pairs)
+            count = np.bincount(query, minlength=len(wanted))
+            full = count == k
+            worst[full] = score[np.cumsum(count)[full] - 1]
+            done = np.full(len(wanted), length == 0) | (full & (chance(length, self.trees) >= certainty))
+            results.append([x[done[query]] for x in (query, row, score)])
+            climbing = climbing[~done[climbing]]
+            if not len(climbing):
+                break
+        return tuple(np.concatenate(x) for x in zip(*results))
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -100,26 +155,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, workspace: Workspace, *, k:
     def search(part: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
         if len(part) and len(block):
+            part = part.sort_by("vec_id")  # so that ties go to the smaller id
             ids, query_ids = part["vec_id"].to_numpy(), block["vec_id"].to_numpy()
+            own = np.unique(ids, return_counts=True)[1].max()  # rows that may be the query itself
             stored, wanted = same_width(matrix(part["embedding"]), matrix(block["embedding"]))
             # Scaled by a power of two first, so that squares neither overflow nor vanish.
             stored, wanted = (np.ldexp(m, -np.frexp(abs(m).max(axis=1, keepdims=True))[1]) for m in (stored, wanted))
-            norm, query_norm = (np.sqrt((m * m).sum(axis=1)) for m in (stored, wanted))
-            forest = Forest(stored / norm[:, None], trees, bits, seed)
-            directions = wanted / query_norm[:, None]
-            low, high = forest.ranges(directions)
-            for i, direction in enumerate(directions):
-                near = forest.candidates(direction, low[i], high[i], k + 1, certainty)
-                near = near[ids[near] != query_ids[i]]
-                rough = forest.unit[near] @ direction
-                if len(near) > k:
-                    near = near[rough >= np.partition(rough, -k)[-k] - 1e-9]
-                # Summed row by row, so that equal vectors get equal scores.
-                score = (stored[near] * wanted[i]).sum(axis=1) / (norm[near] * query_norm[i])
-                best = near[top := leading(np.zeros(len(near)), score, ids[near], k)]
-                found = [np.append(a, b) for a, b in zip(found, (np.full(len(best), query_ids[i]), ids[best], score[top]))]
+            query, row, score = Forest(stored, trees, bits, seed).search(wanted, k + own, certainty)
+            other = ids[row] != query_ids[query]
+            query, row, score = query[other], row[other], score[other]
+            best = leading(query, score, ids[row], k)
+            found = [query_ids[query[best]], ids[row[best]], score[best]]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
+    width = rows.agg(F.max(F.size("embedding"))).first()[0] or 1
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return search_all(rows, asked, search, FOUND).withColumn("rank", F.row_number().over(order)).where(
+    return search_all(rows, asked, search, FOUND, rows_per_task=max(1, COMPONENTS // width)).withColumn("rank", F.row_number().over(order)).where(
         F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

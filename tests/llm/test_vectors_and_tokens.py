@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tablesync.llm.hard_negatives import Tree, mine_hard_negatives
-from tablesync.llm.hash_forest import nearest
+from tablesync.llm.hash_forest import Forest, nearest
 from tablesync.llm.token_alignment import align_tokens
 from tablesync.sinks.workspace import Workspace
 
@@ -142,6 +143,23 @@ def test_neighbours_of_few_vectors_are_all_others(spark, workspace):
     assert nearest(vectors.where("vec_id < 0"), vectors, workspace).count() == 0
 
 
+def test_queries_with_a_common_prefix_are_compared_together():
+    rows = np.random.default_rng(4).standard_normal((20_000, 32))
+    rows[5_000:8_000] = rows[0] + 1e-7 * rows[5_000:8_000]  # almost equal
+    rows[9_000:9_020] = rows[1] * np.arange(2, 22)[:, None] / 8  # equal directions
+    forest, spent = Forest(rows, 40, 32, 11), {}
+    for step in (800, 20):
+        start = time.process_time()
+        query, row, score = forest.search(rows[::step], 6, 0.9)
+        spent[step] = time.process_time() - start
+        unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+        cosine = unit[::step] @ unit.T
+        assert np.bincount(query).tolist() == [6] * len(cosine)
+        assert abs(score - cosine[query, row]).max() < 1e-12
+        assert (score >= np.sort(cosine, axis=1)[query, -6] - 1e-12).mean() > 0.9
+    assert spent[20] < 25 * spent[800]  # 40 times as many queries
+
+
 def test_hard_negatives_equal_brute_force(spark, workspace):
     rows = odd_vectors(5)
     vectors = spark.createDataFrame(rows, VECTORS)
