@@ -11,6 +11,7 @@ answer.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import chain, repeat
 
@@ -34,6 +35,8 @@ ANSWER_WORDS = 4
 BLOCK_ITEMS = 5_000
 #: Bytes handled at once, cosines held at once, and groups in which words are counted before a comparison.
 SLICE_BYTES, COSINES, GROUPS = 1 << 20, 1_000_000, 128
+#: Word pairs that a task holds before it adds them up.
+PAIRS = 2_000_000
 
 _PLAIN = bytes(32 if chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b in range(256))
 
@@ -145,19 +148,33 @@ def paired(ids: np.ndarray, sizes: np.ndarray, idf: np.ndarray) -> pa.Table:
     for a, b in near:
         pairs.append(np.minimum(word[a], word[b]) * len(idf) + np.maximum(word[a], word[b]))
         shares.append(share[last[a]] - share[first[b]])
-    table = pa.table({"pair": np.concatenate(pairs), "weight": np.concatenate(shares)})
-    return table.group_by("pair", use_threads=False).aggregate([("weight", "sum")]).rename_columns(["pair", "weight"])
+    return added_up([pa.table({"pair": np.concatenate(pairs), "weight": np.concatenate(shares)})])
+
+
+def added_up(tables: list[pa.Table]) -> pa.Table:
+    """One row for each ``pair`` of the ``tables``, with the sum of its ``weight``."""
+    return pa.concat_tables(tables).group_by("pair", use_threads=False).aggregate([("weight", "sum")]).rename_columns(
+        ["pair", "weight"])
+
+
+def pair_sums(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The pairs of all ``words``, added up as far as ``PAIRS`` of them can be held."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        for _, texts in slices_by_size(batch["words"], SLICE_BYTES):
+            held.append(paired(*in_a_row(texts), idf))
+            if sum(map(len, held)) > PAIRS:
+                held = [added_up(held)]
+                if len(held[0]) > PAIRS // 2:
+                    yield from held.pop().to_batches()
+    if held:
+        yield from added_up(held).to_batches()
 
 
 def word_pairs(numbers: DataFrame, idf: np.ndarray) -> DataFrame:
     """``word``, ``other`` and ``weight`` of all words that share a passage, in both orders, added up over all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in slices_by_size(batch["words"], SLICE_BYTES):
-                yield from paired(*in_a_row(texts), idf).to_batches()
-
-    total = mapped(numbers.select("words"), count, "pair long, weight double").groupBy("pair").agg(
-        F.sum("weight").alias("weight"))
+    total = mapped(numbers.select("words"), lambda batches: pair_sums(batches, idf), "pair long, weight double").groupBy(
+        "pair").agg(F.sum("weight").alias("weight"))
     a, b = F.expr(f"int(pair div {len(idf)})"), F.expr(f"int(pair % {len(idf)})")
     return total.select(F.inline(F.array(*(
         F.struct(x.alias("word"), y.alias("other"), F.col("weight")) for x, y in ((a, b), (b, a))))))
@@ -220,10 +237,14 @@ def running_totals(ids: np.ndarray, longest: int) -> np.ndarray:
 
     Totals may start again from zero, but not within ``longest`` words.
     """
-    totals = np.zeros((GROUPS, len(ids) + 1), count_type(longest))
-    ours = np.flatnonzero(ids)
-    totals[ids[ours] % GROUPS, ours + 1] = 1
-    return np.ascontiguousarray(np.cumsum(totals, axis=1, dtype=totals.dtype, out=totals).T)
+    size = math.isqrt(len(ids)) + 1  # the places stand in as many blocks as each block has places
+    totals = np.zeros((size, size, GROUPS), count_type(longest))
+    places, ours = totals.reshape(-1, GROUPS), np.flatnonzero(ids)
+    places[ours + 1, ids[ours] % GROUPS] = 1
+    for i in range(1, size):  # in all blocks at once
+        totals[:, i] += totals[:, i - 1]
+    totals[1:] += np.cumsum(totals[:-1, -1], axis=0, dtype=totals.dtype)[:, None]
+    return places[:len(ids) + 1]
 
 
 def shared_at_most(totals: np.ndarray, low: np.ndarray, high: np.ndarray, held: np.ndarray) -> np.ndarray:
@@ -321,17 +342,21 @@ def _search(documents: DataFrame, block: list[tuple], workspace: Workspace) -> D
         totals = running_totals(ids[ids > 0], reach)
         chosen = np.flatnonzero(known[ends] > known[at])  # without a word of the benchmark, a passage has no place
         step = max(1, COSINES // len(index))
+        # Filled again for each part, since fresh memory takes longer than the product itself.
+        cosines, close = (np.empty((min(step, len(chosen)), len(index)), t) for t in (np.float32, bool))
+        word = np.empty((len(cosines), meaning.shape[1]), np.float32)
         for part in range(0, len(chosen), step):
             k = chosen[part:part + step]
             x = np.zeros((len(k), meaning.shape[1]), np.float32)
             for inside in at[k] + np.arange(PASSAGE)[:, None]:
-                x += meaning[np.where(inside < ends[k], ids[np.minimum(inside, len(ids) - 1)], 0)]
+                x += meaning.take(np.where(inside < ends[k], ids[np.minimum(inside, len(ids) - 1)], 0), axis=0,
+                                  out=word[:len(k)], mode="clip")
             x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-            cosine = x @ index.T
-            i, j = np.divmod(np.flatnonzero(cosine >= COSINE), len(index))
+            cosine = np.matmul(x, index.T, out=cosines[:len(k)])
+            i, j = np.divmod(np.flatnonzero(np.greater_equal(cosine, COSINE, out=close[:len(k)])), len(index))
             begins = at[k[i]] - begin[j]  # where the item would start
             once = firsts(owner[j] * (len(ids) + BLOCK_ITEMS) + begins // STRIDE)
-            for some in np.array_split(once, len(once) // 10_000 + 1):
+            for some in np.array_split(once, len(once) // 2_000 + 1):
                 number, start, source = owner[j[some]], begins[some], text[k[i[some]]]
                 slack = PASSAGE // 2 + lengths[number] // 8
                 low = np.maximum(edge[source], start - slack)

@@ -340,6 +340,22 @@ def test_latent_space_fits_the_passages_of_all_texts(spark, workspace):
     assert held > 0.9 * np.sort(np.linalg.eigvalsh(rows.T @ rows))[-contamination.RANK:].sum()
 
 
+def test_word_pairs_are_added_up_before_they_leave_a_task(monkeypatch):
+    random = np.random.default_rng(6)
+    texts = [random.integers(0, 30, n).astype(np.int32) for n in (0, 5, 400, 90, 300)]
+    idf = np.append(0, random.random(29) + 0.5).astype(np.float32)
+    batches = [pa.record_batch({"words": pa.array([t.tobytes() for t in some], pa.binary())}) for some in (texts[:3], texts[3:])]
+    whole = contamination.paired(np.concatenate(texts), np.array([len(t) for t in texts]), idf).sort_by("pair")
+    monkeypatch.setattr(contamination, "SLICE_BYTES", 500)
+    for most in (2_000_000, 900, 100):
+        monkeypatch.setattr(contamination, "PAIRS", most)
+        found = pa.Table.from_batches(contamination.pair_sums(iter(batches), idf))
+        assert (len(found) == len(whole)) == (most > 100)
+        total = contamination.added_up([found]).sort_by("pair")
+        assert total["pair"].equals(whole["pair"])
+        assert np.allclose(total["weight"], whole["weight"])
+
+
 def test_answers_may_hold_words_that_no_item_has(spark, workspace):
     item, rest = words(40), words(20, "nopqrstuvw")
     half = " ".join(item.split()[:26])
